@@ -22,6 +22,16 @@ def _range_index(key: Column, bounds: list[float]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < key.cast("double")))
 
 
+def text_order_key(c: Column) -> Column:
+    """A bigint that never decreases along the byte order of text ``c``: its first 7 UTF-8 bytes.
+
+    Use it as the leading order key when numbering rows by a text column:
+    ``[text_order_key(c), c, ...]`` orders exactly like ``[c, ...]``.
+    """
+    head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
+    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("bigint")
+
+
 def with_global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_no",
                            ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Add a 0-based position in the total order ``order_by`` (ascending, numeric lead key).

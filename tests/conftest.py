@@ -17,10 +17,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "furrow-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="furrow-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="furrow-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
