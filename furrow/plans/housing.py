@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from furrow.operators import charts, profile, quality, scaling
-from furrow.sources.tables import read_table
+from furrow.functions.joins import join_null_safe
+from furrow.operators import charts, encoding, profile, quality, sampling, scaling, selection
+from furrow.plans.requests import house_request_rows
+from furrow.session import scratch_path
+from furrow.sources.delimited_files import read_csv, write_csv
+from furrow.sources.tables import read_table, table_path
 
 
 def _homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,3 +262,109 @@ SELECT id,
   CASE WHEN z <> 0 THEN round(c / z, 3) END first_flr_sf, CASE WHEN z <> 0 THEN round(d / z, 3) END second_flr_sf
 FROM n
 """
+
+
+# ---------------------------------------------------------------- encoding, selection, sampling
+
+def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alphabetical neighborhood ids fitted on the house table, applied to request rows."""
+    index = encoding.fit_label_index(_homes(spark, data_dir), "neighborhood")
+    rows, _ = house_request_rows(read_table(spark, data_dir, "score_requests"))
+    seen = rows.select("neighborhood").distinct()
+    return encoding.apply_label_index(seen, "neighborhood", index, "label_id")
+
+
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building type as an alphabetical one-hot vector with a slot for unseen values, last slot dropped."""
+    homes = _homes(spark, data_dir)
+    return encoding.one_hot(homes, "bldg_type", "bldg_type_vec", handle_invalid="keep", drop_last=True) \
+        .select("id", "bldg_type_vec")
+
+
+ONE_HOT_BUILDING_TYPE_SQL = """
+WITH v AS (SELECT bldg_type, row_number() OVER (ORDER BY bldg_type) - 1 AS idx
+           FROM (SELECT DISTINCT bldg_type FROM homes WHERE bldg_type IS NOT NULL)),
+     k AS (SELECT count(*) AS k FROM v)
+SELECT h.id, list_transform(range(k.k), lambda j: CASE WHEN j = coalesce(v.idx, k.k) THEN 1.0 ELSE 0.0 END::DOUBLE) AS bldg_type_vec
+FROM homes h CROSS JOIN k LEFT JOIN v ON h.bldg_type = v.bldg_type
+"""
+
+
+def select_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer house features ranked by absolute Pearson r with sale price; the top 5 are kept."""
+    homes = _homes(spark, data_dir)
+    candidates = [f.name for f in homes.schema.fields
+                  if f.dataType.simpleString() == "int" and f.name not in ("id", "sale_price")]
+    return selection.select_correlation(homes, candidates, "sale_price", 5)
+
+
+def _select_correlation_sql() -> str:
+    cols = ["ms_sub_class", "lot_area", "overall_qual", "overall_cond", "year_built", "year_remod_add",
+            "total_bsmt_sf", "first_flr_sf", "second_flr_sf", "low_qual_fin_sf", "gr_liv_area", "full_bath",
+            "bedroom_abv_gr", "garage_cars", "three_ssn_porch", "mo_sold", "yr_sold"]
+    parts = [f"SELECT '{c}' AS column_name, {i} AS pos, "
+             f"CASE WHEN var_pop({c}) FILTER (WHERE sale_price IS NOT NULL) = 0 "
+             f"OR var_pop(sale_price) FILTER (WHERE {c} IS NOT NULL) = 0 THEN NULL "
+             f"ELSE corr({c}, sale_price) END AS r FROM homes" for i, c in enumerate(cols)]
+    return ("WITH c AS (" + " UNION ALL ".join(parts) + ")\n"
+            "SELECT column_name, r, rank::INT AS rank, rank <= 5 AS selected FROM ("
+            "SELECT *, row_number() OVER (ORDER BY r IS NULL, abs(r) DESC, pos) AS rank FROM c)")
+
+
+SALE_PRICE_CORRELATION_RANKS_SQL = _select_correlation_sql()
+
+
+def sample_stratified_exact(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """50 houses (or all, if fewer) drawn per neighborhood; reports stratum and sample sizes."""
+    homes = _homes(spark, data_dir)
+    sampled = sampling.sample_stratified_exact(homes, "neighborhood", 50, seed)
+    sizes = homes.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n_rows"))
+    drawn = sampled.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n_sampled"))
+    return join_null_safe(sizes, drawn, ["neighborhood"], "left").select(
+        "neighborhood", "n_rows", F.coalesce("n_sampled", F.lit(0)).cast("bigint").alias("n_sampled"))
+
+
+STRATUM_SAMPLE_SIZES_SQL = """
+SELECT neighborhood, count(*) AS n_rows, least(count(*), 50) AS n_sampled FROM homes GROUP BY neighborhood
+"""
+
+
+# ---------------------------------------------------------------- the generated preparation job
+
+HOMES_SCHEMA = (
+    "id BIGINT, ms_sub_class INT, ms_zoning STRING, lot_frontage STRING, lot_area INT, street STRING, "
+    "alley STRING, utilities STRING, neighborhood STRING, bldg_type STRING, overall_qual INT, overall_cond INT, "
+    "year_built INT, year_remod_add INT, mas_vnr_area STRING, total_bsmt_sf INT, first_flr_sf INT, "
+    "second_flr_sf INT, low_qual_fin_sf INT, gr_liv_area INT, full_bath INT, bedroom_abv_gr INT, "
+    "kitchen_qual STRING, garage_yr_blt STRING, garage_cars INT, three_ssn_porch INT, pool_qc STRING, "
+    "misc_feature STRING, mo_sold INT, yr_sold INT, sale_condition STRING, sale_price INT"
+)
+DROP_LIST = ["id", "kitchen_qual", "gr_liv_area", "pool_qc"]
+SCREENED_OUT = ["alley", "misc_feature", "street", "utilities", "three_ssn_porch", "low_qual_fin_sf"]
+
+
+def prepare_sale_table(homes: DataFrame) -> DataFrame:
+    """Drop the fixed lists, fill text nulls with ``None`` and make the price a double."""
+    kept = homes.drop(*DROP_LIST, *SCREENED_OUT)
+    return kept.na.fill("None").withColumn("sale_price", F.col("sale_price").cast("double"))
+
+
+def sale_table_preparation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Read the house table with a declared schema, prepare it, write it as CSV and return it read back."""
+    homes = spark.read.schema(StructType.fromDDL(HOMES_SCHEMA)).parquet(table_path(data_dir, "homes"))
+    prepared = prepare_sale_table(homes)
+    path = out_path or scratch_path(spark, "sale-table-csv")
+    write_csv(prepared, path, header=True)
+    return read_csv(spark, path, prepared.schema)
+
+
+PREPARED_SALE_TABLE_SQL = """
+SELECT ms_sub_class, coalesce(ms_zoning, 'None') ms_zoning, coalesce(lot_frontage, 'None') lot_frontage, lot_area,
+       coalesce(neighborhood, 'None') neighborhood, coalesce(bldg_type, 'None') bldg_type, overall_qual, overall_cond,
+       year_built, year_remod_add, coalesce(mas_vnr_area, 'None') mas_vnr_area, total_bsmt_sf, first_flr_sf,
+       second_flr_sf, full_bath, bedroom_abv_gr, coalesce(garage_yr_blt, 'None') garage_yr_blt, garage_cars,
+       mo_sold, yr_sold, coalesce(sale_condition, 'None') sale_condition, sale_price::DOUBLE sale_price
+FROM homes
+"""

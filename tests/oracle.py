@@ -25,6 +25,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits)
     if hasattr(v, "tolist"):
         v = v.tolist()

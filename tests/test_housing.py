@@ -21,3 +21,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), duckdb_frame(sf_small, sql))
+
+
+MORE = [
+    (housing.one_hot, housing.ONE_HOT_BUILDING_TYPE_SQL),
+    (housing.select_correlation, housing.SALE_PRICE_CORRELATION_RANKS_SQL),
+    (housing.sample_stratified_exact, housing.STRATUM_SAMPLE_SIZES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_matches_sql(spark, sf_small, job, sql):
+    assert_same_rows(job(spark, sf_small), duckdb_frame(sf_small, sql))
+
+
+def test_sale_table_round_trip(spark, sf_small):
+    assert_same_rows(housing.sale_table_preparation(spark, sf_small), duckdb_frame(sf_small, housing.PREPARED_SALE_TABLE_SQL))
