@@ -57,3 +57,16 @@ def test_requests_to_rows_matches_brute_force(spark, sf_small):
     assert_same_rows(got, expected[got.columns])
     _, rejects = request_jobs.house_request_rows(spark.read.parquet(sf_small + "/score_requests.parquet"))
     assert rejects.count() == n_rejects
+
+
+def test_index_labels(spark, sf_small):
+    from furrow.plans import housing
+
+    got = housing.index_labels(spark, sf_small)
+    homes = duckdb_frame(sf_small, "SELECT DISTINCT neighborhood FROM homes WHERE neighborhood IS NOT NULL")
+    fitted = sorted(homes.neighborhood, key=lambda s: s.encode("utf-8"))
+    ids = {v: i for i, v in enumerate(fitted)}
+    rows, _ = brute_force_rows(sf_small)
+    seen = set(rows.neighborhood.where(rows.neighborhood.notna(), None))
+    exp = pd.DataFrame([(v, ids.get(v, len(fitted))) for v in seen], columns=["neighborhood", "label_id"])
+    assert_same_rows(got, exp)
