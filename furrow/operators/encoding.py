@@ -88,7 +88,7 @@ def fit_frequency_vocabulary(df: DataFrame, columns: list[str], min_count: int =
     for c in columns:
         dt = df.schema[c].dataType.simpleString()
         if dt.startswith("array"):
-            pieces.append(df.select(F.explode(col(c)).cast("string").alias("token")))
+            pieces.append(df.select(F.explode(col(c)).alias("token")).select(F.col("token").cast("string")))
         else:
             pieces.append(df.select(col(c).cast("string").alias("token")))
     tokens = pieces[0]

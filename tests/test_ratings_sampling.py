@@ -54,13 +54,17 @@ def test_history_tag_profile(spark, sf_small):
     rows = {(r.user_id, r.movie_id, r.rating): r for r in prof.itertuples()}
     for e in sample.itertuples():
         got = rows[(e.user_id, e.movie_id, e.rating)]
+        mine = ex[ex.user_id == e.user_id]
         counts, sums = {}, {}
-        for m in e.history:
-            rating = ex[(ex.user_id == e.user_id) & (ex.movie_id == m)].rating.iloc[0]
+        for m, rating in zip(mine.movie_id, mine.rating):
             for t in tags.get(m, ()):
                 counts[t] = counts.get(t, 0) + 1
-                sums[t] = sums.get(t, 0.0) + rating
-        assert list(got.tags) == sorted(counts)
-        assert list(got.tag_counts) == [counts[t] for t in sorted(counts)]
-        for t, s in zip(sorted(counts), got.tag_scores):
-            assert abs(s - sums[t] / len(e.history)) < 1e-6
+                sums[t] = sums.get(t, 0.0) + float(rating)
+        for t in tags.get(e.movie_id, ()):
+            counts[t] -= 1
+            sums[t] -= float(e.rating)
+        kept = sorted(t for t, c in counts.items() if c > 0)
+        assert list(got.tags) == kept
+        assert list(got.tag_counts) == [counts[t] for t in kept]
+        for t, s in zip(kept, got.tag_scores):
+            assert abs(s - sums[t] / (len(mine) - 1)) < 1e-6
