@@ -74,3 +74,113 @@ def popularity_ranking_metrics(split_ratings: DataFrame, ks: list[int], user: st
         F.avg(nh / F.col("_n")).alias("recall"),
         F.avg(ap / F.least(F.col("k"), F.col("_n"))).alias("map"),
     ).select(F.col("k").cast("int"), "precision", "recall", "map")
+
+
+# ---------------------------------------------------------------- text overlap
+
+def punctuation_split_lower(text):
+    """Lower-case ``text``, split punctuation off as its own token and split on white space."""
+    t = F.regexp_replace(F.lower(text), r"(\p{P})", " $1 ")
+    return F.filter(F.split(F.trim(t), r"\s+"), lambda w: w != "")
+
+
+def whitespace_tokens(text):
+    return F.filter(F.split(F.trim(text), r"\s+"), lambda w: w != "")
+
+
+def ngrams(tokens, n: int):
+    """Array of the ``n``-grams of ``tokens`` joined by single spaces (empty when too short)."""
+    count = F.size(tokens) - n + 1
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1),
+                                         lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def corpus_bleu(pairs: DataFrame, key: str, reference: str, hypothesis: str, max_order: int = 4,
+                lowercase: bool = True, use_bp: bool = True) -> DataFrame:
+    """Corpus BLEU x 100 with brevity penalty; one row ``bleu``.
+
+    Clipped n-gram matches come from one aggregation over the exploded
+    n-grams keyed by (segment, order, gram): hypothesis and reference counts
+    meet in the same group, so the shuffle is keyed by segment, never by a
+    hot n-gram alone.  An order with no match but some n-grams gets
+    ``1 / (2^j * possible)`` (j-th such order); orders with no n-grams add
+    nothing but the divisor stays ``max_order``.
+    """
+    tok = punctuation_split_lower if lowercase else whitespace_tokens
+    seg = pairs.select(F.col(key).alias("_k"), tok(F.col(reference)).alias("_r"), tok(F.col(hypothesis)).alias("_h"))
+    grams = []
+    for n in range(1, max_order + 1):
+        grams.append(seg.select("_k", F.lit(n).alias("_n"), F.explode(ngrams(F.col("_h"), n)).alias("_g"), F.lit(1).alias("_side")))
+        grams.append(seg.select("_k", F.lit(n).alias("_n"), F.explode(ngrams(F.col("_r"), n)).alias("_g"), F.lit(0).alias("_side")))
+    all_grams = grams[0]
+    for g in grams[1:]:
+        all_grams = all_grams.unionByName(g)
+    clipped = all_grams.groupBy("_k", "_n", "_g").agg(
+        F.least(F.count_if(F.col("_side") == 1), F.count_if(F.col("_side") == 0)).alias("_m"))
+    matches = {r["_n"]: r["m"] for r in clipped.groupBy("_n").agg(F.sum("_m").alias("m")).collect()}
+    lens = seg.agg(F.sum(F.size("_h")).alias("c"), F.sum(F.size("_r")).alias("r"),
+                   *[F.sum(F.greatest(F.size("_h") - n + 1, F.lit(0))).alias(f"p{n}") for n in range(1, max_order + 1)]).first()
+    c, r = lens["c"] or 0, lens["r"] or 0
+    log_sum, smooth = 0.0, 1.0
+    for n in range(1, max_order + 1):
+        possible = lens[f"p{n}"] or 0
+        m = matches.get(n, 0) or 0
+        if possible == 0:
+            continue
+        if m > 0:
+            log_sum += math.log(m / possible)
+        else:
+            smooth *= 2
+            log_sum += math.log(1.0 / (smooth * possible))
+    bp = 1.0
+    if use_bp and c > 0 and c < r:
+        bp = math.exp(1 - r / c)
+    bleu = 100.0 * bp * math.exp(log_sum / max_order) if c > 0 else 0.0
+    return pairs.sparkSession.createDataFrame([(bleu,)], "bleu double")
+
+
+def rouge_n(pairs: DataFrame, reference: str, hypothesis: str, n: int = 2) -> DataFrame:
+    """Mean F1 over segments of distinct n-gram sets (case kept); per-row array work, no shuffle."""
+    h = F.array_distinct(ngrams(whitespace_tokens(F.col(hypothesis)), n))
+    r = F.array_distinct(ngrams(whitespace_tokens(F.col(reference)), n))
+    scored = pairs.select(h.alias("_h"), r.alias("_r")).withColumn("_o", F.size(F.array_intersect("_h", "_r")))
+    p = F.when(F.size("_h") > 0, F.col("_o") / F.size("_h")).otherwise(0.0)
+    rc = F.when(F.size("_r") > 0, F.col("_o") / F.size("_r")).otherwise(0.0)
+    f1 = 2 * p * rc / (p + rc + 1e-8)
+    return scored.agg(F.avg(f1).alias(f"rouge_{n}"))
+
+
+def lcs_length(a: list, b: list) -> int:
+    """Length of the longest common subsequence (bit-parallel over ``a``)."""
+    if not a or not b:
+        return 0
+    masks: dict = {}
+    for i, t in enumerate(a):
+        masks[t] = masks.get(t, 0) | (1 << i)
+    full = (1 << len(a)) - 1
+    v = full
+    for t in b:
+        u = v & masks.get(t, 0)
+        v = ((v + u) | (v - u)) & full
+    return len(a) - bin(v).count("1")
+
+
+def _lcs_batch(hyp, ref):
+    import pandas as pd
+
+    return pd.Series([lcs_length(list(h) if h is not None else [], list(r) if r is not None else [])
+                      for h, r in zip(hyp, ref)])
+
+
+def rouge_l(pairs: DataFrame, reference: str, hypothesis: str) -> DataFrame:
+    """Mean sentence-level ROUGE-L F-score (case kept); LCS lengths from a vectorized pandas UDF."""
+    lcs = F.pandas_udf(_lcs_batch, "int")
+    h, r = whitespace_tokens(F.col(hypothesis)), whitespace_tokens(F.col(reference))
+    scored = pairs.select(h.alias("_h"), r.alias("_r")).withColumn("_l", lcs("_h", "_r"))
+    p = F.when(F.size("_h") > 0, F.col("_l") / F.size("_h")).otherwise(0.0)
+    rc = F.when(F.size("_r") > 0, F.col("_l") / F.size("_r")).otherwise(0.0)
+    beta = p / (rc + 1e-12)
+    denom = rc + beta * beta * p
+    f = F.when(denom != 0, (1 + beta * beta) * rc * p / denom).otherwise(0.0)
+    return scored.agg(F.avg(f).alias("rouge_l"))
