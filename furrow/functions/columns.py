@@ -49,3 +49,21 @@ def long_form(df: DataFrame, columns: list[str], keys: list[str] | None = None,
         ])).alias("cell"),
     )
     return stacked.select(*[col(k) for k in keys], "cell.column_name", "cell.value")
+
+
+def count_below(key: Column, bounds: list, inclusive: bool = False) -> Column:
+    """How many of the sorted literal ``bounds`` are ``< key`` (``<= key`` if inclusive).
+
+    A balanced CASE tree: about log2(len(bounds)) comparisons per row, with
+    ``key`` evaluated on one path only (a higher-order function over a
+    literal array would re-evaluate ``key`` once per element).  A null key
+    counts as below every bound (0).
+    """
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        passed = (F.lit(bounds[mid]) <= key) if inclusive else (F.lit(bounds[mid]) < key)
+        return F.when(passed, tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(bounds)).cast("int")

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.columns import count_below
+
 DEFAULT_RANGES = 256
 
 
 def _range_index(key: Column, bounds: list[float]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < key.cast("double")))
+    return count_below(key.cast("double"), [float(b) for b in bounds])
 
 
 def text_order_key(c: Column) -> Column:

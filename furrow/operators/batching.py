@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.columns import count_below
 from furrow.functions.hashing import keyed_text, md5_hex_prefix
 from furrow.functions.ordinal import with_global_row_number
 
@@ -29,7 +30,7 @@ def length_buckets(df: DataFrame, key: str, length: str, max_length: int, batch_
     bounds = bucket_boundaries(max_length)
     maxes = bounds + [max_length + 1]
     kept = df.where(F.col(length) <= max_length)
-    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(length)))
+    bucket = count_below(F.col(length), bounds, inclusive=True)
     sizes = F.array(*[F.lit(max(1, batch_tokens // m)) for m in maxes])
     tops = F.array(*[F.lit(m) for m in maxes])
     h = md5_hex_prefix(keyed_text(seed, F.col(key)), 13)

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import col
+from furrow.functions.columns import col, count_below
 from furrow.functions.hashing import hash_bucket
 from furrow.functions.ordinal import text_order_key, with_global_row_number
 
@@ -114,7 +114,7 @@ def apply_vocabulary(df: DataFrame, column: str, vocab: DataFrame, out: str, unk
 def bucketize(c: Column, boundaries: list[float] = GEOMETRIC_BOUNDARIES, default: float | None = -1) -> Column:
     """Left-closed bucket id: the number of boundaries ``<= x``; null is bucketed as ``default``."""
     x = F.coalesce(c.cast("double"), F.lit(float(default))) if default is not None else c.cast("double")
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in boundaries]), lambda b: b <= x)).cast("int")
+    return count_below(x, sorted(float(b) for b in boundaries), inclusive=True)
 
 
 def quantile_boundaries(df: DataFrame, column: str) -> list[float]:

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.columns import count_below
+
 LN2 = math.log(2.0)
 
 
@@ -32,7 +34,8 @@ def popularity_hit_ndcg(ratings: DataFrame, held: DataFrame, top_movies: int = 1
     top = ratings.sparkSession.createDataFrame([(r[item], r["_s"]) for r in top_rows], f"{item} string, _ts bigint") \
         if top_rows else None
     scored = held.join(pop, item).select(user, F.col("_s").alias("_ps"))
-    above = F.size(F.filter(F.array(*[F.lit(s) for s in top_scores]), lambda s: s >= F.col("_ps"))) if top_scores else F.lit(0)
+    # candidates scoring at least the positive: all top scores minus those strictly below it
+    above = F.lit(len(top_scores)) - count_below(F.col("_ps"), sorted(top_scores), inclusive=False) if top_scores else F.lit(0)
     per_user = scored.withColumn("_a", above)
     if top is not None:
         # the candidate table is at most ``top_movies`` rows, a proven bound for broadcasting

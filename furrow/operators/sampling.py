@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import col
+from furrow.functions.columns import col, count_below
 from furrow.functions.hashing import keyed_text, md5_hex_prefix, md5_mod, md5_unit
 from furrow.functions.joins import join_null_safe
 from furrow.functions.ordinal import with_global_row_number
@@ -57,7 +57,7 @@ def _poisson_copies(u: Column, lam: float, max_k: int = 64) -> Column:
         cdf += term
         steps.append(cdf)
         term *= lam / (k + 1)
-    return F.size(F.filter(F.array(*[F.lit(s) for s in steps]), lambda s: s <= u))
+    return count_below(u, steps, inclusive=True)
 
 
 def sample_stratified_ratio(df: DataFrame, stratum: str, fractions: dict | float, key: Column, seed: int,
