@@ -32,3 +32,8 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_tiny():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf_medium():
+    return os.path.join(data_root(), "sf0.1")
