@@ -57,3 +57,26 @@ def with_global_row_number(df: DataFrame, order_by: list[Column], name: str = "r
 
 
 
+
+
+def with_prefix_sum(df: DataFrame, order_by: list[Column], value: Column, name: str = "running",
+                    ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Add the running sum of ``value`` (inclusive) in the total order ``order_by``.
+
+    Same range scheme as :func:`with_global_row_number`: per-range sums are
+    collected (at most ``ranges`` numbers) and added as offsets to running
+    sums computed by a window inside each range.
+    """
+    lead = order_by[0]
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds_row = df.select(F.percentile_approx(lead.cast("double"), probs, 10 * ranges).alias("b")).first()
+    bounds = sorted(set(bounds_row["b"] or []))
+    keyed = df.withColumn("_range", _range_index(lead, bounds)).withColumn("_val", value)
+    sums = {r["_range"]: r["s"] or 0 for r in keyed.groupBy("_range").agg(F.sum("_val").alias("s")).collect()}
+    offsets, running = [], 0
+    for i in range(len(bounds) + 1):
+        offsets.append(running)
+        running += sums.get(i, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
+    w = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return keyed.withColumn(name, offset + F.sum("_val").over(w)).drop("_range", "_val")
