@@ -238,11 +238,15 @@ def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item:
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"u": [], "i": [], "score": []})
-        uv = np.array([np.asarray(x, dtype=np.float64) if x is not None else np.full(0, np.nan) for x in left.v], dtype=object)
-        iv = np.array([np.asarray(x, dtype=np.float64) if x is not None else np.full(0, np.nan) for x in right.v], dtype=object)
-        dim = max(len(x) for x in list(uv) + list(iv))
-        pad = lambda rows: np.vstack([x if len(x) == dim else np.full(dim, np.nan) for x in rows])
-        scores = pad(uv) @ pad(iv).T
+        urows = [np.asarray(x if x is not None else [], dtype=np.float64) for x in left.v]
+        irows = [np.asarray(x if x is not None else [], dtype=np.float64) for x in right.v]
+        dim = max(len(r) for r in urows + irows)
+
+        def matrix(rows):
+            return np.vstack([r if len(r) == dim else np.full(dim, np.nan) for r in rows])
+
+        with np.errstate(invalid="ignore"):
+            scores = matrix(urows) @ matrix(irows).T
         uid, iid = left.u.to_numpy(), right.i.to_numpy()
         if exclude_same_id:
             scores[uid[:, None] == iid[None, :]] = np.nan
