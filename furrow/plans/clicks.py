@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import encoding, sampling, scaling
+from furrow.operators import encoding, models, sampling, scaling, selection
 from furrow.operators.export import to_request_lines
 from furrow.operators.shards import write_shards as write_shard_files
 from furrow.session import scratch_path
@@ -132,3 +132,74 @@ def write_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "click-shards")
     write_shard_files(examples, path, num_shards=8, key=F.col("impression_id"), seed=0)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- selection and models
+
+def select_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five categorical click features with the smallest chi-square p-value against the label."""
+    return selection.select_chi_square(_clicks(spark, data_dir), CAT_FEATURES, "clicked", 5)
+
+
+def select_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five click counts with the highest random-forest importance (20 trees, depth 5)."""
+    imp = models.tree_importances(_clicks(spark, data_dir), INT_FEATURES, "clicked", num_trees=20, max_depth=5, seed=0)
+    ranked = sorted(imp, key=lambda t: (-t[1], INT_FEATURES.index(t[0])))
+    rows = [(name, value, i + 1, i < 5) for i, (name, value) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int, selected boolean")
+
+
+def _linear_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Bucketed counts, categories and three crosses as text columns for hashing."""
+    buckets = {f"{c}_b": encoding.bucketize(F.col(c)).cast("string") for c in INT_FEATURES}
+    crosses = {"cross_a": F.concat_ws("_", "cat_feature_14", "cat_feature_15"),
+               "cross_b": F.concat_ws("_", "cat_feature_16", "cat_feature_17"),
+               "cross_c": F.concat_ws("_", "int_feature_1_b", "cat_feature_18")}
+    out = df.withColumns(buckets).withColumns(crosses).withColumn("label", F.col("clicked").cast("double"))
+    return out, list(buckets) + CAT_FEATURES + list(crosses)
+
+
+def train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic click model on bucketed, categorical and crossed features; held-out accuracy and AUC."""
+    data, cols = _linear_features(_clicks(spark, data_dir))
+    train, test = models.hash_split(data, "impression_id", 0.2, seed=0)
+    model = models.fit_hashed_logistic(train, cols, reg=0.01)
+    m = models.binary_metrics(model.transform(test))
+    return spark.createDataFrame([(train.count(), test.count(), m["accuracy"], m["auc"])],
+                                 "n_train bigint, n_test bigint, accuracy double, auc double")
+
+
+def quantile_bucketed_counts(df: DataFrame) -> DataFrame:
+    """Each click count replaced by its bucket among the distinct percentiles 0..99 of the column."""
+    from furrow.functions.columns import count_below
+    from furrow.functions.quantiles import quantile_columns
+
+    qs = quantile_columns(df, INT_FEATURES, [i / 100 for i in range(100)]).collect()
+    bounds = {c: sorted({r["q"] for r in qs if r["column_name"] == c}) for c in INT_FEATURES}
+    return df.withColumns({c: count_below(F.coalesce(F.col(c).cast("double"), F.lit(-1.0)), bounds[c], inclusive=True)
+                           .cast("double") for c in INT_FEATURES})
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees (100 trees, depth 6, rate 0.1) on quantile-bucketed click counts; held-out metrics."""
+    data = quantile_bucketed_counts(_clicks(spark, data_dir)).withColumn("label", F.col("clicked").cast("double"))
+    train, test = models.hash_split(data.select("impression_id", "label", *INT_FEATURES), "impression_id", 0.2, seed=0)
+    # boosting passes over the training rows once per tree: keep them materialized
+    train = train.persist()
+    model = models.fit_boosted_trees(train, INT_FEATURES, n_trees=100, max_depth=6, learning_rate=0.1)
+    m = models.binary_metrics(model.transform(test))
+    train.unpersist()
+    return spark.createDataFrame([(train.count(), test.count(), m["accuracy"], m["auc"])],
+                                 "n_train bigint, n_test bigint, accuracy double, auc double")
+
+
+def tune_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularization on a log range and elastic-net mix on a linear range, best by validation AUC."""
+    from pyspark.ml.feature import FeatureHasher
+
+    data, cols = _linear_features(_clicks(spark, data_dir))
+    hashed = FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="features", numFeatures=1 << 16).transform(data)
+    _, rows = models.tune_logistic(hashed, "features", models.log_range(1e-4, 1e-1, 4), models.linear_range(0.0, 1.0, 3))
+    best = max(range(len(rows)), key=lambda i: rows[i][2])
+    out = [(r[0], r[1], r[2], i == best) for i, r in enumerate(rows)]
+    return spark.createDataFrame(out, "reg_param double, elastic_net double, validation_auc double, best boolean")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators import recommend
+from furrow.operators import models, recommend
+from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
 
@@ -27,3 +30,37 @@ WITH s AS (SELECT u.vec_id, i.vec_id AS item_id, list_dot_product(u.embedding::D
            WHERE score IS NOT NULL)
 SELECT vec_id, rank::INT AS rank, item_id, score FROM r WHERE rank <= 10
 """
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    emb = _embeddings(spark, data_dir).where(F.col("label").isNotNull())
+    return models.with_vector(emb, "embedding").withColumn("label", F.col("label").cast("double"))
+
+
+def train_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-centring, PCA (16 components) and logistic regression on embeddings; accuracy and saved model."""
+    train, test = models.hash_split(_labelled(spark, data_dir), "vec_id", 0.2, seed=0)
+    model = models.fit_pca_logistic(train, k=16)
+    path = scratch_path(spark, "pca-logistic-model")
+    model.write().overwrite().save(path)
+    reloaded = PipelineModel.load(path)
+    acc = models.accuracy(reloaded.transform(test))
+    return spark.createDataFrame([(train.count(), test.count(), acc, path)],
+                                 "n_train bigint, n_test bigint, accuracy double, model_path string")
+
+
+def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense classifier on embedding vectors with hidden layers 32, 16, 8; held-out accuracy."""
+    data = _labelled(spark, data_dir)
+    dims = data.select(F.max(F.size("embedding")).alias("d"), F.max("label").alias("c")).first()
+    layers = models.layer_sizes(int(dims["d"]), int(dims["c"]) + 1, first=32, scale=0.5, n_hidden=3)
+    train, test = models.hash_split(data, "vec_id", 0.2, seed=0)
+    model = models.fit_mlp(train, layers)
+    return spark.createDataFrame([(str(layers), train.count(), test.count(), models.accuracy(model.transform(test)))],
+                                 "layers string, n_train bigint, n_test bigint, accuracy double")
+
+
+def pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding with its first 8 uncentred principal components appended."""
+    data = models.with_vector(_embeddings(spark, data_dir), "embedding")
+    return models.principal_components(data, 8).select("vec_id", "label", "pca")

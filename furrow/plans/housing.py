@@ -7,12 +7,16 @@ the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.functions.joins import join_null_safe
-from furrow.operators import charts, encoding, profile, quality, sampling, scaling, selection
+from furrow.functions.quantiles import quantile_dict
+from furrow.operators import charts, encoding, explain, models, profile, quality, sampling, scaling, selection
+from furrow.plans.price_model import PRICE_NUMERIC, fit_price_model, price_features
 from furrow.plans.requests import house_request_rows
 from furrow.session import scratch_path
 from furrow.sources.delimited_files import read_csv, write_csv
@@ -368,3 +372,33 @@ SELECT ms_sub_class, coalesce(ms_zoning, 'None') ms_zoning, coalesce(lot_frontag
        mo_sold, yr_sold, coalesce(sale_condition, 'None') sale_condition, sale_price::DOUBLE sale_price
 FROM homes
 """
+
+
+# ---------------------------------------------------------------- models
+
+def price_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price predictions for unsold listings and for logged house-price request rows."""
+    homes = _homes(spark, data_dir)
+    model = fit_price_model(homes)
+    listings = price_features(homes.where(F.col("sale_price").isNull()))
+    scored_listings = model.transform(models.numeric_double(listings, PRICE_NUMERIC)).select(
+        F.lit("listing").alias("source"), F.col("id").cast("string").alias("key"), F.lit(0).alias("row_no"), "prediction")
+    rows, _ = house_request_rows(read_table(spark, data_dir, "score_requests"))
+    scored_requests = model.transform(models.numeric_double(price_features(rows), PRICE_NUMERIC)).select(
+        F.lit("request").alias("source"), F.col("request_id").alias("key"), "row_no", "prediction")
+    return scored_listings.unionByName(scored_requests)
+
+
+EXPLAINED_FEATURES = ["overall_qual", "gr_liv_area", "year_built", "lot_area", "garage_cars"]
+
+
+def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules over quartile bins that keep each house's predicted above/below-median price class."""
+    homes = _homes(spark, data_dir).dropDuplicates(["id"])
+    median = quantile_dict(homes, ["sale_price"], [0.5])[("sale_price", 0.5)]
+    labelled = homes.withColumn("label", (F.col("sale_price") > F.lit(median)).cast("double"))
+    data = models.numeric_double(labelled, EXPLAINED_FEATURES)
+    stages = models.tabular_preparation(EXPLAINED_FEATURES, []) + [LogisticRegression(featuresCol="features", labelCol="label")]
+    model = Pipeline(stages=stages).fit(data.where(F.col("label").isNotNull()))
+    scored = model.transform(data).select("id", *EXPLAINED_FEATURES, F.col("prediction").cast("int").alias("prediction"))
+    return explain.explain_rules(scored, "id", "prediction", EXPLAINED_FEATURES, precision_target=0.95)

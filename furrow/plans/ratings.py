@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import recommend, sampling
-from furrow.operators import evaluation
+from furrow.operators import encoding, evaluation, recommend, sampling, scaling
+from furrow.operators.shards import write_shards
+from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
@@ -164,3 +166,72 @@ def eval_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "movies").select("movie_id").unionByName(ratings.select("movie_id")), "movie_id")
     held = recommend.leave_last_out(ratings).where(F.col("split") == "eval").select("user_id", "movie_id")
     return recommend.eval_candidates(held, ratings, catalogue, num_neg=999, seed=0)
+
+
+# ---------------------------------------------------------------- models and end-to-end preparation
+
+def train_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternating least squares user and movie factors; each user's held-out latest rating predicted."""
+    indexed = recommend.filter_reindex(_ratings(spark, data_dir), min_ratings=1)
+    split = recommend.leave_last_out(indexed)
+    train = split.where(F.col("split") == "train").persist()
+    als = ALS(userCol="user_idx", itemCol="movie_idx", ratingCol="rating", rank=16, maxIter=10, regParam=0.1,
+              coldStartStrategy="drop", seed=0)
+    model = als.fit(train)
+    held = split.where(F.col("split") == "eval")
+    return model.transform(held).select("user_id", "movie_id", "rating", F.col("prediction").cast("double"))
+
+
+def _catalogue(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+    movies = read_table(spark, data_dir, "movies").select("movie_id")
+    return recommend.catalogue_positions(movies.unionByName(ratings.select(F.col("movie_id").cast("string"))), "movie_id")
+
+
+def recommender_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neural-recommender inputs: re-indexed active users, 4 negatives per positive for each of 2 epochs,
+    and per user 999 unrated candidates plus the held-out movie (repeats flagged)."""
+    ratings = _ratings(spark, data_dir)
+    indexed = recommend.filter_reindex(ratings, min_ratings=20)
+    split = recommend.leave_last_out(indexed)
+    train = split.where(F.col("split") == "train")
+    held = split.where(F.col("split") == "eval").select("user_id", "movie_id")
+    catalogue = _catalogue(spark, data_dir, ratings)
+    ids_u = indexed.select("user_id", "user_idx").distinct()
+    ids_m = indexed.select("movie_id", "movie_idx").distinct()
+    positives = train.select("user_id", "movie_id", F.lit(1).alias("label"),
+                             F.explode(F.sequence(F.lit(0), F.lit(1))).alias("epoch"))
+    negatives = recommend.negatives_training(train, catalogue, num_neg=4, epochs=2, seed=0) \
+        .select("user_id", "movie_id", F.lit(0).alias("label"), "epoch")
+    training = positives.unionByName(negatives).select(
+        F.lit("train").alias("split"), F.col("epoch").cast("int"), "user_id", "movie_id", "label",
+        F.lit(None).cast("int").alias("candidate_no"), F.lit(False).alias("is_duplicate"))
+    cands = recommend.eval_candidates(held, indexed, catalogue, num_neg=999, seed=1).select(
+        F.lit("eval").alias("split"), F.lit(None).cast("int").alias("epoch"), "user_id", "movie_id",
+        F.col("is_positive").cast("int").alias("label"), F.col("candidate_no").cast("int"), "is_duplicate")
+    both = training.unionByName(cands)
+    # movies never rated by a kept user have no dense id; they keep -1
+    return both.join(ids_u, "user_id").join(ids_m, "movie_id", "left") \
+        .withColumn("movie_idx", F.coalesce("movie_idx", F.lit(-1))) \
+        .select("split", "epoch", "user_idx", "movie_idx", "label", "candidate_no", "is_duplicate")
+
+
+def rating_history_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user examples: hash split, top-rated histories, genre profiles, unrated negatives, a movie
+    vocabulary and rating scale fitted on train, written as shuffled shards and read back."""
+    ratings = sampling.split_by_key_hash(_ratings(spark, data_dir), "user_id", seed=0, percent_eval=10)
+    movies = read_table(spark, data_dir, "movies")
+    examples = recommend.history_examples(ratings.drop("bucket", "split"))
+    profiles = recommend.history_tag_profile(examples, movies)
+    users = ratings.select("user_id", "split").distinct()
+    catalogue = _catalogue(spark, data_dir, ratings)
+    negatives = recommend.negatives_distinct(ratings, catalogue, ratio=1.0, seed=0) \
+        .groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("negatives"))
+    full = examples.join(profiles, ["user_id", "movie_id", "rating"]).join(users, "user_id") \
+        .join(negatives, "user_id", "left")
+    train = full.where(F.col("split") == "train")
+    vocab = encoding.fit_frequency_vocabulary(train, ["movie_id", "history"], min_count=1)
+    scaler = scaling.fit_min_max(train, ["rating"], 0.0, 1.0, digits=None)
+    with_ids = encoding.apply_vocabulary(scaler.transform(full), "movie_id", vocab, "movie_token")
+    path = scratch_path(spark, "rating-examples")
+    write_shards(with_ids, path, num_shards=4, key=F.concat_ws(":", "user_id", "movie_id", "rating"), seed=0)
+    return spark.read.parquet(path)
