@@ -12,6 +12,7 @@ from furrow.plans.price_model import PRICE_NUMERIC, fit_price_model, price_featu
 from furrow.session import scratch_path
 from furrow.sources.requests import HOUSE_REQUEST_FIELDS, parse_column_dicts, parse_row_major
 from furrow.sources.tables import read_table
+from furrow.streaming.requests import StreamPaths, read_stream_output, run_request_stream
 
 REQUEST_KEYS = ["request_id", "model_name", "received_at"]
 
@@ -70,3 +71,39 @@ def request_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     price_model = fit_price_model(read_table(spark, data_dir, "homes"))
     click_model = fit_click_model(read_table(spark, data_dir, "ad_impressions"))
     return score_requests(read_table(spark, data_dir, "score_requests"), price_model, click_model)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, purpose: str, out_root: str | None) -> StreamPaths:
+    root = out_root or scratch_path(spark, purpose)
+    return StreamPaths(f"{root}/rows", f"{root}/rejects", f"{root}/checkpoint")
+
+
+def parse_house_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    house = batch.where(F.col("model_name").startswith("house-price"))
+    return parse_row_major(house, "payload", HOUSE_REQUEST_FIELDS, REQUEST_KEYS)
+
+
+def request_stream_parsing(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                           pattern: str = "score_requests.parquet") -> DataFrame:
+    """House-price requests parsed continuously from request files arriving in ``data_dir``; rows and
+    rejects are two sinks, and a restart with the same ``out_root`` resumes from the checkpoint."""
+    paths = _stream_paths(spark, "request-stream", out_root)
+    run_request_stream(spark, data_dir, pattern, paths, parse_house_batch)
+    return read_stream_output(spark, paths.rows)
+
+
+def request_stream_scoring(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                           pattern: str = "score_requests.parquet") -> DataFrame:
+    """Arriving requests scored continuously with models fitted once on the tables; equal to the batch scoring."""
+    price_model = fit_price_model(read_table(spark, data_dir, "homes"))
+    click_model = fit_click_model(read_table(spark, data_dir, "ad_impressions"))
+
+    def score_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        scored = score_requests(batch, price_model, click_model)
+        return scored.where(F.col("reject_reason").isNull()), scored.where(F.col("reject_reason").isNotNull())
+
+    paths = _stream_paths(spark, "scoring-stream", out_root)
+    run_request_stream(spark, data_dir, pattern, paths, score_batch)
+    return read_stream_output(spark, paths.rows).unionByName(read_stream_output(spark, paths.rejects))
