@@ -140,3 +140,33 @@ def hash_features(df: DataFrame, columns: list[str], buckets: int, crosses: list
     for cross in crosses:
         exprs["_x_".join(cross)] = hash_bucket([col(c) for c in cross], cross_buckets or buckets).cast("int")
     return df.withColumns(exprs)
+
+
+def fit_vocabularies(df: DataFrame, columns: list[str], min_count: int) -> DataFrame:
+    """One frequency vocabulary per column in a single pass: ``(column, token, id, count)``.
+
+    Values are counted over the unpivoted ``(column, value)`` cells; per
+    column, values seen at least ``min_count`` times get ids 0.. by falling
+    count, ties by value.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("ci"), col(c).cast("string").alias("token"))
+                                for i, c in enumerate(columns)]))
+    counts = df.select(cells.alias("_c")).select("_c.ci", "_c.token").where(F.col("token").isNotNull()) \
+        .groupBy("ci", "token").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count)
+    lead = F.col("ci").cast("double") * F.lit(float(1 << 40)) - F.col("count").cast("double")
+    numbered = with_global_row_number(counts, [lead, F.col("token")], "_pos")
+    starts = numbered.groupBy("ci").agg(F.min("_pos").alias("_start"))
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("ci") + 1)
+    return numbered.join(starts, "ci").select(names.alias("column"), "token", (F.col("_pos") - F.col("_start")).alias("id"),
+                                              "count")
+
+
+def apply_vocabularies(df: DataFrame, key: str, columns: list[str], vocab: DataFrame, unknown: int = -1) -> DataFrame:
+    """Replace each column by its vocabulary id (``unknown`` when absent) with one join over the
+    unpivoted cells and one regrouping by ``key``."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("token")) for c in columns]))
+    long = df.select(col(key), cells.alias("_c")).select(col(key), "_c.column", "_c.token")
+    mapped = long.join(vocab.select("column", "token", "id"), ["column", "token"], "left")
+    wide = mapped.groupBy(col(key)).agg(*[F.max(F.when(F.col("column") == c, F.coalesce("id", F.lit(unknown)))).alias(c)
+                                          for c in columns])
+    return df.drop(*columns).join(wide, key)

@@ -27,7 +27,7 @@ def mask_sequence(df: DataFrame, key: Column, ids: str, special_ids: list[int],
     positions = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)))
     candidates = F.filter(positions, lambda p: ~F.array_contains(specials, F.element_at(F.col(ids), p + 1).cast("bigint"))
                           & (F.size(ids) > 0))
-    n_pick = F.least(F.lit(max_predictions), F.greatest(F.lit(1), F.round(F.size(ids) * rate).cast("int")))
+    n_pick = F.least(F.lit(max_predictions), F.greatest(F.lit(1), F.bround(F.size(ids) * rate).cast("int")))
     ranked = F.transform(candidates, lambda p: F.struct(md5_hex_prefix(keyed_text(seed, key, p), 13).alias("h"), p.alias("p")))
     chosen = F.array_sort(F.transform(F.slice(F.array_sort(ranked), 1, n_pick), lambda s: s["p"]))
     keyed = df.withColumn("masked_positions", F.when(F.size(candidates) > 0, chosen).otherwise(F.array().cast("array<int>")))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import encoding, models, sampling, scaling, selection
-from furrow.operators.export import to_request_lines
+from furrow.functions.hashing import keyed_text, md5_unit
+from furrow.operators.export import to_request_lines, write_json_lines
 from furrow.operators.shards import write_shards as write_shard_files
 from furrow.session import scratch_path
 from furrow.sources.tables import read_table
@@ -203,3 +204,21 @@ def tune_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     best = max(range(len(rows)), key=lambda i: rows[i][2])
     out = [(r[0], r[1], r[2], i == best) for i, r in enumerate(rows)]
     return spark.createDataFrame(out, "reg_param double, elastic_net double, validation_auc double, best boolean")
+
+
+def click_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click preparation job: defaults applied, per-feature vocabularies (15+ occurrences) fitted on
+    the training part, all rows transformed, written as shuffled shards and the eval part as scoring
+    requests; returns the written shards read back."""
+    df = _clicks(spark, data_dir)
+    defaulted = df.withColumns({c: F.coalesce(F.col(c), F.lit(-1)) for c in INT_FEATURES}) \
+        .withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in CAT_FEATURES})
+    keyed = defaulted.withColumn("part", F.when(md5_unit(keyed_text(0, F.col("impression_id"))) < 0.1, "eval")
+                                 .otherwise("train"))
+    vocab = encoding.fit_vocabularies(keyed.where(F.col("part") == "train"), CAT_FEATURES, min_count=15)
+    transformed = encoding.apply_vocabularies(keyed, "impression_id", CAT_FEATURES, vocab, unknown=-1)
+    root = scratch_path(spark, "click-preparation")
+    write_shard_files(transformed, f"{root}/examples", num_shards=8, key=F.col("impression_id"), seed=0)
+    requests = to_request_lines(transformed.where(F.col("part") == "eval"), "impression_id", INT_FEATURES + CAT_FEATURES)
+    write_json_lines(requests, f"{root}/requests")
+    return spark.read.parquet(f"{root}/examples")
