@@ -76,4 +76,5 @@ def test_detection_metrics_perfect_and_empty(spark):
        "label bigint, score float")
     row = evaluate_detections(exact, truths).first()
     assert abs(row["ap"] - 1.0) < 1e-9 and abs(row["ar100"] - 1.0) < 1e-9 and abs(row["ap50"] - 1.0) < 1e-9
-    assert row["ar1"] == 1.0
+    # one detection per image and class finds one of the two class-1 boxes of image a
+    assert abs(row["ar1"] - 0.75) < 1e-9
