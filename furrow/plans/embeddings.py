@@ -32,8 +32,13 @@ SELECT vec_id, rank::INT AS rank, item_id, score FROM r WHERE rank <= 10
 """
 
 
+def _complete(emb: DataFrame) -> DataFrame:
+    """Rows whose embedding is present and has no null element."""
+    return emb.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    emb = _embeddings(spark, data_dir).where(F.col("label").isNotNull())
+    emb = _complete(_embeddings(spark, data_dir)).where(F.col("label").isNotNull())
     return models.with_vector(emb, "embedding").withColumn("label", F.col("label").cast("double"))
 
 
@@ -62,5 +67,9 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding with its first 8 uncentred principal components appended."""
-    data = models.with_vector(_embeddings(spark, data_dir), "embedding")
-    return models.principal_components(data, 8).select("vec_id", "label", "pca")
+    emb = _embeddings(spark, data_dir)
+    complete = _complete(emb)
+    projected = models.principal_components(models.with_vector(complete, "embedding"), 8).select("vec_id", "label", "pca")
+    incomplete = emb.join(complete.select("vec_id"), "vec_id", "left_anti") \
+        .select("vec_id", "label", F.lit(None).cast("array<double>").alias("pca"))
+    return projected.unionByName(incomplete)

@@ -37,3 +37,9 @@ def sf_tiny():
 @pytest.fixture(scope="session")
 def sf_medium():
     return os.path.join(data_root(), "sf0.1")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """Each table folder the SQL restatements are checked on: a regular one and the one with odd rows."""
+    return os.path.join(data_root(), request.param)

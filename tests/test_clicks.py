@@ -16,8 +16,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf_small, job, sql):
-    assert_same_rows(job(spark, sf_small), duckdb_frame(sf_small, sql))
+def test_matches_sql(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), duckdb_frame(tables, sql))
 
 
 def test_export_requests_round_trip(spark, sf_small):

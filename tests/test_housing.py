@@ -19,8 +19,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf_small, job, sql):
-    assert_same_rows(job(spark, sf_small), duckdb_frame(sf_small, sql))
+def test_matches_sql(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), duckdb_frame(tables, sql))
 
 
 MORE = [
@@ -31,8 +31,8 @@ MORE = [
 
 
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_more_matches_sql(spark, sf_small, job, sql):
-    assert_same_rows(job(spark, sf_small), duckdb_frame(sf_small, sql))
+def test_more_matches_sql(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), duckdb_frame(tables, sql))
 
 
 def test_sale_table_round_trip(spark, sf_small):
