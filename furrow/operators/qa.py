@@ -109,3 +109,61 @@ def best_no_answer_threshold(articles: DataFrame, predictions: DataFrame) -> Dat
     return articles.sparkSession.createDataFrame(
         [(100.0 * score / total if total else None, float(thresh), total)],
         "best_exact double, best_threshold double, n_questions bigint")
+
+
+# ---------------------------------------------------------------- training windows
+
+def word_offsets(text: Column) -> Column:
+    """Space-separated words of ``text`` with their 0-based start offsets: ``array<struct<word, start>>``."""
+    parts = F.split(text, " ")
+    lengths = F.transform(parts, lambda p: F.length(p) + 1)
+    starts = F.slice(F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n))),
+                     1, F.size(parts))
+    return F.filter(F.arrays_zip(parts.alias("word"), starts.alias("start")), lambda x: x["word"] != "")
+
+
+def window_spans(n_tokens: Column, max_len: Column, stride: int) -> Column:
+    """Start and length of each strided window over ``n_tokens`` document tokens."""
+    last = F.greatest(F.ceil((n_tokens - max_len) / F.lit(stride)).cast("int"), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
+        (k * stride).alias("start"), F.least(max_len, n_tokens - k * stride).alias("length")))
+
+
+def training_windows(examples: DataFrame, max_seq: int = 384, stride: int = 128, max_query: int = 64,
+                     cls_id: int = 2, sep_id: int = 3) -> DataFrame:
+    """Strided windows over tokenized contexts with the answer's token span marked.
+
+    ``examples`` has ``qa_id``, ``query_ids`` (array), ``doc_ids`` (array of
+    document piece ids), ``tok_start`` / ``tok_end`` (answer piece span, -1
+    when impossible).  Each window holds ``[CLS] query [SEP] doc-part [SEP]``;
+    ``start_position``/``end_position`` point into it, or 0 when the answer is
+    outside the window or the question has none.  ``max_context`` flags the
+    window tokens for which this window gives the most surrounding context
+    (``min(left, right) + 0.01 * length``) among the windows holding them.
+    """
+    q = F.slice("query_ids", 1, max_query)
+    room = F.lit(max_seq) - F.size(q) - 3
+    spans = window_spans(F.size("doc_ids"), room, stride)
+    per = examples.withColumn("_q", q).withColumn("_spans", spans)
+    windows = per.select("*", F.posexplode("_spans").alias("window_no", "_w"))
+    start, length = F.col("_w.start"), F.col("_w.length")
+    doc_part = F.slice("doc_ids", start + 1, length)
+    offset = F.size("_q") + 2
+    inside = (F.col("tok_start") >= start) & (F.col("tok_end") < start + length) & (F.col("tok_start") >= 0)
+
+    def score(span, p):
+        return F.least(p - span["start"], span["start"] + span["length"] - 1 - p) + 0.01 * span["length"]
+
+    best_for = F.transform(F.sequence(start, start + length - 1), lambda p: F.aggregate(
+        F.filter("_spans", lambda s: (s["start"] <= p) & (p < s["start"] + s["length"])),
+        F.lit(-1.0), lambda acc, s: F.greatest(acc, score(s, p))) <= score(F.col("_w"), p))
+    return windows.select(
+        "qa_id", "window_no",
+        F.concat(F.array(F.lit(cls_id).cast("bigint")), F.col("_q").cast("array<bigint>"),
+                 F.array(F.lit(sep_id).cast("bigint")), doc_part.cast("array<bigint>"),
+                 F.array(F.lit(sep_id).cast("bigint"))).alias("input_ids"),
+        F.concat(F.array_repeat(F.lit(0), F.size("_q") + 2), F.array_repeat(F.lit(1), length + 1)).alias("segment_ids"),
+        best_for.alias("max_context"),
+        F.when(inside, F.col("tok_start") - start + offset).otherwise(0).alias("start_position"),
+        F.when(inside, F.col("tok_end") - start + offset).otherwise(0).alias("end_position"),
+    )

@@ -97,3 +97,20 @@ def test_best_threshold_matches_sequential_sweep(spark, sf_small):
     row = qa.eval_best_threshold(spark, sf_small).first()
     assert abs(row["best_exact"] - 100.0 * best / len(scores)) < 1e-9
     assert row["best_threshold"] == thresh
+
+
+def test_training_windows_mark_answers(spark, sf_small):
+    out = qa.qa_training_features(spark, sf_small).toPandas()
+    ex = qa.qa_examples(spark, sf_small).toPandas().set_index("qa_id")
+    assert set(out.qa_id) == set(ex.index)
+    for r in out.itertuples():
+        assert len(r.input_ids) == len(r.segment_ids) <= 384
+        n_doc = int(sum(r.segment_ids)) - 1
+        assert len(r.max_context) == n_doc
+        if ex.loc[r.qa_id, "is_impossible"]:
+            assert r.start_position == 0 and r.end_position == 0
+        else:
+            assert (r.start_position == 0) == (r.end_position == 0)
+            assert r.start_position <= r.end_position < len(r.input_ids) - 1
+    answered = out[(out.start_position > 0)]
+    assert answered.qa_id.nunique() >= 0.9 * (~ex.is_impossible).sum()
