@@ -80,3 +80,41 @@ def with_prefix_sum(df: DataFrame, order_by: list[Column], value: Column, name:
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
     w = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return keyed.withColumn(name, offset + F.sum("_val").over(w)).drop("_range", "_val")
+
+
+def _group_index(df: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Number the distinct groups 0..G-1 (in hash order): ``(group..., _gi)``."""
+    groups = df.select(*group_cols).distinct().withColumn("_gh", F.xxhash64(*[F.col(c) for c in group_cols]))
+    return with_global_row_number(groups, [F.col("_gh"), *[F.col(c) for c in group_cols]], "_gi").drop("_gh")
+
+
+def with_group_row_number(df: DataFrame, group_cols: list[str], unit_key: Column, ties: list[Column],
+                          name: str = "row_no") -> DataFrame:
+    """0-based position inside each group in the order ``(unit_key, ties...)``, where ``unit_key`` lies in [0, 1).
+
+    Groups are numbered, and rows are ordered globally by ``group index +
+    unit_key``; the global numbering splits that order into key ranges, so a
+    group holding most rows is numbered by many tasks.  Each group's first
+    position is then subtracted.
+    """
+    from furrow.functions.joins import join_null_safe
+
+    indexed = join_null_safe(df, _group_index(df, group_cols), group_cols).withColumn("_uk", unit_key)
+    lead = F.col("_gi").cast("double") + F.col("_uk")
+    numbered = with_global_row_number(indexed, [lead, F.col("_gi"), F.col("_uk"), *ties], "_gpos")
+    starts = numbered.groupBy("_gi").agg(F.min("_gpos").alias("_gstart"))
+    return numbered.join(starts, "_gi").withColumn(name, F.col("_gpos") - F.col("_gstart")) \
+        .drop("_gi", "_uk", "_gpos", "_gstart")
+
+
+def with_group_running_sum(df: DataFrame, group_cols: list[str], unit_key: Column, ties: list[Column], value: Column,
+                           name: str = "running") -> DataFrame:
+    """Inclusive running sum of ``value`` inside each group in the order ``(unit_key, ties...)``,
+    ``unit_key`` in [0, 1); computed over key ranges as in :func:`with_group_row_number`."""
+    from furrow.functions.joins import join_null_safe
+
+    indexed = join_null_safe(df, _group_index(df, group_cols), group_cols).withColumn("_uk", unit_key).withColumn("_v", value)
+    lead = F.col("_gi").cast("double") + F.col("_uk")
+    summed = with_prefix_sum(indexed, [lead, F.col("_gi"), F.col("_uk"), *ties], F.col("_v"), "_run")
+    before = summed.groupBy("_gi").agg(F.min(F.col("_run") - F.col("_v")).alias("_before"))
+    return summed.join(before, "_gi").withColumn(name, F.col("_run") - F.col("_before")).drop("_gi", "_uk", "_v", "_run", "_before")

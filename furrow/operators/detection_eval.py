@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.ordinal import with_group_running_sum
+from furrow.session import cut_lineage
+
 IOU_THRESHOLDS = [round(0.5 + 0.05 * i, 2) for i in range(10)]
 AREA_RANGES = [("all", 0.0, 1e10), ("small", 0.0, 32.0 ** 2), ("medium", 32.0 ** 2, 96.0 ** 2), ("large", 96.0 ** 2, 1e10)]
 MAX_DETECTIONS = [1, 10, 100]
@@ -111,8 +114,12 @@ def evaluate_detections(detections: DataFrame, truths: DataFrame) -> DataFrame:
         .groupBy("label", F.col("_a.area").alias("area")).agg(F.count(F.lit(1)).alias("npig"))
 
     setting = ["model_version", "label", "thr", "area", "max_det"]
-    w = Window.partitionBy(*setting).orderBy(F.col("score").desc(), "det_id").rowsBetween(Window.unboundedPreceding, 0)
-    curve = matched.withColumn("_tp", F.sum("tp").over(w)).withColumn("_n", F.count(F.lit(1)).over(w)) \
+    # running true positives and detections per setting in falling score order; scores lie in (0, 1)
+    unit = F.least(F.greatest(F.lit(1.0) - F.col("score"), F.lit(0.0)), F.lit(1.0 - 1e-12))
+    # the matching is the expensive step and the running sums read it several times: materialize it once
+    matched = cut_lineage(matched.withColumn("_one", F.lit(1)))
+    counted = with_group_running_sum(matched, setting, unit, [F.col("det_id")], F.col("tp"), "_tp")
+    curve = with_group_running_sum(counted, setting, unit, [F.col("det_id")], F.col("_one"), "_n") \
         .join(npig, ["label", "area"]).withColumn("precision", F.col("_tp") / F.col("_n")) \
         .withColumn("recall", F.col("_tp") / F.col("npig"))
     top_point = F.least(F.floor(F.col("recall") * 100 + 1e-9), F.lit(100)).cast("int")

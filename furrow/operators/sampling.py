@@ -12,13 +12,13 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import col, count_below
 from furrow.functions.hashing import keyed_text, md5_hex_prefix, md5_mod, md5_unit
 from furrow.functions.joins import join_null_safe
-from furrow.functions.ordinal import with_global_row_number
+from furrow.functions.ordinal import with_global_row_number, with_group_row_number
 from furrow.functions.topk import top_k_per_group
 
 MAX_CELL_BUDGET = 10_000_000
@@ -93,7 +93,7 @@ def sample_stratified_exact(df: DataFrame, stratum: str, count: int | float, see
     With replacement, draws ``0..m-1`` each pick a row position in the stratum.
     """
     u = md5_unit(keyed_text(seed, _row_key(df)))
-    keyed = df.withColumn("_u", u).withColumn("_tie", F.monotonically_increasing_id())
+    keyed = df.withColumn("_u", u).withColumn("_tie", _row_key(df))
     if with_replacement:
         return _stratified_with_replacement(keyed, stratum, count, seed)
     if isinstance(count, int):
@@ -101,14 +101,13 @@ def sample_stratified_exact(df: DataFrame, stratum: str, count: int | float, see
         return ranked.drop("_u", "_tie", "_rank")
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     want = sizes.select(stratum, F.ceil(F.lit(float(count)) * F.col("_n")).alias("_m"))
-    w = Window.partitionBy(stratum).orderBy("_u", "_tie")
-    ranked = join_null_safe(keyed.withColumn("_rank", F.row_number().over(w)), want, [stratum])
-    return ranked.where(F.col("_rank") <= F.col("_m")).drop("_u", "_tie", "_rank", "_m")
+    numbered = with_group_row_number(keyed, [stratum], F.col("_u"), [F.col("_tie")], "_rank")
+    ranked = join_null_safe(numbered, want, [stratum])
+    return ranked.where(F.col("_rank") < F.col("_m")).drop("_u", "_tie", "_rank", "_m")
 
 
 def _stratified_with_replacement(keyed: DataFrame, stratum: str, count, seed: int) -> DataFrame:
-    w = Window.partitionBy(stratum).orderBy("_u", "_tie")
-    numbered = keyed.withColumn("_pos", F.row_number().over(w) - 1)
+    numbered = with_group_row_number(keyed, [stratum], F.col("_u"), [F.col("_tie")], "_pos")
     sizes = numbered.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     m = F.lit(count) if isinstance(count, int) else F.ceil(F.lit(float(count)) * F.col("_n"))
     draws = sizes.where(F.col("_n") > 0).select(stratum, "_n", F.explode(F.sequence(F.lit(0), m.cast("int") - 1)).alias("_d"))

@@ -52,3 +52,19 @@ def test_shards_keep_every_row(spark, sf_small):
     out = clicks.write_shards(spark, sf_small)
     assert out.count() == duckdb_frame(sf_small, "SELECT count(*) n FROM ad_impressions").n[0]
     assert out.select("shard").distinct().count() == 8
+
+
+def test_stratified_exact_variants(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from furrow.operators import sampling
+
+    homes = spark.read.parquet(sf_small + "/homes.parquet")
+    sizes = {r[0]: r[1] for r in homes.groupBy("neighborhood").count().collect()}
+    frac = {r[0]: r[1] for r in sampling.sample_stratified_exact(homes, "neighborhood", 0.3, seed=1)
+            .groupBy("neighborhood").count().collect()}
+    assert frac == {k: math.ceil(0.3 * n) for k, n in sizes.items()}
+    rep = sampling.sample_stratified_exact(homes, "neighborhood", 7, seed=1, with_replacement=True)
+    got = {r[0]: r[1] for r in rep.groupBy("neighborhood").count().collect()}
+    assert got == {k: 7 for k in sizes}
+    assert rep.join(homes.select("id").distinct(), "id", "left_anti").where(F.col("id").isNotNull()).count() == 0
