@@ -77,8 +77,9 @@ def preview_result(spark: SparkSession, data_dir: str, rows: int = 100) -> DataF
     """The first 100 orders by key as JSON lines, nulls shown as 'null' text and dots in names as '_'."""
     orders = read_table(spark, data_dir, "orders")
     renamed = orders.toDF(*[c.replace(".", "_") for c in orders.columns])
-    as_text = renamed.select(*[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(c) for c in renamed.columns])
-    return as_text.orderBy("o_orderkey").limit(rows).select(F.to_json(F.struct(*as_text.columns)).alias("json"))
+    first = renamed.orderBy("o_orderkey").limit(rows)
+    as_text = first.select(*[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(c) for c in renamed.columns])
+    return as_text.select(F.to_json(F.struct(*as_text.columns)).alias("json"))
 
 
 def profile_url_path(spark: SparkSession, data_dir: str) -> DataFrame:
