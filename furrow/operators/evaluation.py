@@ -187,3 +187,18 @@ def rouge_l(pairs: DataFrame, reference: str, hypothesis: str) -> DataFrame:
     denom = rc + beta * beta * p
     f = F.when(denom != 0, (1 + beta * beta) * rc * p / denom).otherwise(0.0)
     return scored.agg(F.avg(f).alias("rouge_l"))
+
+
+def basic_metrics(scored: DataFrame, label: str, probability: str, prediction: str, weight: str) -> DataFrame:
+    """One row: weighted accuracy, log loss of the positive-class probability, MSE, MAE and RMSE."""
+    from pyspark.ml.functions import vector_to_array
+
+    y = F.col(label).cast("double")
+    p = F.least(F.greatest(F.element_at(vector_to_array(probability), 2), F.lit(1e-15)), F.lit(1 - 1e-15))
+    w = F.col(weight)
+    agg = scored.agg(
+        (F.sum(w * (F.col(prediction) == y).cast("double")) / F.sum(w)).alias("accuracy"),
+        (-F.sum(w * (y * F.log(p) + (1 - y) * F.log(1 - p))) / F.sum(w)).alias("log_loss"),
+        (F.sum(w * (p - y) * (p - y)) / F.sum(w)).alias("mse"),
+        (F.sum(w * F.abs(p - y)) / F.sum(w)).alias("mae"))
+    return agg.withColumn("rmse", F.sqrt("mse"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import encoding, models, sampling, scaling, selection
+from furrow.operators import encoding, evaluation, models, sampling, scaling, selection
 from furrow.functions.hashing import keyed_text, md5_unit
 from furrow.operators.export import to_request_lines, write_json_lines
 from furrow.operators.shards import write_shards as write_shard_files
+from furrow.plans.requests import fit_click_model
 from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
@@ -222,3 +223,11 @@ def click_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = to_request_lines(transformed.where(F.col("part") == "eval"), "impression_id", INT_FEATURES + CAT_FEATURES)
     write_json_lines(requests, f"{root}/requests")
     return spark.read.parquet(f"{root}/examples")
+
+
+def eval_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy, log loss, and squared and absolute errors of a logistic click model's probabilities."""
+    data = _clicks(spark, data_dir)
+    train, test = models.hash_split(data, "impression_id", 0.2, seed=0)
+    scored = fit_click_model(train).transform(models.numeric_double(test, INT_FEATURES))
+    return evaluation.basic_metrics(scored.withColumn("weight", F.lit(1.0)), "clicked", "probability", "prediction", "weight")

@@ -73,3 +73,17 @@ def pca(spark: SparkSession, data_dir: str) -> DataFrame:
     incomplete = emb.join(complete.select("vec_id"), "vec_id", "left_anti") \
         .select("vec_id", "label", F.lit(None).cast("array<double>").alias("pca"))
     return projected.unionByName(incomplete)
+
+
+def embedding_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings pooled per label: the element-wise mean and the square-root-n weighted sum
+    (sum of w·v over the square root of sum of w², unit weights)."""
+    emb = _complete(_embeddings(spark, data_dir))
+    cells = emb.select("label", F.posexplode("embedding").alias("dim", "x"))
+    pooled = cells.groupBy("label", "dim").agg(F.avg("x").alias("_mean"), F.sum("x").alias("_sum"),
+                                                F.count(F.lit(1)).alias("_n"))
+    return pooled.groupBy("label").agg(
+        F.array_sort(F.collect_list(F.struct("dim", "_mean", "_sum", "_n"))).alias("_d")).select(
+        "label",
+        F.transform("_d", lambda d: d["_mean"]).alias("mean"),
+        F.transform("_d", lambda d: d["_sum"] / F.sqrt(d["_n"].cast("double"))).alias("sqrtn"))

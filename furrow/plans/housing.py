@@ -7,7 +7,9 @@ the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -402,3 +404,16 @@ def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Pipeline(stages=stages).fit(data.where(F.col("label").isNotNull()))
     scored = model.transform(data).select("id", *EXPLAINED_FEATURES, F.col("prediction").cast("int").alias("prediction"))
     return explain.explain_rules(scored, "id", "prediction", EXPLAINED_FEATURES, precision_target=0.95)
+
+
+def analyze_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preparation chain (category indices, median imputation, standard scaling) fitted on sold houses,
+    saved, loaded back and applied to all houses."""
+    numeric = ["lot_area", "overall_qual", "year_built", "gr_liv_area"]
+    homes = models.numeric_double(_homes(spark, data_dir), numeric)
+    stages = models.tabular_preparation(numeric, ["neighborhood", "bldg_type"]) + [
+        StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)]
+    fitted = Pipeline(stages=stages).fit(homes.where(F.col("sale_price").isNotNull()))
+    path = scratch_path(spark, "house-preparation")
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(homes).select("id", vector_to_array("scaled").alias("features"))
