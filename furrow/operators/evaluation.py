@@ -202,3 +202,16 @@ def basic_metrics(scored: DataFrame, label: str, probability: str, prediction: s
         (F.sum(w * (p - y) * (p - y)) / F.sum(w)).alias("mse"),
         (F.sum(w * F.abs(p - y)) / F.sum(w)).alias("mae"))
     return agg.withColumn("rmse", F.sqrt("mse"))
+
+
+def sequence_accuracy(pairs: DataFrame, predicted: str, target: str, pad_id: int = 0) -> DataFrame:
+    """Token accuracy (positions where the target is not padding), and whole-sequence accuracy, of
+    predicted id sequences padded to the target length."""
+    length = F.greatest(F.size(predicted), F.size(target))
+    pred = F.transform(F.sequence(F.lit(1), length), lambda i: F.coalesce(F.try_element_at(F.col(predicted), i), F.lit(pad_id)))
+    tgt = F.transform(F.sequence(F.lit(1), length), lambda i: F.coalesce(F.try_element_at(F.col(target), i), F.lit(pad_id)))
+    scored = pairs.select(F.arrays_zip(pred.alias("p"), tgt.alias("t")).alias("_z"))
+    weight = F.aggregate("_z", F.lit(0), lambda a, z: a + F.when(z["t"] != pad_id, 1).otherwise(0))
+    hits = F.aggregate("_z", F.lit(0), lambda a, z: a + F.when((z["t"] != pad_id) & (z["p"] == z["t"]), 1).otherwise(0))
+    exact = F.forall("_z", lambda z: (z["t"] == pad_id) | (z["p"] == z["t"]))
+    return scored.agg((F.sum(hits) / F.sum(weight)).alias("token_accuracy"), F.avg(exact.cast("double")).alias("sequence_accuracy"))

@@ -110,3 +110,24 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         for i, j in product(idx, idx)
     ]))
     return wide.select(cells.alias("_c")).select("_c.*")
+
+
+def correlation_pairwise(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``columns`` over the rows where both are present
+    (pairwise-complete); null when either is constant on those rows.  One aggregation for all pairs."""
+    idx = range(len(columns))
+    pairs = [(i, j) for i, j in product(idx, idx) if i <= j]
+    aggs = []
+    for i, j in pairs:
+        x, y = col(columns[i]).cast("double"), col(columns[j]).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        aggs.append(_nan_to_null(F.corr(F.when(both, x), F.when(both, y))).alias(f"r{i}_{j}"))
+    wide = df.agg(*aggs)
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), F.col(f"r{min(i, j)}_{max(i, j)}").alias("r"))
+        for i, j in product(idx, idx)]))
+    return wide.select(cells.alias("_c")).select("_c.*")
+
+
+def _nan_to_null(c):
+    return F.when(~F.isnan(c), c)

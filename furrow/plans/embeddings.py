@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import models, recommend
+from furrow.operators import models, recommend, scaling
 from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def embedding_pool(spark: SparkSession, data_dir: str) -> DataFrame:
         "label",
         F.transform("_d", lambda d: d["_mean"]).alias("mean"),
         F.transform("_d", lambda d: d["_sum"] / F.sqrt(d["_n"].cast("double"))).alias("sqrtn"))
+
+
+def scale_array_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding element min-max scaled to [0, 1] by the minimum and maximum over all elements."""
+    return scaling.scale_array_values(_embeddings(spark, data_dir).select("vec_id", "embedding"), "embedding")

@@ -417,3 +417,19 @@ def analyze_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "house-preparation")
     fitted.write().overwrite().save(path)
     return PipelineModel.load(path).transform(homes).select("id", vector_to_array("scaled").alias("features"))
+
+
+def correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations between house numbers (each pair uses its own complete rows)."""
+    return profile.correlation_pairwise(_homes(spark, data_dir), CORRELATED_COLUMNS + ["garage_cars", "total_bsmt_sf"])
+
+
+def _pairwise_sql() -> str:
+    cols = CORRELATED_COLUMNS + ["garage_cars", "total_bsmt_sf"]
+    parts = [f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) = 0 "
+             f"OR var_pop({b}) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL ELSE corr({a}, {b}) END AS r FROM homes"
+             for a in cols for b in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+PAIRWISE_HOUSE_CORRELATIONS_SQL = _pairwise_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import batching, evaluation, sampling
+from furrow.operators import batching, encoding, evaluation, sampling
 from furrow.sources.tables import read_table
 
 
@@ -63,3 +63,21 @@ def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         evaluation.whitespace_tokens(F.col("hypothesis")).alias("_h"))
     lengths = segs.select("segment_id", F.greatest(F.size("_r"), F.size("_h")).alias("length"))
     return batching.length_buckets(lengths, "segment_id", "length", max_length=64, batch_tokens=2048, seed=0)
+
+
+def eval_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token and whole-sequence accuracy of hypotheses against references as id sequences of one
+    frequency vocabulary (id 0 is padding)."""
+    segs = _segments(spark, data_dir).select(
+        "segment_id", evaluation.whitespace_tokens(F.col("reference")).alias("_r"),
+        evaluation.whitespace_tokens(F.col("hypothesis")).alias("_h"))
+    vocab = encoding.fit_frequency_vocabulary(segs, ["_r", "_h"], min_count=1).select("token", (F.col("id") + 1).alias("id"))
+    def ids(column: str) -> DataFrame:
+        exploded = segs.select("segment_id", F.posexplode(column).alias("pos", "token")).join(vocab, "token")
+        return exploded.groupBy("segment_id").agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("_s")) \
+            .select("segment_id", F.transform("_s", lambda s: s["id"]).alias(column))
+
+    pairs = segs.select("segment_id").join(ids("_r"), "segment_id", "left").join(ids("_h"), "segment_id", "left") \
+        .select(F.coalesce("_h", F.array().cast("array<bigint>")).alias("pred"),
+                F.coalesce("_r", F.array().cast("array<bigint>")).alias("target"))
+    return evaluation.sequence_accuracy(pairs, "pred", "target", pad_id=0)

@@ -133,3 +133,13 @@ def test_profile_numeric(spark, sf_small, homes):
                          skewness=s.skew() if n > 2 and std else None, kurtosis=s.kurt() if n > 3 and std else None))
     exp = pd.DataFrame(rows)
     assert_same_rows(df, exp[df.columns], digits=4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pairwise_correlations_match_sql(spark, folder):
+    from tests.conftest import data_root
+    import os
+
+    d = os.path.join(data_root(), folder)
+    from tests.oracle import assert_same_rows
+    assert_same_rows(housing.correlation_pairwise(spark, d), duckdb_frame(d, housing.PAIRWISE_HOUSE_CORRELATIONS_SQL))

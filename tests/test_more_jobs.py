@@ -54,3 +54,17 @@ def test_normalize_delimited(spark, sf_small):
 def test_eval_basic_ranges(spark, sf_small):
     r = clicks.eval_basic(spark, sf_small).first()
     assert 0 <= r.accuracy <= 1 and r.log_loss > 0 and abs(r.rmse - math.sqrt(r.mse)) < 1e-12 and r.mae <= 1
+
+
+def test_char_sequences_windows(spark, sf_tiny):
+    rows = documents.char_sequences(spark, sf_tiny).collect()
+    assert rows and all(len(r.inputs) == 100 and r.inputs[1:] == r.targets[:-1] for r in rows)
+
+
+def test_sequence_accuracy_known_values(spark):
+    from furrow.operators.evaluation import sequence_accuracy
+
+    # made-up predicted and target id sequences
+    pairs = spark.createDataFrame([([1, 2, 3], [1, 2, 3]), ([1, 5], [1, 2, 4]), ([], [7])], "pred array<bigint>, target array<bigint>")
+    r = sequence_accuracy(pairs, "pred", "target").first()
+    assert abs(r.token_accuracy - 4 / 7) < 1e-12 and abs(r.sequence_accuracy - 1 / 3) < 1e-12
