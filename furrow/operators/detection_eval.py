@@ -38,16 +38,43 @@ def _ious(d: np.ndarray, g: np.ndarray, crowd: np.ndarray) -> np.ndarray:
         return np.where(union > 0, inter / union, 0.0)
 
 
+def _greedy(ious: np.ndarray, g_ignore: list, g_crowd: list, threshold: float) -> list:
+    """Greedy matching in detection order: each detection takes the available truth with the highest IoU
+    at or above ``threshold`` (later truths win ties), truths that are not ignored first; a crowd truth
+    stays available.  ``ious`` columns are ordered with ignored truths last.  Returns per detection the
+    matched truth index or -1.  Groups are one image's boxes of one class, so plain loops are cheapest."""
+    n_d, n_g = ious.shape
+    taken = [False] * n_g
+    out = []
+    for di in range(n_d):
+        best, m = min(threshold, 1 - 1e-10), -1
+        row = ious[di]
+        for gj in range(n_g):
+            if taken[gj] and not g_crowd[gj]:
+                continue
+            if m > -1 and not g_ignore[m] and g_ignore[gj]:
+                break
+            if row[gj] < best:
+                continue
+            best, m = row[gj], gj
+        if m > -1:
+            taken[m] = True
+        out.append(m)
+    return out
+
+
 def match_group(dets: pd.DataFrame, truths: pd.DataFrame) -> pd.DataFrame:
     """Greedy matching of one (model, image, class) group for every threshold, size range and budget.
 
     Emits one row per detection and setting that is not ignored, with ``tp``
-    1 for a match and 0 for a false alarm.
+    1 for a match and 0 for a false alarm.  Matches of the first k
+    detections do not depend on later ones, so each (range, threshold) is
+    matched once for the largest budget and the smaller budgets are prefixes.
     """
-    out = []
+    columns = ["model_version", "label", "det_id", "score", "thr", "area", "max_det", "tp"]
     if dets.empty:
-        return pd.DataFrame(columns=["model_version", "label", "det_id", "score", "thr", "area", "max_det", "tp"])
-    dets = dets.sort_values(["score", "det_id"], ascending=[False, True], kind="mergesort")
+        return pd.DataFrame(columns=columns)
+    dets = dets.sort_values(["score", "det_id"], ascending=[False, True], kind="mergesort").head(max(MAX_DETECTIONS))
     dbox = dets[["ymin", "xmin", "ymax", "xmax"]].to_numpy(dtype=float)
     darea = (dbox[:, 2] - dbox[:, 0]) * (dbox[:, 3] - dbox[:, 1])
     gbox = truths[["ymin", "xmin", "ymax", "xmax"]].to_numpy(dtype=float) if not truths.empty else np.zeros((0, 4))
@@ -55,33 +82,25 @@ def match_group(dets: pd.DataFrame, truths: pd.DataFrame) -> pd.DataFrame:
     garea = truths["area"].to_numpy(dtype=float) if not truths.empty else np.zeros(0)
     ious_all = _ious(dbox, gbox, gcrowd) if len(gbox) else np.zeros((len(dbox), 0))
     model, label = dets["model_version"].iloc[0], dets["label"].iloc[0]
-    ids, scores = dets["det_id"].to_numpy(), dets["score"].to_numpy(dtype=float)
-    for max_det in MAX_DETECTIONS:
-        nd = min(max_det, len(dbox))
-        for ai, (_, lo, hi) in enumerate(AREA_RANGES):
-            g_ignore = gcrowd | (garea < lo) | (garea > hi)
-            order = np.argsort(g_ignore, kind="mergesort")
-            gi, crowd_o, ious = g_ignore[order], gcrowd[order], ious_all[:nd][:, order]
-            d_out_range = (darea[:nd] < lo) | (darea[:nd] > hi)
-            for ti, t in enumerate(IOU_THRESHOLDS):
-                taken = np.zeros(len(order), dtype=bool)
-                for di in range(nd):
-                    best, m = min(t, 1 - 1e-10), -1
-                    for gj in range(len(order)):
-                        if taken[gj] and not crowd_o[gj]:
-                            continue
-                        if m > -1 and not gi[m] and gi[gj]:
-                            break
-                        if ious[di, gj] < best:
-                            continue
-                        best, m = ious[di, gj], gj
-                    if m > -1:
-                        taken[m] = True
-                        if not gi[m]:
-                            out.append((model, label, ids[di], scores[di], ti, ai, max_det, 1))
-                    elif not d_out_range[di]:
-                        out.append((model, label, ids[di], scores[di], ti, ai, max_det, 0))
-    return pd.DataFrame(out, columns=["model_version", "label", "det_id", "score", "thr", "area", "max_det", "tp"])
+    ids, scores = dets["det_id"].tolist(), dets["score"].astype(float).tolist()
+    out = []
+    for ai, (_, lo, hi) in enumerate(AREA_RANGES):
+        g_ignore = gcrowd | (garea < lo) | (garea > hi)
+        order = np.argsort(g_ignore, kind="mergesort")
+        gi, crowd_o, ious = g_ignore[order].tolist(), gcrowd[order].tolist(), ious_all[:, order]
+        d_out = ((darea < lo) | (darea > hi)).tolist()
+        for ti, t in enumerate(IOU_THRESHOLDS):
+            m = _greedy(ious, gi, crowd_o, t)
+            for di, mi in enumerate(m):
+                if mi > -1 and gi[mi]:
+                    continue
+                if mi == -1 and d_out[di]:
+                    continue
+                tp = 1 if mi > -1 else 0
+                for max_det in MAX_DETECTIONS:
+                    if di < max_det:
+                        out.append((model, label, ids[di], scores[di], ti, ai, max_det, tp))
+    return pd.DataFrame(out, columns=columns)
 
 
 def truth_pixels(truths: DataFrame) -> DataFrame:
