@@ -34,7 +34,7 @@ def melt_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_CELLS_SQL = """
-UNPIVOT (SELECT c_custkey, c_name::VARCHAR c_name, c_nationkey::VARCHAR c_nationkey, c_acctbal::VARCHAR c_acctbal,
+UNPIVOT INCLUDE NULLS (SELECT c_custkey, c_name::VARCHAR c_name, c_nationkey::VARCHAR c_nationkey, c_acctbal::VARCHAR c_acctbal,
                 c_mktsegment::VARCHAR c_mktsegment FROM customer)
 ON c_name, c_nationkey, c_acctbal, c_mktsegment INTO NAME column_name VALUE value
 """
