@@ -34,9 +34,10 @@ def melt_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_CELLS_SQL = """
-UNPIVOT INCLUDE NULLS (SELECT c_custkey, c_name::VARCHAR c_name, c_nationkey::VARCHAR c_nationkey, c_acctbal::VARCHAR c_acctbal,
-                c_mktsegment::VARCHAR c_mktsegment FROM customer)
-ON c_name, c_nationkey, c_acctbal, c_mktsegment INTO NAME column_name VALUE value
+SELECT c_custkey, column_name, value
+FROM (SELECT c_custkey, c_name::VARCHAR c_name, c_nationkey::VARCHAR c_nationkey, c_acctbal::VARCHAR c_acctbal,
+             c_mktsegment::VARCHAR c_mktsegment FROM customer)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (c_name, c_nationkey, c_acctbal, c_mktsegment))
 """
 
 
