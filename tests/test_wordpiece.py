@@ -39,3 +39,17 @@ def test_mask_sequence_counts(spark):
         assert list(r.masked_labels) == [r.ids[p] for p in r.masked_positions]
         changed = [i for i in range(n) if r.ids[i] != r.masked_ids[i]]
         assert set(changed) <= set(r.masked_positions)
+
+
+def test_mask_spans_reach_goal_without_overlap(spark):
+    from furrow.operators.sequences import mask_spans
+    from pyspark.sql import functions as F
+
+    # made-up id sequences of several lengths
+    seqs = spark.createDataFrame([(i, list(range(100, 100 + n))) for i, n in enumerate([1, 7, 40, 128])],
+                                 "k bigint, ids array<bigint>")
+    for r in mask_spans(seqs, F.col("k"), "ids", 4, seed=0).collect():
+        goal = round(0.15 * len(r.ids))
+        pos = list(r.span_positions)
+        assert pos == sorted(set(pos)) and len(pos) <= goal and all(0 <= p < len(r.ids) for p in pos)
+        assert [i for i, (a, b) in enumerate(zip(r.ids, r.span_masked_ids)) if a != b] == pos
