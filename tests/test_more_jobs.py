@@ -68,3 +68,16 @@ def test_sequence_accuracy_known_values(spark):
     pairs = spark.createDataFrame([([1, 2, 3], [1, 2, 3]), ([1, 5], [1, 2, 4]), ([], [7])], "pred array<bigint>, target array<bigint>")
     r = sequence_accuracy(pairs, "pred", "target").first()
     assert abs(r.token_accuracy - 4 / 7) < 1e-12 and abs(r.sequence_accuracy - 1 / 3) < 1e-12
+
+
+def test_export_payloads_round_trip(spark, sf_small):
+    import base64
+    import json
+
+    src = dict(duckdb_frame(sf_small, "SELECT doc_id, text FROM documents").itertuples(index=False, name=None))
+    rows = documents.export_payloads(spark, sf_small).collect()
+    assert len(rows) == len(src)
+    for r in rows:
+        body = json.loads(r.request)
+        assert "\n" not in r.request and body["key"] == r.doc_id
+        assert base64.b64decode(body["payload"]["b64"]).decode("utf-8") == src[r.doc_id]
