@@ -24,8 +24,8 @@ from furrow.llm.common import bound, saved
 #: Labelled documents used to fit, chosen by a hash of their id.
 FIT_ROWS = 20_000
 LEXICON_SIZE = 500
-MIN_CONTEXTS = 4
-MIN_PRECISION = 0.8
+MIN_TEXTS = 5
+MIN_PRECISION = 0.85
 FUZZY_LENGTH = 5
 WINDOW = 6
 WORDS_KEPT = 500_000
@@ -39,21 +39,22 @@ _TOKEN = re.compile(r"\S+")
 
 
 def learn_lexicon(texts: DataFrame) -> list[str]:
-    """Terms from ``texts(text, toxic)``: words found often in toxic texts and rarely in others.
+    """Terms from ``texts(id, text, toxic)``: words found often in toxic texts and rarely in others.
 
-    A word counts once for each pair of neighbours that it has, so copies of
-    one text do not add up.  A term has at least ``MIN_CONTEXTS`` such places
-    in toxic texts, and their smoothed share reaches ``MIN_PRECISION``.  The
+    A word between the same two neighbours counts for one text only, however
+    many copies that text has.  A term has at least ``MIN_TEXTS`` such texts
+    that are toxic, and their smoothed share reaches ``MIN_PRECISION``.  The
     ``LEXICON_SIZE`` most frequent terms are kept.
     """
     tokens = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     places = bound(tokens, lambda t: F.transform(t, lambda w, i: F.struct(
         w.alias("word"), F.xxhash64(F.get(t, i - 1), F.get(t, i + 1)).alias("around"))))
-    rows = texts.select("toxic", F.explode(places).alias("p")).select("toxic", "p.*").where(F.length("word") >= 3)
-    once = rows.groupBy("word", "around").agg(F.max("toxic").alias("toxic"))
-    counts = once.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    rows = texts.select("id", "toxic", F.explode(places).alias("p")).select("id", "toxic", "p.*").where(F.length("word") >= 3)
+    once = rows.groupBy("word", "around").agg(F.min_by("toxic", "id").alias("toxic"), F.min("id").alias("id"))
+    counts = once.groupBy("word", "id").agg(F.max("toxic").alias("toxic")) \
+        .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     share = F.col("bad") / (F.col("n") + 0.5)
-    good = counts.where((F.col("bad") >= MIN_CONTEXTS) & (share >= MIN_PRECISION))
+    good = counts.where((F.col("bad") >= MIN_TEXTS) & (share >= MIN_PRECISION))
     return [r["word"] for r in good.orderBy(F.desc("bad"), "word").limit(LEXICON_SIZE).collect()]
 
 
@@ -199,7 +200,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, trains: Column | None =
     chosen = marks.where(F.pmod(F.xxhash64("_label_id"), F.lit(1_000_000)) < int(1e6 * min(1.0, fit_rows / max(known, 1))))
     chosen = saved(chosen, "toxicity-labels")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(chosen, F.col("_id") == F.col("_label_id"))
-    terms = learn_lexicon(texts.select("text", "toxic"))
+    terms = learn_lexicon(texts.select(F.col("_id").alias("id"), "text", "toxic"))
 
     measured = saved(features(docs, terms, text_col, [F.col(id_col).alias("doc_id")]), "toxicity-features")
     sample = measured.join(chosen, F.col("doc_id") == F.col("_label_id")).select(*FEATURES, "toxic").toPandas()
