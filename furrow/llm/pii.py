@@ -181,7 +181,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str
 
     Null texts stay null.  The patterns are learned from the documents themselves.
     """
-    patterns = learn_patterns(saved(detect(docs, text_col).select("_candidates").where(F.size("_candidates") > 0), "candidates"))
+    patterns = learn_patterns(saved(detect(docs, text_col).select("_candidates"), "candidates"))
     names = {c: f"_doc_{i}" for i, c in enumerate(docs.columns)}
     held = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     text = names[text_col]

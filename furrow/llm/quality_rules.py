@@ -11,6 +11,7 @@ ordered conditional column expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,20 +74,20 @@ def text_statistics(text: Column) -> Column:
     ))
 
 
-def statistic_shares() -> dict[str, Column]:
-    """The statistics that rules test, from the columns of ``COUNTS``."""
-    per = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
+def statistic_shares(count: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The statistics that rules test; ``count`` gives each of ``COUNTS``, by default from the column of that name."""
+    per = lambda a, b: count(a) / F.greatest(count(b), F.lit(1))
     return {
         "symbol_share": per("n_symbols", "word_chars"), "dup_line_share": per("n_dup_lines", "n_words"),
         "repeat_share": per("n_repeat_words", "n_words"), "capital_share": per("n_capitals", "word_chars"),
         "distinct_share": per("n_distinct_words", "n_words"), "word_length": per("word_chars", "n_words"),
-        "n_words": F.col("n_words").cast("double"),
+        "n_words": count("n_words").cast("double"),
     }
 
 
-def base_failed() -> Column:
+def base_failed(count: Callable[[str], Column] = F.col) -> Column:
     """Fewer than 50 words, or more than half of them in repeated 3-word windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (count("n_words") < 50) | (100 * count("n_repeat_words") > 50 * count("n_words"))
 
 
 @dataclass(frozen=True)
@@ -182,9 +183,9 @@ def _best_condition(counts: list, cuts: dict[str, list[float]]) -> tuple[Conditi
     return best
 
 
-def verdict(rules: list[Rule]) -> Column:
-    """The list as one expression over the columns of ``COUNTS``: false at the first rule that holds, else true."""
-    stats, kept = statistic_shares(), F.lit(True)
+def verdict(rules: list[Rule], count: Callable[[str], Column] = F.col) -> Column:
+    """The list as one expression over ``COUNTS``: false at the first rule that holds, else true."""
+    stats, kept = statistic_shares(count), F.lit(True)
     for rule in reversed(rules):
         kept = F.when(_all(rule, stats), F.lit(False)).otherwise(kept)
     return kept
@@ -209,10 +210,9 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     """The rows of ``docs`` that pass the base limits and the rules learned from their labels, columns unchanged."""
     ids = labels.select(F.col(id_col).alias("_label_id")).distinct()
     known = docs.join(ids, F.col(id_col) == F.col("_label_id"), "left_semi")
-    counted = with_statistics(known.select(id_col, text_col), text_col).select(id_col, "_statistics.*")
+    counted = saved(with_statistics(known.select(id_col, text_col), text_col).select(id_col, "_statistics.*"), "text-statistics")
     training = labelled_statistics(counted, labels, id_col)
     rules = learn_rules(training.where(~base_failed()), F.col(id_col))
-    names = {c: f"_doc_{i}" for i, c in enumerate(docs.columns)}
-    counted = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()],
-                          text_statistics(F.col(text_col)).alias("_s")).select(*names.values(), "_s.*")
-    return counted.where(~base_failed() & verdict(rules)).select(*[F.col(n).alias(c) for c, n in names.items()])
+    # One expression, so that the statistics are counted once for each text.
+    return docs.where(bound(text_statistics(F.col(text_col)),
+                            lambda s: ~base_failed(s.getField) & verdict(rules, s.getField)))
