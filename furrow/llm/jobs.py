@@ -73,7 +73,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of at most 4096 tokens, packed into as few sequences as possible."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
     digests = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "piece-digests")
-    return packing.pack(digests)
+    return packing.pack(digests, -(-digests.count() // packing.GROUP_PIECES))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

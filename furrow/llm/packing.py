@@ -19,12 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import saved
-
 CAPACITY = 4096
 END_ID = 1
+#: What one task packs at a time: pieces without their ids, or bytes of text where the ids travel along.
 GROUP_PIECES = 32768
-SPLIT_BYTES = 32 << 20
+GROUP_BYTES = 32 << 20
 #: Most words kept with their ids by a task's process: white-space separated chunks, and the parts in them.
 CHUNKS_KEPT, PARTS_KEPT = 300_000, 700_000
 
@@ -165,15 +164,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Pieces of one sequence lie without gaps from offset 0.  Other columns are
-    carried along.  ``group_pieces`` is the mean number of pieces that one
-    task packs and keeps in memory.  An empty table stays empty.
+    carried along.  The pieces are dealt evenly over ``groups`` tasks, each of
+    which keeps its share in memory.  An empty table stays empty.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
@@ -189,9 +186,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
             at += b.num_rows
 
     schema = pieces.drop("sequence_id", "offset").schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.drop("sequence_id", "offset").repartition(groups).mapInArrow(fill, schema)
+    return pieces.drop("sequence_id", "offset").repartition(max(1, groups)).mapInArrow(fill, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, **options) -> DataFrame:
-    """Documents to packed sequences: :func:`token_pieces` saved once, then :func:`pack`."""
-    return pack(saved(token_pieces(docs, tokenizer_file, **options), "token-pieces"))
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Documents to packed sequences with their ids: :func:`token_pieces`, then :func:`pack` in groups of about ``group_bytes`` of text."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return pack(token_pieces(docs, tokenizer_file, id_col, text_col), -(-size // group_bytes))
