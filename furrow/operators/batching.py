@@ -10,13 +10,12 @@ from furrow.functions.hashing import keyed_text, md5_hex_prefix
 from furrow.functions.ordinal import with_global_row_number
 
 
-def bucket_boundaries(max_length: int, min_boundary: int = 8, step: float = 1.1) -> list[int]:
-    """Boundaries from ``min_boundary`` growing by ``max(x + 1, int(x * step))`` below ``max_length``."""
-    out, x = [], min_boundary
-    while x < max_length:
-        out.append(x)
-        x = max(x + 1, int(x * step))
-    return out
+def bucket_boundaries(max_length: int, first: int = 8) -> list[int]:
+    """Lower bounds of the length buckets below ``max_length``: each bucket spans a tenth of its lower bound, at least 1."""
+    bounds = [first]
+    while (following := bounds[-1] + max(1, bounds[-1] // 10)) < max_length:
+        bounds.append(following)
+    return [b for b in bounds if b < max_length]
 
 
 def length_buckets(df: DataFrame, key: str, length: str, max_length: int, batch_tokens: int, seed: int = 0) -> DataFrame:

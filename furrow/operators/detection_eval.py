@@ -88,7 +88,8 @@ def match_group(dets: pd.DataFrame, truths: pd.DataFrame) -> pd.DataFrame:
         g_ignore = gcrowd | (garea < lo) | (garea > hi)
         order = np.argsort(g_ignore, kind="mergesort")
         gi, crowd_o, ious = g_ignore[order].tolist(), gcrowd[order].tolist(), ious_all[:, order]
-        d_out = ((darea < lo) | (darea > hi)).tolist()
+        # Without truths an image's size is unknown: its detections are false alarms of the whole range only.
+        d_out = (~((darea >= lo) & (darea <= hi)) & ((ai > 0) | ~np.isnan(darea))).tolist()
         for ti, t in enumerate(IOU_THRESHOLDS):
             m = _greedy(ious, gi, crowd_o, t)
             for di, mi in enumerate(m):
@@ -111,10 +112,10 @@ def truth_pixels(truths: DataFrame) -> DataFrame:
 
 def evaluate_detections(detections: DataFrame, truths: DataFrame) -> DataFrame:
     """The twelve summary metrics per model version: AP over IoU .50:.95, AP50, AP75, AP by size,
-    AR with 1, 10 and 100 detections, AR by size."""
+    AR with 1, 10 and 100 detections, AR by size.  Detections on images without truths are false alarms."""
     gt = truth_pixels(truths)
     sizes = truths.select("source_id", "height", "width").distinct()
-    dt = detections.where(F.col("score").isNotNull()).join(sizes, "source_id").select(
+    dt = detections.where(F.col("score").isNotNull()).join(sizes, "source_id", "left").select(
         "model_version", "source_id", "label", "det_id", F.col("score").cast("double"),
         *[(F.col(c) * F.col("height" if c.startswith("y") else "width")).cast("double").alias(c)
           for c in ["ymin", "xmin", "ymax", "xmax"]])

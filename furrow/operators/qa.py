@@ -26,6 +26,7 @@ def qa_examples(articles: DataFrame) -> DataFrame:
 
     Answerable examples whose context does not hold the answer text at the
     given character offset are dropped; impossible ones get ``''`` and -1.
+    An article delivered twice gives its questions once.
     """
     q = flatten_questions(articles)
     first = F.try_element_at(F.col("answers"), F.lit(1))
@@ -33,7 +34,7 @@ def qa_examples(articles: DataFrame) -> DataFrame:
     start = first["answer_start"]
     found = F.col("context").substr(start + 1, F.length(text)) == text
     keep = F.col("is_impossible") | F.coalesce(found & (start >= 0), F.lit(False))
-    return q.where(keep).select(
+    return q.where(keep).dropDuplicates(["qa_id"]).select(
         "qa_id", "title", "context", "question", "is_impossible",
         F.when(F.col("is_impossible"), F.lit("")).otherwise(text).alias("answer_text"),
         F.when(F.col("is_impossible"), F.lit(-1)).otherwise(start).cast("int").alias("answer_start"))

@@ -9,8 +9,8 @@ with the current vocabulary (greedy longest match, a JVM join), count every
 substring that starts at a piece boundary weighted by the word's count (an
 aggregation), then accept candidates longest first, subtracting each
 accepted string's count from its prefixes.  Prefixes share their first
-character, so the acceptance runs per first character in a grouped pandas
-function over that character's candidates only.  The minimum count is
+letters, so the choice runs in a grouped pandas function over the candidates
+of two first letters; single letters are always in the vocabulary.  The minimum count is
 bisected so the vocabulary size lands near a target.
 """
 
@@ -52,22 +52,27 @@ def _with_ids(vocab: DataFrame) -> DataFrame:
     return with_global_row_number(vocab, [-F.col("count"), F.col("token")], "id")
 
 
-def _accept(min_count: int, alphabet: set):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = dict(zip(pdf["token"], pdf["count"].astype("int64")))
-        out = []
-        for s in sorted(counts, key=lambda x: (-len(x), x)):
-            c = counts[s]
-            if c < min_count:
-                continue
-            if s not in alphabet:
-                out.append((s, int(c)))
-            for k in range(1, len(s)):
-                if s[:k] in counts:
-                    counts[s[:k]] -= c
-        for a in alphabet & set(counts):
-            out.append((a, int(counts[a])))
-        return pd.DataFrame(out, columns=["token", "count"])
+def _choose_pieces(min_count: int):
+    """Choose pieces among candidates that share their first two letters.
+
+    The candidates form a trie.  A piece is worth its count less what the
+    chosen pieces below it already cover, and is chosen if that reaches
+    ``min_count``; it then covers all of its count.  Levels are settled from
+    the longest strings up.  What the trie covers is handed on as a negative
+    count of the first letter.
+    """
+    def run(candidates: pd.DataFrame) -> pd.DataFrame:
+        length = candidates["token"].str.len()
+        below, chosen = pd.Series(dtype="int64"), []
+        for n in range(length.max(), 1, -1):
+            total = candidates[length == n].set_index("token")["count"]
+            covered = below.reindex(total.index, fill_value=0)
+            worth = total - covered
+            chosen.append(worth[worth >= min_count])
+            reach = total.where(worth >= min_count, covered)
+            below = reach.groupby(reach.index.str[:-1]).sum()
+        return pd.concat([*chosen, -below]).rename_axis("token").reset_index(name="count")
+
     return run
 
 
@@ -75,9 +80,8 @@ def learn_subwords(counts: DataFrame, min_count: int, rounds: int = 4, max_len:
     """Subword vocabulary ``(token, count)`` for one minimum count (alphabet always included)."""
     chars = counts.select(F.explode(F.split("token", "")).alias("token"), "count").where(F.col("token") != "") \
         .groupBy("token").agg(F.sum("count").alias("count"))
-    alphabet = {r["token"] for r in chars.select("token").collect()}
     vocab = cut_lineage(chars)
-    if not alphabet:
+    if vocab.isEmpty():
         return vocab
     for _ in range(rounds):
         seg = segment_words(counts, "token", _with_ids(vocab), continuation="", max_piece=max_len, unknown="<unk>")
@@ -88,22 +92,26 @@ def learn_subwords(counts: DataFrame, min_count: int, rounds: int = 4, max_len:
         ends = pieces.select("token", "count", "s",
                              F.explode(F.sequence(F.col("s") + 1, F.least(F.length("token"), F.col("s") + max_len))).alias("e"))
         cand = ends.groupBy(F.expr("substring(token, s + 1, e - s)").alias("token")).agg(F.sum("count").alias("count")) \
-            .where(F.col("count") >= min_count).withColumn("_first", F.substring("token", 1, 1))
-        accepted = cand.groupBy("_first").applyInPandas(_accept(min_count, alphabet), "token string, count bigint")
+            .where(F.col("count") >= min_count).withColumn("_first", F.substring("token", 1, 2))
+        longer = cand.where(F.length("token") > 1).groupBy("_first") \
+            .applyInPandas(_choose_pieces(min_count), "token string, count bigint")
+        accepted = longer.unionByName(cand.where(F.length("token") == 1).select("token", "count")) \
+            .groupBy("token").agg(F.sum("count").alias("count"))
         vocab = cut_lineage(accepted.unionByName(chars.join(accepted.select("token"), "token", "left_anti")))
     return vocab
 
 
 def learn_subword_vocabulary(counts: DataFrame, target_size: int, threshold: int, rounds: int = 4,
-                             lo: int = 1, hi: int = 1000, max_steps: int = 10) -> DataFrame:
-    """Bisect the minimum count in ``[lo, hi]`` (on a log scale: vocabulary size falls roughly
-    geometrically with it) until the vocabulary, reserved tokens included, is within ``threshold`` of
-    ``target_size``; returns ``(token, id, count)`` with ids by falling count."""
+                             lo: int = 1, hi: int | None = None) -> DataFrame:
+    """Bisect the minimum count between ``lo`` and ``hi``, by default the number of all tokens (on a log
+    scale: vocabulary size falls roughly geometrically with it) until the vocabulary, reserved tokens included, is within ``threshold`` of
+    ``target_size``, or no other minimum count is left and the nearest size stands; returns ``(token, id,
+    count)`` with ids by falling count."""
     counts = cut_lineage(counts)
+    if hi is None:
+        hi = max(lo, counts.agg(F.sum("count")).first()[0] or lo)
     best, best_gap = None, None
-    for _ in range(max_steps):
-        if lo > hi:
-            break
+    while lo <= hi:
         mid = max(lo, min(hi, round((lo * hi) ** 0.5)))
         vocab = learn_subwords(counts, mid, rounds)
         size = vocab.count() + len(RESERVED)

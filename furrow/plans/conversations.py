@@ -23,15 +23,16 @@ def trim_pair(la, lb, total: int):
 def pair_features(spark: SparkSession, data_dir: str, max_len: int = 128) -> DataFrame:
     """Each turn paired with the next turn of its conversation: ``[CLS] A [SEP] B [SEP]`` piece ids with
     segment ids and a mask, padded to ``max_len``, the longer side trimmed first."""
-    turns = read_table(spark, data_dir, "conversations")
-    keyed = turns.withColumn("turn_key", F.concat_ws(":", "conv_id", "turn"))
+    turns = read_table(spark, data_dir, "conversations").distinct()
+    # Two different texts may carry the same turn number, so the text is part of a turn's key.
+    keyed = turns.withColumn("turn_key", F.concat_ws(":", "conv_id", "turn", F.xxhash64("role", "text")))
     words = text.word_table(keyed, "turn_key", "text", lower=True).persist()
     vocab = wordpiece.fit_piece_vocabulary(words, "word", 8000).persist()
     seg = wordpiece.segment_words(words, "word", vocab)
     ids = words.join(seg, "word").groupBy("turn_key").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("_w")) \
         .select("turn_key", F.flatten(F.transform("_w", lambda w: w["ids"])).alias("ids"))
     with_ids = keyed.join(ids, "turn_key", "left").withColumn("ids", F.coalesce("ids", F.array().cast("array<bigint>")))
-    nxt = F.lead("ids").over(Window.partitionBy("conv_id").orderBy("turn"))
+    nxt = F.lead("ids").over(Window.partitionBy("conv_id").orderBy("turn", "turn_key"))
     pairs = with_ids.withColumn("_b", nxt).where(F.col("_b").isNotNull())
     special = {r["token"]: r["id"] for r in vocab.where(F.col("token").isin("[CLS]", "[SEP]", "[PAD]")).collect()}
     la, lb = trim_pair(F.size("ids"), F.size("_b"), max_len - 3)

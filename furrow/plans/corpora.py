@@ -19,7 +19,7 @@ def subword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reversible subword vocabulary of about 1,000 entries learned from the translation references."""
     segs = read_table(spark, data_dir, "translations")
     counts = subwords.word_counts(segs, ["reference"])
-    return subwords.learn_subword_vocabulary(counts, TARGET_SIZE, THRESHOLD, rounds=4, max_steps=6)
+    return subwords.learn_subword_vocabulary(counts, TARGET_SIZE, THRESHOLD, rounds=4)
 
 
 def translation_corpus_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def translation_corpus_preparation(spark: SparkSession, data_dir: str) -> DataFr
     both sides encoded with end markers and written as shuffled shards; returns the shards read back."""
     pairs = align_parallel(spark, data_dir).withColumn("pair_id", F.concat_ws(":", "stem", F.col("line_no").cast("string")))
     counts = subwords.word_counts(pairs, ["source", "target"])
-    vocab = subwords.learn_subword_vocabulary(counts, TARGET_SIZE, THRESHOLD, rounds=4, max_steps=6)
+    vocab = subwords.learn_subword_vocabulary(counts, TARGET_SIZE, THRESHOLD, rounds=4)
     src = subwords.encode(pairs, "pair_id", "source", vocab).withColumnRenamed("ids", "source_ids")
     tgt = subwords.encode(pairs, "pair_id", "target", vocab).withColumnRenamed("ids", "target_ids")
     encoded = pairs.select("pair_id", "stem", "line_no").join(src, "pair_id").join(tgt, "pair_id")

@@ -56,9 +56,9 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """House table with text nulls filled by 'None' and numeric nulls by 0, then incomplete rows dropped."""
+    """House table with text nulls filled by 'None', then rows that lack a number dropped."""
     homes = read_table(spark, data_dir, "homes")
-    return relational.fill_by_type(relational.fill_by_type(homes, "None"), 0).na.drop("any")
+    return relational.fill_by_type(homes, "None").na.drop("any")
 
 
 def project_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,9 @@ def preview_result(spark: SparkSession, data_dir: str, rows: int = 100) -> DataF
 
 
 def profile_url_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten values of each URL part (scheme, host, path, query, fragment) of the page table."""
+    """Top ten values of each URL part (scheme, host, path, query, fragment) of the page table; malformed urls count as null."""
     pages = read_table(spark, data_dir, "pages")
-    parts = {p.lower(): F.parse_url(F.col("url"), F.lit(p)) for p in ["PROTOCOL", "HOST", "PATH", "QUERY", "REF"]}
+    parts = {p.lower(): F.try_parse_url(F.col("url"), F.lit(p)) for p in ["PROTOCOL", "HOST", "PATH", "QUERY", "REF"]}
     return profile.profile_categorical(pages.select(*[v.alias(k) for k, v in parts.items()]), top=10)
 
 

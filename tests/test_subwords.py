@@ -15,7 +15,7 @@ def test_known_encoding_and_round_trip(spark):
 def test_learned_vocabulary_round_trips(spark, sf_small):
     segs = spark.read.parquet(sf_small + "/translations.parquet").limit(200)
     counts = word_counts(segs, ["reference"])
-    vocab = learn_subword_vocabulary(counts, target_size=300, threshold=50, rounds=2, max_steps=4)
+    vocab = learn_subword_vocabulary(counts, target_size=300, threshold=50, rounds=2)
     enc = encode(segs, "segment_id", "reference", vocab, eos=False)
     dec = {r.segment_id: r.text for r in decode(enc, "segment_id", "ids", vocab).collect()}
     src = {r.segment_id: r.reference for r in segs.collect()}
