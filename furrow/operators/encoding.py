@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import col, count_below
+from furrow.functions.columns import col, count_below, long_form
 from furrow.functions.hashing import hash_bucket
 from furrow.functions.ordinal import text_order_key, with_global_row_number
+from furrow.functions.quantiles import percentile_neighbours
 
 GEOMETRIC_BOUNDARIES = [1.5 ** j - 0.51 for j in range(40)]
 
@@ -117,13 +118,16 @@ def bucketize(c: Column, boundaries: list[float] = GEOMETRIC_BOUNDARIES, default
     return count_below(x, sorted(float(b) for b in boundaries), inclusive=True)
 
 
-def quantile_boundaries(df: DataFrame, column: str) -> list[float]:
-    """Distinct interpolated percentiles 0..99 of a column, as bucket boundaries."""
-    probs = [i / 100 for i in range(100)]
-    from furrow.functions.quantiles import exact_quantiles
+def percentile_buckets(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """For each whole-number column its left-closed bucket among the column's distinct percentiles 0 .. 99.
 
-    rows = exact_quantiles(df.select(col(column).alias("_v")).withColumn("_g", F.lit(0)), ["_g"], "_v", probs).collect()
-    return sorted({r["q"] for r in rows})
+    A null counts as 0; a column without values has no boundaries, so all its
+    rows get bucket 0.  At most 100 boundaries a column reach the calling process.
+    """
+    rows = percentile_neighbours(long_form(df, columns), ["column_name"], "value").collect()
+    # Boundaries and values are compared as hundredths, which are whole numbers.
+    bounds = {c: sorted({100 * r["low"] + r["hundredths"] * (r["high"] - r["low"]) for r in rows if r["column_name"] == c}) for c in columns}
+    return {c: count_below(100 * F.coalesce(col(c).cast("double"), F.lit(0.0)), bounds[c], inclusive=True) for c in columns}
 
 
 def hash_features(df: DataFrame, columns: list[str], buckets: int, crosses: list[tuple[str, ...]] | None = None,

@@ -215,3 +215,36 @@ def sequence_accuracy(pairs: DataFrame, predicted: str, target: str, pad_id: int
     hits = F.aggregate("_z", F.lit(0), lambda a, z: a + F.when((z["t"] != pad_id) & (z["p"] == z["t"]), 1).otherwise(0))
     exact = F.forall("_z", lambda z: (z["t"] == pad_id) | (z["p"] == z["t"]))
     return scored.agg((F.sum(hits) / F.sum(weight)).alias("token_accuracy"), F.avg(exact.cast("double")).alias("sequence_accuracy"))
+
+
+def token_score_metrics(positions: DataFrame, smoothing: float = 0.1, top: int = 5) -> DataFrame:
+    """One row of metrics for a sequence model from ``(segment_id, label, scores)``, one row per position.
+
+    ``scores`` holds one raw score per token.  Label 0 is padding.  Positions
+    with a null score or a label that is no token count as absent.  Ties go to
+    the lower token.  ``loss`` is the cross-entropy against a target of ``1 -
+    smoothing`` for the label and the rest spread evenly, less that target's
+    entropy.  Means over no positions are null.
+    """
+    size = F.size("scores")
+    present = positions.where(F.forall("scores", lambda s: s.isNotNull()) & (F.col("label") >= 0) & (F.col("label") < size)) \
+        .select("segment_id", F.col("label").cast("int").alias("label"), F.col("scores").cast("array<double>").alias("scores"))
+    own, highest = F.get("scores", F.col("label")), F.array_max("scores")
+    ahead = F.size(F.filter("scores", lambda s, i: (s > F.get("scores", F.col("label"))) | ((s == F.get("scores", F.col("label"))) & (i < F.col("label")))))
+    measured = present.select("segment_id", "label", size.alias("v"), own.alias("own"), ahead.alias("ahead"), highest.alias("high"),
+                              F.aggregate("scores", F.lit(0.0), lambda a, s: a + s).alias("total"),
+                              F.aggregate(F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))), F.lit(0.0), lambda a, s: a + s).alias("mass"))
+    norm = F.col("high") + F.log("mass")
+    others = F.greatest(F.col("v") - 1, F.lit(1))
+    keep, rest = F.lit(1.0 - smoothing), F.lit(smoothing) / others
+    log_own, log_others = F.col("own") - norm, F.col("total") - F.col("own") - (F.col("v") - 1) * norm
+    entropy = -(keep * F.log(keep) + (F.col("v") - 1) * rest * F.log(rest))
+    real = F.col("label") != 0
+    segments = measured.groupBy("segment_id").agg(
+        F.count_if(real).alias("n"), F.count_if(real & (F.col("ahead") == 0)).alias("right"),
+        F.count_if(real & (F.col("ahead") < top)).alias("near"), F.sum(F.when(real, log_own)).alias("log_own"),
+        F.sum(F.when(real, -(keep * log_own + rest * log_others) - entropy)).alias("loss"))
+    per_position = lambda c: F.try_divide(F.sum(c), F.sum("n"))
+    return segments.agg(per_position("right").alias("accuracy"), per_position("near").alias(f"accuracy_top{top}"),
+                        F.avg((F.col("right") == F.col("n")).cast("double")).alias("accuracy_per_sequence"),
+                        per_position("log_own").alias("neg_log_perplexity"), per_position("loss").alias("loss"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.ordinal import with_prefix_sum
@@ -168,3 +168,63 @@ def training_windows(examples: DataFrame, max_seq: int = 384, stride: int = 128,
         F.when(inside, F.col("tok_start") - start + offset).otherwise(0).alias("start_position"),
         F.when(inside, F.col("tok_end") - start + offset).otherwise(0).alias("end_position"),
     )
+
+
+# ---------------------------------------------------------------- answers from span scores
+
+def answer_spans(windows: DataFrame, best: int = 20, max_words: int = 30) -> DataFrame:
+    """Candidate spans ``(qa_id, first, last, score)`` of every context window; places count the context's words from 0.
+
+    A span joins one of the window's ``best`` start scores to one of its
+    ``best`` end scores.  Element 0, "no answer", competes for these places but starts or ends no span.
+    """
+    def highest(scores: str) -> Column:
+        ranked = F.array_sort(F.filter(F.transform(scores, lambda s, p: F.struct(
+            (-s.cast("double")).alias("cost"), p.alias("p"))), lambda x: x["cost"].isNotNull()))
+        return F.filter(F.slice(ranked, 1, best), lambda x: x["p"] > 0)
+
+    starts = windows.select("qa_id", "first_word", "is_best_window", highest("end_scores").alias("_ends"),
+                            F.explode(highest("start_scores")).alias("_s")).where(F.get("is_best_window", F.col("_s.p")))
+    spans = starts.select("qa_id", "first_word", "_s", F.explode("_ends").alias("_e")) \
+        .where((F.col("_e.p") >= F.col("_s.p")) & (F.col("_e.p") < F.col("_s.p") + max_words))
+    place = lambda p: F.col("first_word") + p - 1
+    return spans.select("qa_id", place(F.col("_s.p")).alias("first"), place(F.col("_e.p")).alias("last"),
+                        (-F.col("_s.cost") - F.col("_e.cost")).alias("score"))
+
+
+def best_answers(articles: DataFrame, windows: DataFrame, keep: int = 20) -> DataFrame:
+    """The ``keep`` best answer texts of every question with their probabilities, ``''`` standing for no answer.
+
+    ``''`` scores the lowest "no answer" score of the question's windows and
+    is kept even beyond ``keep``.  ``is_answer`` marks it if it outscores all
+    texts, else the best text.  Questions without windows or texts have no rows.
+    """
+    contexts = flatten_questions(articles).dropDuplicates(["qa_id"]) \
+        .select("qa_id", F.filter(F.split("context", r"(?U)\s+"), lambda w: w != "").alias("_words"))
+    # Words are looked up only for the distinct spans of a question.
+    spans = answer_spans(windows).groupBy("qa_id", "first", "last").agg(F.max("score").alias("score"))
+    texts = spans.join(contexts, "qa_id").where((F.col("first") >= 0) & (F.col("last") < F.size("_words"))).select(
+        "qa_id", F.array_join(F.slice("_words", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ").alias("text"), "score")
+    nothing = F.get("start_scores", F.lit(0)).cast("double") + F.get("end_scores", F.lit(0)).cast("double")
+    none = windows.groupBy("qa_id").agg(F.min(nothing).alias("score")).where("score is not null").join(contexts, "qa_id", "left_semi")
+    every = texts.groupBy("qa_id", "text").agg(F.max("score").alias("score")).unionByName(none.select("qa_id", F.lit("").alias("text"), "score"))
+
+    # A question has few windows, each with at most best * best spans, so its texts fit one task.
+    question = Window.partitionBy("qa_id")
+    kept = every.withColumn("rank", F.row_number().over(question.orderBy(F.desc("score"), "text"))).where((F.col("rank") <= keep) | (F.col("text") == "")) \
+        .withColumn("rank", F.row_number().over(question.orderBy("rank")))
+    some, no_answer = F.col("text") != "", F.max(F.when(F.col("text") == "", F.col("score"))).over(question)
+    best_text = F.max(F.when(some, F.col("score"))).over(question)
+    first_text = F.min(F.when(some, F.col("rank"))).over(question)
+    likelihood = F.exp(F.col("score") - F.max("score").over(question))
+    scored = kept.select("*", likelihood.alias("_l"), F.coalesce(no_answer > best_text, best_text.isNull()).alias("_none"), first_text.alias("_first"))
+    return scored.select("qa_id", "rank", "text", "score", (F.col("_l") / F.sum("_l").over(question)).alias("probability"),
+                         F.when(F.col("_none"), ~some).otherwise(F.col("rank") == F.col("_first")).alias("is_answer"))
+
+
+def final_answers(best: DataFrame) -> DataFrame:
+    """``(qa_id, answer, no_answer_margin)``: the marked text, and by how much "no answer" outscores the best text."""
+    some = F.col("text") != ""
+    return best.groupBy("qa_id").agg(
+        F.max(F.when(F.col("is_answer"), F.col("text"))).alias("answer"),
+        (F.max(F.when(~some, F.col("score"))) - F.max(F.when(some, F.col("score")))).alias("no_answer_margin"))

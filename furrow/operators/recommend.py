@@ -212,7 +212,7 @@ def negatives_distinct(ratings: DataFrame, catalogue: DataFrame, ratio: float, s
 # ---------------------------------------------------------------- scoring
 
 def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item: str, vec: str,
-                    exclude_same_id: bool = True, block_size: int = 2048) -> DataFrame:
+                    exclude_same_id: bool = True, block_size: int = 2048, known: str | None = None) -> DataFrame:
     """Top ``k`` items per user by dot product of embedding vectors, highest first (ties: smaller item id).
 
     A blocked matrix product: users and items are cut into hash blocks of
@@ -221,14 +221,17 @@ def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item:
     ``k`` of that item block leaves the task.  The final ranking per user
     sees at most ``k`` rows per item block.  A pair whose score is null (a
     null element) is skipped; with ``exclude_same_id`` an item never
-    recommends itself.
+    recommends itself.  ``known`` names a column of ``users`` with the array
+    of items that are not recommended to the user.
     """
     import numpy as np
     import pandas as pd
 
     n_users, n_items = users.count(), items.count()
     nub, nib = max(1, math.ceil(n_users / block_size)), max(1, math.ceil(n_items / block_size))
-    us = users.select(F.col(user).alias("u"), F.col(vec).alias("v"),
+    user_type, item_type = users.schema[user].dataType.simpleString(), items.schema[item].dataType.simpleString()
+    seen = F.col(known) if known else F.array().cast(f"array<{item_type}>")
+    us = users.select(F.col(user).alias("u"), F.col(vec).alias("v"), seen.alias("seen"),
                       F.pmod(F.xxhash64(F.col(user)), F.lit(nub)).alias("ub")) \
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1))))
     it = items.select(F.col(item).alias("i"), F.col(vec).alias("v"),
@@ -248,11 +251,16 @@ def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item:
         with np.errstate(invalid="ignore"):
             scores = matrix(urows) @ matrix(irows).T
         uid, iid = left.u.to_numpy(), right.i.to_numpy()
+        if iid.dtype == object:
+            iid = iid.astype(str)
+        place = {i: n for n, i in enumerate(iid.tolist())} if known else {}
         if exclude_same_id:
             scores[uid[:, None] == iid[None, :]] = np.nan
         out_u, out_i, out_s = [], [], []
         for row in range(scores.shape[0]):
             s = scores[row]
+            if known:
+                s[[place[i] for i in left.seen.iloc[row] if i in place]] = np.nan
             ok = ~np.isnan(s)
             if not ok.any():
                 continue
@@ -264,12 +272,27 @@ def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item:
         return pd.DataFrame({"u": out_u, "i": out_i, "score": out_s})
 
     local = us.groupBy("ub", "ib").cogroup(it.groupBy("ub", "ib")).applyInPandas(
-        score_block, schema="u bigint, i bigint, score double")
+        score_block, schema=f"u {user_type}, i {item_type}, score double")
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
     ranked = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("u").alias(user), F.col("rank").cast("int"), F.col("i").alias(item), "score")
 
 
+def pooled_histories(ratings: DataFrame, vectors: DataFrame, dims: int, user: str = "user_id", item: str = "movie_id",
+                     rating: str = "rating") -> DataFrame:
+    """Per user the rating-weighted sum of item vectors over the length of the ratings, and the items rated.
+
+    ``(user, vector, rated)``; only items with a vector count for the sum.
+    Without any the vector is all zeros.
+    """
+    weight = F.when(F.col("_v").isNotNull(), F.col(rating).cast("double"))
+    rows = ratings.join(vectors.select(F.col(item), F.col("vector").alias("_v")), item, "left")
+    sums = rows.groupBy(user).agg(F.sum(weight * weight).alias("_norm"), F.collect_set(item).alias("rated"),
+                                  *[F.sum(weight * F.get("_v", F.lit(i))).alias(f"_{i}") for i in range(dims)])
+    part = lambda i: F.when(F.col("_norm") > 0, F.col(f"_{i}") / F.sqrt("_norm")).otherwise(0.0)
+    return sums.select(user, F.array(*[part(i) for i in range(dims)]).alias("vector"), "rated")
+
+
 def popularity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
     """Distinct raters per item: ``(item, n_users)``."""
     return ratings.select(user, item).distinct().groupBy(item).agg(F.count(F.lit(1)).alias("n_users"))

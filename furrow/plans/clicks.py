@@ -38,6 +38,26 @@ FROM ad_impressions, b
 """
 
 
+def bucketize_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click count in buckets bounded by its own distinct percentiles."""
+    df = _clicks(spark, data_dir)
+    buckets = encoding.percentile_buckets(df, INT_FEATURES)
+    return df.select("impression_id", *[bucket.alias(c) for c, bucket in buckets.items()])
+
+
+def _percentile_buckets_sql() -> str:
+    bounds = ", ".join(
+        f"(SELECT coalesce(list(DISTINCT 100 * v[1 + (p * (n - 1)) // 100] + (p * (n - 1)) % 100 * "
+        f"(v[least(n, 2 + (p * (n - 1)) // 100)] - v[1 + (p * (n - 1)) // 100])), []) "
+        f"FROM (SELECT list({c} ORDER BY {c}) v, count(*) n FROM ad_impressions WHERE {c} IS NOT NULL), range(100) r(p) WHERE n > 0) AS b_{c}"
+        for c in INT_FEATURES)
+    cells = ", ".join(f"len(list_filter(b_{c}, lambda x: x <= 100 * coalesce({c}, 0)))::INT AS {c}" for c in INT_FEATURES)
+    return f"WITH b AS (SELECT {bounds}) SELECT impression_id, {cells} FROM ad_impressions, b"
+
+
+CLICK_PERCENTILE_BUCKETS_SQL = _percentile_buckets_sql()
+
+
 def export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions rendered as JSON scoring requests keyed by impression id, label left out."""
     df = _clicks(spark, data_dir)

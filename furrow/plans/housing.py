@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.joins import join_null_safe
 from furrow.functions.quantiles import quantile_dict
+from furrow.operators.rank_correlation import rank_correlations
 from furrow.operators import charts, encoding, explain, models, profile, quality, sampling, scaling, selection
 from furrow.plans.price_model import PRICE_NUMERIC, fit_price_model, price_features
 from furrow.plans.requests import house_request_rows
@@ -322,10 +323,13 @@ def _select_correlation_sql() -> str:
 SALE_PRICE_CORRELATION_RANKS_SQL = _select_correlation_sql()
 
 
-def sample_stratified_exact(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """50 houses (or all, if fewer) drawn per neighborhood; reports stratum and sample sizes."""
+def sample_stratified_exact(spark: SparkSession, data_dir: str, seed: int = 0, sample_path: str | None = None) -> DataFrame:
+    """50 houses (or all, if fewer) drawn per neighborhood and written to ``sample_path``, by default a fresh
+    folder below the checkpoint folder; reports stratum and sample sizes."""
     homes = _homes(spark, data_dir)
-    sampled = sampling.sample_stratified_exact(homes, "neighborhood", 50, seed)
+    path = sample_path or scratch_path(spark, "stratified-sample")
+    sampling.sample_stratified_exact(homes, "neighborhood", 50, seed).write.parquet(path)
+    sampled = spark.read.schema(homes.schema).parquet(path)
     sizes = homes.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n_rows"))
     drawn = sampled.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n_sampled"))
     return join_null_safe(sizes, drawn, ["neighborhood"], "left").select(
@@ -419,6 +423,11 @@ def analyze_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return PipelineModel.load(path).transform(homes).select("id", vector_to_array("scaled").alias("features"))
 
 
+def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman and Kendall correlations between house numbers (each pair uses its own complete rows)."""
+    return rank_correlations(_homes(spark, data_dir), ["lot_area", "overall_qual", "year_built", "gr_liv_area", "sale_price"])
+
+
 def correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlations between house numbers (each pair uses its own complete rows)."""
     return profile.correlation_pairwise(_homes(spark, data_dir), CORRELATED_COLUMNS + ["garage_cars", "total_bsmt_sf"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import qa, text, wordpiece
+from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
 
@@ -56,3 +57,17 @@ def qa_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("tok_end", F.when(F.col("is_impossible"), -1).otherwise(last_of.cast("int")))
     special = {r["token"]: r["id"] for r in vocab.where(F.col("token").isin("[CLS]", "[SEP]")).collect()}
     return qa.training_windows(ready, 384, 128, 64, special["[CLS]"], special["[SEP]"])
+
+
+def qa_n_best(spark: SparkSession, data_dir: str, answers_path: str | None = None) -> DataFrame:
+    """Each question's best answer texts from a reader model's word scores.
+
+    The final answers, with the margin of "no answer", are written to
+    ``answers_path``, by default a fresh folder below the checkpoint folder.
+    """
+    path = scratch_path(spark, "best-answers")
+    best = qa.best_answers(read_table(spark, data_dir, "qa_articles"), read_table(spark, data_dir, "qa_span_scores"))
+    best.write.parquet(path)
+    best = spark.read.schema(best.schema).parquet(path)
+    qa.final_answers(best).write.parquet(answers_path or scratch_path(spark, "final-answers"))
+    return best

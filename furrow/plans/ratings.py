@@ -235,3 +235,27 @@ def rating_history_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "rating-examples")
     write_shards(with_ids, path, num_shards=4, key=F.concat_ws(":", "user_id", "movie_id", "rating"), seed=0)
     return spark.read.parquet(path)
+
+
+VECTOR_SIZE = 16
+
+
+def item_vectors(lines: DataFrame, dims: int = VECTOR_SIZE) -> DataFrame:
+    """``(movie_id, bias, vector)`` from tab-separated lines; of an item's lines the last one counts, malformed ones do not."""
+    parts = F.split("line", "\t", -1)
+    numbers = F.slice(parts, 2, dims + 1)
+    decimal = lambda x: x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    valid = lines.where((F.size(parts) == dims + 2) & F.forall(numbers, decimal))
+    last = valid.groupBy(parts[0].alias("movie_id")).agg(F.max_by(numbers.cast("array<double>"), "line_no").alias("_n"))
+    return last.select("movie_id", F.col("_n")[0].alias("bias"), F.slice("_n", 2, dims).alias("vector"))
+
+
+def history_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred unrated movies for every user, by the pooled vectors of the movies that the user rated."""
+    files = read_table(spark, data_dir, "text_files")
+    vectors = item_vectors(files.where(F.col("file_name").contains("/vectors/")))
+    users = recommend.pooled_histories(_ratings(spark, data_dir).distinct(), vectors, VECTOR_SIZE)
+    # The bias is one more element that every user weighs by 1.
+    users = users.withColumn("vector", F.concat("vector", F.array(F.lit(1.0))))
+    items = vectors.select("movie_id", F.concat("vector", F.array("bias")).alias("vector"))
+    return recommend.recommend_top_k(users, items, 100, "user_id", "movie_id", "vector", exclude_same_id=False, known="rated")

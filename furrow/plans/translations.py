@@ -81,3 +81,21 @@ def eval_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.coalesce("_h", F.array().cast("array<bigint>")).alias("pred"),
                 F.coalesce("_r", F.array().cast("array<bigint>")).alias("target"))
     return evaluation.sequence_accuracy(pairs, "pred", "target", pad_id=0)
+
+
+def eval_token_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, top-5 and whole-sequence accuracy, perplexity and smoothed loss of a sequence model."""
+    return evaluation.token_score_metrics(read_table(spark, data_dir, "token_scores"))
+
+
+TOKEN_SCORE_METRICS_SQL = """
+WITH t AS (SELECT segment_id, label, scores::DOUBLE[] s, len(scores) v FROM token_scores
+           WHERE len(list_filter(scores, lambda x: x IS NULL)) = 0 AND label >= 0 AND label < len(scores)),
+     m AS (SELECT *, s[label + 1] own, ln(list_sum(list_transform(s, lambda x: exp(x)))) norm, 0.1 / (v - 1) q FROM t),
+     p AS (SELECT segment_id, label <> 0 AS real_label, own - norm AS lp,
+             len(list_filter(s, lambda x, i: x > own OR (x = own AND i < label + 1))) AS ahead,
+             -(0.9 * (own - norm) + q * (list_sum(s) - own - (v - 1) * norm)) + 0.9 * ln(0.9) + 0.1 * ln(q) AS l FROM m),
+     g AS (SELECT segment_id, bool_and(NOT real_label OR ahead = 0) ok FROM p GROUP BY 1)
+SELECT avg((ahead = 0)::INT) accuracy, avg((ahead < 5)::INT) accuracy_top5, (SELECT avg(ok::INT) FROM g) accuracy_per_sequence,
+       avg(lp) neg_log_perplexity, avg(l) loss FROM p WHERE real_label
+"""
