@@ -1,11 +1,11 @@
-"""Global row numbers without a single-partition window.
+"""Global row numbers and running sums without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are cut into key ranges by approximate quantiles of the
-leading order key, numbered within each range by a partitioned window, and
-shifted by the sizes of the ranges before them.  Only two small results
-reach the driver: the range boundaries and the per-range counts, each at
-most ``ranges`` numbers.
+Instead Spark range-partitions and sorts the rows by the whole order, so rows
+that share a leading key are split too, and the sorted rows are saved once.
+Each row's place is its place in its partition plus the sizes of the
+partitions before; only one number for each partition reaches the calling
+process.  The number of partitions is the session's shuffle setting.
 """
 
 from __future__ import annotations
@@ -13,108 +13,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import count_below
+from furrow.functions.joins import join_null_safe
+from furrow.session import saved
 
-DEFAULT_RANGES = 256
+# ``monotonically_increasing_id`` holds the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
 
 
-def _range_index(key: Column, bounds: list[float]) -> Column:
-    return count_below(key.cast("double"), [float(b) for b in bounds])
+def _sorted(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """``df`` in the total order ``order_by``, saved, with the partition ``_part`` and the place ``_at`` in it, from 0."""
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_at", F.monotonically_increasing_id())
+    at = F.col("_at")
+    return saved(ordered, "sorted").withColumn("_part", F.shiftright(at, PLACE_BITS).cast("int")) \
+        .withColumn("_at", at.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
 
 
-def text_order_key(c: Column) -> Column:
-    """A bigint that never decreases along the byte order of text ``c``: its first 7 UTF-8 bytes.
-
-    Use it as the leading order key when numbering rows by a text column:
-    ``[text_order_key(c), c, ...]`` orders exactly like ``[c, ...]``.
-    """
-    head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("bigint")
-
-
-def with_global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_no",
-                           ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add a 0-based position in the total order ``order_by`` (ascending, numeric lead key).
-
-    The order must be total (end with a unique key) for the numbering to be
-    reproducible.  Ties in the leading key always share a range, so the
-    numbering equals a global ``row_number() - 1`` over the same order.
-    """
-    lead = order_by[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds_row = df.select(F.percentile_approx(lead.cast("double"), probs, 10 * ranges).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or []))
-    keyed = df.withColumn("_range", _range_index(lead, bounds))
-    sizes = {r["_range"]: r["n"] for r in keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _before(placed: DataFrame, amount: Column) -> Column:
+    """The sum of ``amount`` over all partitions before the row's own."""
+    sums = {r["_part"]: r["s"] or 0 for r in placed.groupBy("_part").agg(F.sum(amount).alias("s")).collect()}
     offsets, running = [], 0
-    for i in range(len(bounds) + 1):
+    for part in range(max(sums, default=0) + 1):
         offsets.append(running)
-        running += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(*order_by)
-    return keyed.withColumn(name, offset + F.row_number().over(w) - 1).drop("_range")
-
+        running += sums.get(part, 0)
+    return F.get(F.array(*[F.lit(o) for o in offsets]), F.col("_part"))
 
 
+def with_global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_no") -> DataFrame:
+    """Add a 0-based position in the total order ``order_by``.
 
-
-
-def with_prefix_sum(df: DataFrame, order_by: list[Column], value: Column, name: str = "running",
-                    ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add the running sum of ``value`` (inclusive) in the total order ``order_by``.
-
-    Same range scheme as :func:`with_global_row_number`: per-range sums are
-    collected (at most ``ranges`` numbers) and added as offsets to running
-    sums computed by a window inside each range.
+    The order must be total (end with a unique key) for the numbering to be
+    reproducible.
     """
-    lead = order_by[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds_row = df.select(F.percentile_approx(lead.cast("double"), probs, 10 * ranges).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or []))
-    keyed = df.withColumn("_range", _range_index(lead, bounds)).withColumn("_val", value)
-    sums = {r["_range"]: r["s"] or 0 for r in keyed.groupBy("_range").agg(F.sum("_val").alias("s")).collect()}
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += sums.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return keyed.withColumn(name, offset + F.sum("_val").over(w)).drop("_range", "_val")
+    placed = _sorted(df, order_by)
+    return placed.withColumn(name, (_before(placed, F.lit(1)) + F.col("_at")).cast("bigint")).drop("_part", "_at")
 
 
-def _group_index(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Number the distinct groups 0..G-1 (in hash order): ``(group..., _gi)``."""
-    groups = df.select(*group_cols).distinct().withColumn("_gh", F.xxhash64(*[F.col(c) for c in group_cols]))
-    return with_global_row_number(groups, [F.col("_gh"), *[F.col(c) for c in group_cols]], "_gi").drop("_gh")
+def with_prefix_sum(df: DataFrame, order_by: list[Column], value: Column, name: str = "running") -> DataFrame:
+    """Add the running sum of ``value`` (inclusive) in the total order ``order_by``."""
+    placed = _sorted(df.withColumn("_val", value), order_by)
+    within = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumn(name, _before(placed, F.col("_val")) + F.coalesce(F.sum("_val").over(within), F.lit(0))) \
+        .drop("_part", "_at", "_val")
 
 
 def with_group_row_number(df: DataFrame, group_cols: list[str], unit_key: Column, ties: list[Column],
                           name: str = "row_no") -> DataFrame:
-    """0-based position inside each group in the order ``(unit_key, ties...)``, where ``unit_key`` lies in [0, 1).
+    """0-based position inside each group in the order ``(unit_key, ties...)``.
 
-    Groups are numbered, and rows are ordered globally by ``group index +
-    unit_key``; the global numbering splits that order into key ranges, so a
-    group holding most rows is numbered by many tasks.  Each group's first
-    position is then subtracted.
+    All rows are numbered in the order of their groups and each group's first
+    number is subtracted, so a group holding most rows is numbered by many tasks.
     """
-    from furrow.functions.joins import join_null_safe
-
-    indexed = join_null_safe(df, _group_index(df, group_cols), group_cols).withColumn("_uk", unit_key)
-    lead = F.col("_gi").cast("double") + F.col("_uk")
-    numbered = with_global_row_number(indexed, [lead, F.col("_gi"), F.col("_uk"), *ties], "_gpos")
-    starts = numbered.groupBy("_gi").agg(F.min("_gpos").alias("_gstart"))
-    return numbered.join(starts, "_gi").withColumn(name, F.col("_gpos") - F.col("_gstart")) \
-        .drop("_gi", "_uk", "_gpos", "_gstart")
+    numbered = with_global_row_number(df.withColumn("_uk", unit_key), [*map(F.col, group_cols), F.col("_uk"), *ties], "_gpos")
+    starts = numbered.groupBy(*group_cols).agg(F.min("_gpos").alias("_gstart"))
+    return join_null_safe(numbered, starts, group_cols).withColumn(name, F.col("_gpos") - F.col("_gstart")) \
+        .drop("_uk", "_gpos", "_gstart")
 
 
 def with_group_running_sum(df: DataFrame, group_cols: list[str], unit_key: Column, ties: list[Column], value: Column,
                            name: str = "running") -> DataFrame:
-    """Inclusive running sum of ``value`` inside each group in the order ``(unit_key, ties...)``,
-    ``unit_key`` in [0, 1); computed over key ranges as in :func:`with_group_row_number`."""
-    from furrow.functions.joins import join_null_safe
-
-    indexed = join_null_safe(df, _group_index(df, group_cols), group_cols).withColumn("_uk", unit_key).withColumn("_v", value)
-    lead = F.col("_gi").cast("double") + F.col("_uk")
-    summed = with_prefix_sum(indexed, [lead, F.col("_gi"), F.col("_uk"), *ties], F.col("_v"), "_run")
-    before = summed.groupBy("_gi").agg(F.min(F.col("_run") - F.col("_v")).alias("_before"))
-    return summed.join(before, "_gi").withColumn(name, F.col("_run") - F.col("_before")).drop("_gi", "_uk", "_v", "_run", "_before")
+    """Inclusive running sum of the non-negative ``value`` inside each group in the order ``(unit_key, ties...)``,
+    computed as in :func:`with_group_row_number`."""
+    rows = df.withColumn("_uk", unit_key).withColumn("_v", value)
+    summed = with_prefix_sum(rows, [*map(F.col, group_cols), F.col("_uk"), *ties], F.col("_v"), "_run")
+    before = summed.groupBy(*group_cols).agg(F.min(F.col("_run") - F.col("_v")).alias("_before"))
+    return join_null_safe(summed, before, group_cols).withColumn(name, F.col("_run") - F.col("_before")).drop("_uk", "_v", "_run", "_before")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import col, count_below, long_form
 from furrow.functions.hashing import hash_bucket
-from furrow.functions.ordinal import text_order_key, with_global_row_number
+from furrow.functions.ordinal import with_global_row_number
 from furrow.functions.quantiles import percentile_neighbours
 
 GEOMETRIC_BOUNDARIES = [1.5 ** j - 0.51 for j in range(40)]
@@ -26,7 +26,7 @@ GEOMETRIC_BOUNDARIES = [1.5 ** j - 0.51 for j in range(40)]
 def fit_label_index(df: DataFrame, column: str) -> DataFrame:
     """Vocabulary ``(value, id)``: distinct non-null values numbered 0..k-1 in code-point order."""
     values = df.select(col(column).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
-    return with_global_row_number(values, [text_order_key(F.col("value")), F.col("value")], "id")
+    return with_global_row_number(values, [F.col("value")], "id")
 
 
 def apply_label_index(df: DataFrame, column: str, index: DataFrame, out: str, unseen: int | None = None) -> DataFrame:

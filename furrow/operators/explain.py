@@ -2,23 +2,21 @@
 
 Each feature is cut into quartile bins.  For a row predicted as class c,
 its candidate predicates are "feature f is in the row's bin of f".  A rule's
-precision is the share of background rows satisfying it that are also
-predicted c; its coverage is the share of background rows satisfying it.
-Rules grow greedily from the best single predicate to at most two, stopping
-once the precision target is met.  All statistics are aggregations over the
-background rows (bounded by features x bins x classes, or pairs of those),
-joined to the rows being explained.
+precision is the share of the rows satisfying it that are also predicted c;
+its coverage is the share of all rows satisfying it.  Rules grow greedily, one
+predicate at a time, until the precision target is met.  Rows with equal bins
+and class share their rule, so all statistics come from one table of distinct
+bins and classes.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import count_below
 from furrow.functions.quantiles import quantile_columns
+from furrow.session import saved
 
 
 def bin_features(df: DataFrame, features: list[str], bins: int = 4) -> tuple[DataFrame, dict]:
@@ -31,42 +29,39 @@ def bin_features(df: DataFrame, features: list[str], bins: int = 4) -> tuple[Dat
     return binned, bounds
 
 
-def explain_rules(scored: DataFrame, key: str, prediction: str, features: list[str], precision_target: float = 0.95,
-                  bins: int = 4) -> DataFrame:
-    """Per row: a rule of one or two bin predicates that keeps its prediction, with precision and coverage."""
-    binned, bounds = bin_features(scored, features, bins)
-    n_rows = binned.count()
-    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_bin_{f}").alias("b")) for f in features]))
-    long = binned.select(key, F.col(prediction).alias("_c"), cells.alias("_p")).select(key, "_c", "_p.f", "_p.b")
+def explain_rules(scored: DataFrame, prediction: str, features: list[str], precision_target: float = 0.95, bins: int = 4) -> DataFrame:
+    """``scored`` with ``rule``, ``precision`` and ``coverage``: a short rule that keeps the row's prediction.
+
+    A rule that cannot reach ``precision_target`` with all features is the most precise one met.
+    """
+    binned, _ = bin_features(scored, features, bins)
+    vector = F.array(*[F.col(f"_bin_{f}") for f in features])
+    rows = binned.withColumn("_v", vector).drop(*[f"_bin_{f}" for f in features])
+    cases = saved(rows.groupBy("_v", F.col(prediction).alias("_c")).agg(F.count("*").alias("_n")), "binned-cases")
+    total = cases.agg(F.sum("_n")).first()[0] or 0
 
-    singles = long.groupBy("f", "b").agg(F.count(F.lit(1)).alias("_n"))
-    singles_c = long.groupBy("f", "b", "_c").agg(F.count(F.lit(1)).alias("_nc"))
-    one = long.join(singles, ["f", "b"]).join(singles_c, ["f", "b", "_c"]) \
-        .withColumn("precision", F.col("_nc") / F.col("_n")).withColumn("coverage", F.col("_n") / F.lit(n_rows))
-    w = Window.partitionBy(key).orderBy(F.col("precision").desc(), F.col("coverage").desc(), "f")
-    best1 = one.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_n", "_nc")
+    none = F.array().cast("array<int>")
+    rules = cases.select("_v", "_c", none.alias("_on"), none.alias("_best"), F.lit(-1.0).alias("precision"), F.lit(0.0).alias("coverage"))
+    values = lambda on: F.transform(on, lambda i: F.get("_v", i))
+    for _ in features:
+        grown = rules.where(F.col("precision") < precision_target).withColumn("_f", F.explode(F.array(*map(F.lit, range(len(features)))))) \
+            .where(~F.array_contains("_on", F.col("_f"))).withColumn("_on", F.array_sort(F.array_append("_on", F.col("_f")))).drop("_f")
+        sets = [r["_on"] for r in grown.select("_on").distinct().collect()]  # at most the combinations of the features
+        if not sets:
+            break
+        seen = cases.select("_v", "_c", "_n", F.explode(F.array(*[F.array(*map(F.lit, s)) for s in sets])).alias("_on")) \
+            .groupBy("_on", values("_on").alias("_at"), "_c").agg(F.sum("_n").alias("_same"))
+        covered = seen.groupBy("_on", "_at").agg(F.sum("_same").alias("_all"))
+        rated = grown.withColumn("_at", values("_on")).join(seen, ["_on", "_at", "_c"]).join(covered, ["_on", "_at"])
+        share = F.col("_same") / F.col("_all")
+        best = rated.groupBy("_v", "_c").agg(F.min(F.struct((-share).alias("cost"), (-F.col("_all")).alias("few"), "_on")).alias("_new"))
+        better = F.coalesce(-F.col("_new.cost") > F.col("precision"), F.lit(False))
+        rules = saved(rules.join(best, ["_v", "_c"], "left").select(
+            "_v", "_c", F.coalesce("_new._on", "_on").alias("_on"), F.when(better, F.col("_new._on")).otherwise(F.col("_best")).alias("_best"),
+            F.when(better, -F.col("_new.cost")).otherwise(F.col("precision")).alias("precision"),
+            F.when(better, -F.col("_new.few") / total).otherwise(F.col("coverage")).alias("coverage")), "rules")
 
-    pair_cells = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("f1"), F.col(f"_bin_{a}").alias("b1"), F.lit(b).alias("f2"), F.col(f"_bin_{b}").alias("b2"))
-        for a, b in combinations(features, 2)]))
-    pairs = binned.select(key, F.col(prediction).alias("_c"), pair_cells.alias("_q")).select(key, "_c", "_q.*")
-    pair_n = pairs.groupBy("f1", "b1", "f2", "b2").agg(F.count(F.lit(1)).alias("_n"))
-    pair_nc = pairs.groupBy("f1", "b1", "f2", "b2", "_c").agg(F.count(F.lit(1)).alias("_nc"))
-    two = pairs.join(best1.select(key, F.col("f").alias("_bf")), key) \
-        .where((F.col("f1") == F.col("_bf")) | (F.col("f2") == F.col("_bf"))) \
-        .join(pair_n, ["f1", "b1", "f2", "b2"]).join(pair_nc, ["f1", "b1", "f2", "b2", "_c"]) \
-        .withColumn("precision2", F.col("_nc") / F.col("_n")).withColumn("coverage2", F.col("_n") / F.lit(n_rows))
-    w2 = Window.partitionBy(key).orderBy(F.col("precision2").desc(), F.col("coverage2").desc(), "f1", "f2")
-    best2 = two.withColumn("_r", F.row_number().over(w2)).where("_r = 1").select(
-        key, F.concat(F.col("f1"), F.lit(" in bin "), F.col("b1"), F.lit(" and "), F.col("f2"), F.lit(" in bin "),
-                      F.col("b2")).alias("rule2"), "precision2", "coverage2")
-    rule1 = F.concat(F.col("f"), F.lit(" in bin "), F.col("b"))
-    out = best1.join(best2, key, "left")
-    use_two = (F.col("precision") < precision_target) & F.col("precision2").isNotNull() & \
-        (F.col("precision2") > F.col("precision"))
-    return out.select(
-        key, F.col("_c").alias(prediction),
-        F.when(use_two, F.col("rule2")).otherwise(rule1).alias("rule"),
-        F.when(use_two, F.col("precision2")).otherwise(F.col("precision")).alias("precision"),
-        F.when(use_two, F.col("coverage2")).otherwise(F.col("coverage")).alias("coverage"),
-    )
+    names = F.array(*map(F.lit, features))
+    text = F.array_join(F.transform("_best", lambda i: F.concat(F.get(names, i), F.lit(" in bin "), F.get("_v", i).cast("string"))), " and ")
+    found = rules.select("_v", F.col("_c").alias("_class"), text.alias("rule"), "precision", "coverage")
+    return rows.join(found, "_v").where(F.col(prediction).eqNullSafe(F.col("_class"))).drop("_v", "_class")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.hashing import keyed_text, md5_unit
-from furrow.functions.ordinal import text_order_key, with_global_row_number
+from furrow.functions.ordinal import with_global_row_number
 from furrow.functions.topk import top_k_per_group
-from furrow.session import cut_lineage
+from furrow.session import cut_lineage, saved
 
 
 def filter_reindex(ratings: DataFrame, min_ratings: int = 20, user: str = "user_id", item: str = "movie_id",
@@ -25,7 +25,7 @@ def filter_reindex(ratings: DataFrame, min_ratings: int = 20, user: str = "user_
     ``movie_idx`` numbered by first appearance in ``(time, user, item)`` order."""
     rows = ratings.distinct()
     counts = rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_ratings).select(user)
-    kept = rows.join(counts, user, "left_semi")
+    kept = saved(rows.join(counts, user, "left_semi"), "active-users")
     first_user = kept.groupBy(user).agg(F.min(F.struct(time, item)).alias("_f")) \
         .select(user, F.col("_f")[time].alias("_t"), F.col("_f")[item].alias("_i"))
     users = with_global_row_number(first_user, [F.col("_t"), F.col(user), F.col("_i")], "user_idx").select(user, "user_idx")
@@ -107,7 +107,7 @@ def history_tag_profile(examples: DataFrame, items: DataFrame, user: str = "user
 def catalogue_positions(items: DataFrame, item: str) -> DataFrame:
     """Number the distinct items ``0..M-1`` in text order: ``(item, _pos)``."""
     distinct = items.select(F.col(item).cast("string").alias(item)).where(F.col(item).isNotNull()).distinct()
-    return with_global_row_number(distinct, [text_order_key(F.col(item)), F.col(item)], "_pos")
+    return with_global_row_number(distinct, [F.col(item)], "_pos")
 
 
 def rated_positions(ratings: DataFrame, catalogue: DataFrame, user: str, item: str) -> DataFrame:

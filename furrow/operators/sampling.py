@@ -35,7 +35,7 @@ def sample_systematic(df: DataFrame, order_col: str, count: int, seed: int) -> D
     ``'<seed>:start'``.  Adds ``position`` (0-based).  All rows when count >= N.
     """
     numbered = with_global_row_number(df, [col(order_col)], "position")
-    n = df.count()
+    n = numbered.count()
     if count >= n:
         return numbered
     k = n // count
@@ -50,13 +50,15 @@ def sample_bernoulli(df: DataFrame, key: Column, fraction: float, seed: int) ->
     return df.where(md5_unit(keyed_text(seed, key)) < F.lit(fraction))
 
 
-def _poisson_copies(u: Column, lam: float, max_k: int = 64) -> Column:
-    """Inverse-CDF Poisson(lam) draw from a uniform ``u``: the number of CDF steps below ``u``."""
-    cdf, term, steps = 0.0, math.exp(-lam), []
-    for k in range(max_k):
-        cdf += term
+def _poisson_copies(u: Column, lam: float) -> Column:
+    """Inverse-CDF Poisson(lam) draw from a uniform ``u`` of 32 bits: the number of CDF steps below ``u``."""
+    if lam <= 0:
+        return F.lit(0)
+    cdf, k, steps = 0.0, 0, []
+    while cdf < 1 - 2.0**-32 and k < lam + 20 * math.sqrt(lam) + 50:  # the second bound only ends rounding
+        cdf += math.exp(k * math.log(lam) - lam - math.lgamma(k + 1))
         steps.append(cdf)
-        term *= lam / (k + 1)
+        k += 1
     return count_below(u, steps, inclusive=True)
 
 

@@ -78,33 +78,31 @@ def chunk_sequences(docs: DataFrame, key: str, ids: str, max_len: int) -> DataFr
         .select(key, "chunk_no", F.slice(F.col(ids), F.col("chunk_no") * max_len + 1, max_len).alias("chunk"))
 
 
-def mask_spans(df: DataFrame, key: Column, ids: str, mask_id: int, seed: int, rate: float = 0.15,
-               max_gram: int = 5, attempts_per_token: int = 2) -> DataFrame:
-    """Span masking: spans of 1..``max_gram`` tokens (length n drawn with weight 1/n) at hashed starts
-    are masked until ``round(rate * len)`` tokens are covered; a span that would overlap a masked one
-    or overshoot the goal is skipped.  Adds ``span_positions`` (sorted) and ``span_masked_ids``."""
+def mask_spans(df: DataFrame, key: Column, ids: str, mask_id: int, seed: int, rate: float = 0.15, max_gram: int = 5) -> DataFrame:
+    """Span masking: exactly ``round(rate * len)`` tokens are masked in spans of 1..``max_gram`` tokens.
+
+    Starts are visited in hashed order; a span's length n is drawn with weight
+    1/n and cut where it would meet a masked token or pass the goal.  Adds
+    ``span_positions`` (sorted) and ``span_masked_ids``.
+    """
     weights = [1.0 / n for n in range(1, max_gram + 1)]
-    total = sum(weights)
-    cdf, run = [], 0.0
-    for w in weights:
-        run += w / total
-        cdf.append(run)
+    steps = [sum(weights[:n]) / sum(weights) for n in range(1, max_gram)]
     n_tok = F.size(ids)
     goal = F.bround(n_tok * rate).cast("int")
-    tries = F.greatest(goal * attempts_per_token, F.lit(0))
-    start = F.struct(F.array().cast("array<int>").alias("pos"))
-
-    def step(acc, k):
-        u_len = md5_unit(keyed_text(seed, key, k, "len"))
-        length = F.lit(1) + F.size(F.filter(F.array(*[F.lit(c) for c in cdf[:-1]]), lambda c: c < u_len))
-        first = F.floor(md5_unit(keyed_text(seed, key, k, "at")) * n_tok).cast("int")
-        span = F.sequence(first, F.least(first + length - 1, n_tok - 1))
-        fits = (F.size(acc["pos"]) + F.size(span) <= goal) & ~F.arrays_overlap(acc["pos"], span)
-        return F.struct(F.when(fits, F.concat(acc["pos"], span)).otherwise(acc["pos"]).alias("pos"))
-
-    chosen = F.when(n_tok > 0, F.array_sort(F.aggregate(F.sequence(F.lit(0), F.greatest(tries - 1, F.lit(0))), start, step)["pos"])) \
-        .otherwise(F.array().cast("array<int>"))
-    keyed = df.withColumn("span_positions", chosen)
+    shuffled = F.array_sort(F.transform(F.sequence(F.lit(0), n_tok - 1), lambda p: F.struct(
+        md5_hex_prefix(keyed_text(seed, key, p, "at"), 13).alias("h"), p.alias("p"))))
+    # Of twice as many starts as the goal, fewer than the goal can be masked when their turn comes.
+    starts = F.transform(F.slice(shuffled, 1, 2 * goal), lambda s: s["p"])
+
+    def step(masked, first):
+        u = md5_unit(keyed_text(seed, key, first, "len"))
+        length = F.lit(1) + sum((u >= c).cast("int") for c in steps)
+        following = F.coalesce(F.array_min(F.filter(masked, lambda p: p > first)), n_tok)
+        take = F.least(length, goal - F.size(masked), following - first)
+        return F.when(F.array_contains(masked, first) | (take <= 0), masked).otherwise(F.concat(masked, F.sequence(first, first + take - 1)))
+
+    none = F.array().cast("array<int>")
+    chosen = F.when(goal > 0, F.array_sort(F.aggregate(starts, none, step))).otherwise(none)
     masked = F.transform(F.col(ids), lambda x, i: F.when(F.array_contains("span_positions", i), F.lit(mask_id).cast("bigint"))
                          .otherwise(x.cast("bigint")))
-    return keyed.withColumn("span_masked_ids", masked)
+    return df.withColumn("span_positions", chosen).withColumn("span_masked_ids", masked)

@@ -400,14 +400,15 @@ EXPLAINED_FEATURES = ["overall_qual", "gr_liv_area", "year_built", "lot_area", "
 
 def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules over quartile bins that keep each house's predicted above/below-median price class."""
-    homes = _homes(spark, data_dir).dropDuplicates(["id"])
+    homes = _homes(spark, data_dir).distinct()
     median = quantile_dict(homes, ["sale_price"], [0.5])[("sale_price", 0.5)]
     labelled = homes.withColumn("label", (F.col("sale_price") > F.lit(median)).cast("double"))
     data = models.numeric_double(labelled, EXPLAINED_FEATURES)
     stages = models.tabular_preparation(EXPLAINED_FEATURES, []) + [LogisticRegression(featuresCol="features", labelCol="label")]
     model = Pipeline(stages=stages).fit(data.where(F.col("label").isNotNull()))
     scored = model.transform(data).select("id", *EXPLAINED_FEATURES, F.col("prediction").cast("int").alias("prediction"))
-    return explain.explain_rules(scored, "id", "prediction", EXPLAINED_FEATURES, precision_target=0.95)
+    return explain.explain_rules(scored, "prediction", EXPLAINED_FEATURES, precision_target=0.95) \
+        .select("id", "prediction", "rule", "precision", "coverage")
 
 
 def analyze_transform(spark: SparkSession, data_dir: str) -> DataFrame:

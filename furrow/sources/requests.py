@@ -52,18 +52,18 @@ def parse_row_major(requests: DataFrame, payload: str, fields: list[tuple[str, s
     member is a list of lists.  ``rows`` has the ``keys``, ``row_no`` (0-based
     position of the instance) and one typed column per field, taken from the
     cell under that field's label (null if absent).  ``rejects`` has the keys
-    and a ``reason``.
+    and a ``reason``.  An object that repeats a member's name counts as malformed.
     """
-    body = F.from_json(F.col(payload), "instances string, labels array<string>", {"mode": "PERMISSIVE"})
-    parsed = requests.withColumn("_b", body)
-    outer = F.from_json(F.col("_b.instances"), "array<string>")
-    is_object = _starts_with(F.col(payload), "{") & F.col("_b").isNotNull() & F.json_object_keys(F.col(payload)).isNotNull()
-    has_list = _starts_with(F.col("_b.instances"), "[") & outer.isNotNull()
-    all_lists = F.forall(outer, lambda x: _starts_with(x, "["))
-    reason = (F.when(~is_object, "payload is not a JSON object")
+    # Inside brackets, text after the object's end is an error too.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]"))), "$", "array<variant>")
+    parsed = requests.withColumn("_v", F.when(F.size(items) == 1, F.get(items, 0))) \
+        .withColumn("_b", F.from_json(F.col(payload), "instances string, labels array<string>", {"mode": "PERMISSIVE"}))
+    kind = lambda v: F.coalesce(F.schema_of_variant(v), F.lit(""))
+    instances = F.try_variant_get("_v", "$.instances", "array<variant>")
+    reason = (F.when(~kind(F.col("_v")).startswith("OBJECT"), "payload is not a JSON object")
               .when(F.col("_b.instances").isNull(), "instances is missing")
-              .when(~has_list, "instances is not a list")
-              .when(~all_lists, "instances is not a list of lists"))
+              .when(instances.isNull(), "instances is not a list")
+              .when(~F.forall(instances, lambda x: kind(x).startswith("ARRAY")), "instances is not a list of lists"))
     checked = parsed.withColumn("_reason", reason)
     rejects = checked.where(F.col("_reason").isNotNull()).select(*keys, F.col("_reason").alias("reason"))
 

@@ -70,3 +70,14 @@ def test_index_labels(spark, sf_small):
     seen = set(rows.neighborhood.where(rows.neighborhood.notna(), None))
     exp = pd.DataFrame([(v, ids.get(v, len(fitted))) for v in seen], columns=["neighborhood", "label_id"])
     assert_same_rows(got, exp)
+
+
+def test_malformed_requests_give_one_reject_each(spark):
+    # request bodies made up for this test
+    bodies = {"good": '{"labels": ["lot_area"], "instances": [[7], [8]]}', "text": '{"instances": "[[1,2]]"}',
+              "tail": '{"instances": [[1]]} more', "two": '{"instances": [[1]]}, {"instances": [[1]]}',
+              "inner": '{"instances": ["[1,2]"]}', "list": "[[1]]", "none": None, "blank": "", "absent": "{}"}
+    requests = spark.createDataFrame(list(bodies.items()), "id string, payload string")
+    rows, rejects = request_jobs.parse_row_major(requests, "payload", [("lot_area", "int")], ["id"])
+    assert sorted((r.id, r.row_no, r.lot_area) for r in rows.collect()) == [("good", 0, 7), ("good", 1, 8)]
+    assert sorted(r.id for r in rejects.collect()) == sorted(bodies.keys() - {"good"})

@@ -51,5 +51,5 @@ def test_mask_spans_reach_goal_without_overlap(spark):
     for r in mask_spans(seqs, F.col("k"), "ids", 4, seed=0).collect():
         goal = round(0.15 * len(r.ids))
         pos = list(r.span_positions)
-        assert pos == sorted(set(pos)) and len(pos) <= goal and all(0 <= p < len(r.ids) for p in pos)
+        assert pos == sorted(set(pos)) and len(pos) == goal and all(0 <= p < len(r.ids) for p in pos)
         assert [i for i, (a, b) in enumerate(zip(r.ids, r.span_masked_ids)) if a != b] == pos
