@@ -29,9 +29,13 @@ def fill_missing(df: DataFrame, columns: list[str], constant=None) -> DataFrame:
     or ``''`` (ties: the smallest value); the column type is kept."""
     if constant not in (None, ""):
         return df.withColumns({c: F.coalesce(col(c), F.lit(constant).cast(df.schema[c].dataType)) for c in columns})
-    modes = df.agg(*[F.mode(col(c), deterministic=True).alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    return df.withColumns({c: F.coalesce(col(c), F.lit(modes[f"m{i}"]).cast(df.schema[c].dataType))
-                           for i, c in enumerate(columns)})
+
+    def most_frequent(c: str):
+        # Counted by value first, so that no task holds all values of a column.
+        counts = df.select(col(c).alias("v")).where("v is not null").groupBy("v").agg(F.count("*").alias("n"))
+        return counts.agg(F.min(F.struct((-F.col("n")).alias("n"), "v"))["v"]).first()[0]
+
+    return df.withColumns({c: F.coalesce(col(c), F.lit(most_frequent(c)).cast(df.schema[c].dataType)) for c in columns})
 
 
 STEP = re.compile(r"([+-])(\d+)([hdwM])")

@@ -18,5 +18,5 @@ def write_shards(df: DataFrame, path: str, num_shards: int, key: Column, seed: i
     """
     h = md5_hex_prefix(keyed_text(seed, key), 13)
     keyed = df.withColumn("_h", h).withColumn("shard", F.pmod(F.col("_h"), F.lit(num_shards)).cast("int"))
-    ordered = keyed.repartition(num_shards, "shard").sortWithinPartitions("shard", "_h").drop("_h")
+    ordered = keyed.repartitionByRange(num_shards, "shard").sortWithinPartitions("shard", "_h").drop("_h")
     ordered.write.mode("overwrite").partitionBy("shard").format(file_format).save(path)

@@ -28,7 +28,7 @@ class StreamPaths:
 
 
 def run_request_stream(spark: SparkSession, folder: str, pattern: str, paths: StreamPaths, handle: BatchFn,
-                       max_files_per_trigger: int = 1, schema=None) -> None:
+                       max_files_per_trigger: int = 1000, schema=None) -> None:
     """Process every request file in ``folder`` matching ``pattern`` and stop (``availableNow``).
 
     ``handle`` turns one micro-batch of requests into ``(rows, rejects)``.
@@ -44,9 +44,11 @@ def run_request_stream(spark: SparkSession, folder: str, pattern: str, paths: St
     empty_rejects.write.mode("overwrite").parquet(f"{paths.rejects}/batch=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both sinks read it
         rows, rejects = handle(batch)
         rows.write.mode("overwrite").parquet(f"{paths.rows}/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", paths.checkpoint)
