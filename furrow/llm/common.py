@@ -1,4 +1,4 @@
-"""Column and storage helpers shared by the corpus operators."""
+"""Column helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,24 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import scratch_path
-
 # White space is the ASCII set: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back.
-
-    Cuts the lineage and lets several later steps read one result; the files
-    outlive any executor.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, with ``value`` computed once per row.
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.common import saved, word_count
+from furrow.llm.common import word_count
+from furrow.session import saved
 
 MAX_REPEATS = 3.0
 CYCLE_WEIGHTS = (5.0, 2.0, 1.0)

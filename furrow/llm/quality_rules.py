@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import SPACES, WORD, bound, saved, words
+from furrow.llm.common import SPACES, WORD, bound, words
+from furrow.session import saved
 
 BINS = 24
 MAX_RULES = 12

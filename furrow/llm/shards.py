@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import content_key, saved
+from furrow.llm.common import content_key
+from furrow.session import saved
 
 SHARD_BYTES = 64 << 20
 #: Bits looked at in one pass over the sizes.

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import content_key, saved
+from furrow.llm.common import content_key
 from furrow.llm.components import connected_components
+from furrow.session import saved
 
 SHINGLE_WORDS = 3
 RADIUS = 3

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import bound, saved
+from furrow.llm.common import bound
+from furrow.session import saved
 
 #: Labelled documents used to fit, chosen by a hash of their id.
 FIT_ROWS = 20_000
