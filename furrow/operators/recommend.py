@@ -71,13 +71,15 @@ def history_examples(ratings: DataFrame, min_rows: int = 5, max_rows: int = 200,
 
 
 def history_tag_profile(examples: DataFrame, items: DataFrame, user: str = "user_id", item: str = "movie_id",
-                        rating: str = "rating", tags: str = "genres", sep: str = "|") -> DataFrame:
+                        rating: str = "rating", tags: str = "genres", sep: str = "|",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Per example, tag counts and scores over the history, leaving the target out, sorted by tag.
 
     ``score`` of a tag is the summed rating of history items carrying it,
     divided by the history size ``n - 1`` (not by the tag count).  Per-user
     tag totals (bounded by the tag vocabulary) are computed once and the
-    target's own share is subtracted per example.
+    target's own share is subtracted per example.  ``keep`` names further
+    columns of ``examples`` to carry along.
     """
     tagged = items.select(F.col(item).cast("string").alias(item),
                           F.array_distinct(F.split(F.col(tags), "\\" + sep)).alias("_tags"))
@@ -95,7 +97,7 @@ def history_tag_profile(examples: DataFrame, items: DataFrame, user: str = "user
     kept = F.filter(adjusted, lambda t: t["count"] > 0)
     denom = (F.col("_n") - 1).cast("double")
     return joined.select(
-        user, item, rating,
+        user, item, rating, *keep,
         F.transform(kept, lambda t: t["tag"]).alias("tags"),
         F.transform(kept, lambda t: t["count"].cast("int")).alias("tag_counts"),
         F.transform(kept, lambda t: F.when(denom > 0, t["sum"] / denom)).alias("tag_scores"),

@@ -221,12 +221,12 @@ def rating_history_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = sampling.split_by_key_hash(_ratings(spark, data_dir), "user_id", seed=0, percent_eval=10)
     movies = read_table(spark, data_dir, "movies")
     examples = recommend.history_examples(ratings.drop("bucket", "split"))
-    profiles = recommend.history_tag_profile(examples, movies)
+    profiles = recommend.history_tag_profile(examples, movies, keep=("history",))
     users = ratings.select("user_id", "split").distinct()
     catalogue = _catalogue(spark, data_dir, ratings)
     negatives = recommend.negatives_distinct(ratings, catalogue, ratio=1.0, seed=0) \
         .groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("negatives"))
-    full = examples.join(profiles, ["user_id", "movie_id", "rating"]).join(users, "user_id") \
+    full = profiles.join(users, "user_id") \
         .join(negatives, "user_id", "left")
     train = full.where(F.col("split") == "train")
     vocab = encoding.fit_frequency_vocabulary(train, ["movie_id", "history"], min_count=1)

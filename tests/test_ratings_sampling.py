@@ -68,3 +68,10 @@ def test_history_tag_profile(spark, sf_small):
         assert list(got.tag_counts) == [counts[t] for t in kept]
         for t, s in zip(kept, got.tag_scores):
             assert abs(s - sums[t] / (len(mine) - 1)) < 1e-6
+
+
+def test_history_training_rows_match_the_examples(spark, sf_tiny):
+    written = ratings.rating_history_examples(spark, sf_tiny)
+    examples = ratings.history_examples(spark, sf_tiny)
+    columns = ["user_id", "movie_id", "history"]
+    assert written.select(columns).exceptAll(examples.select(columns)).isEmpty() and written.count() == examples.count()
