@@ -2,10 +2,12 @@
 
 Every host has a tree of path segments.  Urls that a rule decides are its
 labelled examples.  Level by level, a segment stays literal only if its share
-of blocked examples differs clearly from that of its siblings; all others,
-numbers and other variable segments among them, merge into one wildcard
-branch.  A template is rejected if its blocked share, smoothed towards that of
-its host and of all hosts, is high enough.
+of blocked examples differs clearly from that of its siblings; all others
+with examples, numbers and other variable segments among them, merge into one
+wildcard branch.  Segments without any example say nothing about being
+blocked, whatever their siblings are, and form a branch of their own.  A
+template is rejected if it has examples and their blocked share, smoothed
+towards that of its host and of all hosts, is high enough.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from furrow.session import saved
 
 LEVELS = 4
 WILDCARD = "*"
+#: Stands for all segments without examples; no path holds this character.
+UNKNOWN = "?"
 MIN_EXAMPLES = 5
 #: Squared z value from which a branch counts as different from its siblings.
 DIFFERENT = 6.6
@@ -48,22 +52,27 @@ def matched_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def _generalise(rows: DataFrame, level: int) -> DataFrame:
-    """Extend ``template`` by the segment of ``level``, literal where its examples differ from its siblings', else a wildcard."""
+    """Extend ``template`` by the segment of ``level``, literal where its examples differ from its siblings', else a wildcard.
+
+    Segments without examples become ``UNKNOWN``.
+    """
     segment = F.get("segments", level)
     seen = rows.where(F.size("segments") > level).groupBy("host", "template", segment.alias("segment")).agg(
-        F.sum(F.col("blocked")).alias("bad"), F.count("blocked").alias("n")).where(F.col("n") > 0)
+        F.sum(F.col("blocked")).alias("bad"), F.count("blocked").alias("n"), F.count("*").alias("pages")).where(F.col("n") > 0)
     parents = seen.groupBy("host", "template").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all_n"))
     rest_n, rest_bad = F.col("all_n") - F.col("n"), F.col("all_bad") - F.col("bad")
     pooled = F.col("all_bad") / F.col("all_n")
     spread = pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.greatest(rest_n, F.lit(1)))
     gap = F.col("bad") / F.col("n") - rest_bad / F.greatest(rest_n, F.lit(1))
-    literal = seen.join(parents, ["host", "template"]).where(
-        (F.col("n") >= MIN_EXAMPLES) & (rest_n >= MIN_EXAMPLES) & (gap * gap > DIFFERENT * spread)) \
-        .select("host", "template", "segment", F.lit(True).alias("literal"))
+    differs = (F.col("n") >= MIN_EXAMPLES) & (rest_n >= MIN_EXAMPLES) & (gap * gap > DIFFERENT * spread)
+    # An example's own segment has an example, so other wildcard segments are listed only where undecided pages share them.
+    known = seen.join(parents, ["host", "template"]).withColumn("literal", differs) \
+        .where(F.col("literal") | (F.col("pages") > F.col("n"))).select("host", "template", "segment", "literal")
     keyed = rows.withColumn("segment", segment)
-    step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
-        F.concat(F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise(F.lit(WILDCARD))))
-    return keyed.join(literal, ["host", "template", "segment"], "left") \
+    name = F.when(F.col("literal"), F.col("segment")) \
+        .when(F.col("literal").isNotNull() | F.col("blocked").isNotNull(), F.lit(WILDCARD)).otherwise(F.lit(UNKNOWN))
+    step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), name))
+    return keyed.join(known, ["host", "template", "segment"], "left") \
         .withColumn("template", F.concat("template", step)).drop("segment", "literal")
 
 
@@ -73,8 +82,10 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], id_col: str = "pag
 
     ``verdict`` is the rule's where one fits; else ``block`` if the smoothed
     share of blocked examples of the url's template reaches ``REJECT_FROM`` and
-    its host has at least ``MIN_EXAMPLES`` examples, otherwise ``allow``.  Segments beyond ``levels`` do not tell templates
-    apart.  Null urls and urls without a host share one empty host.
+    its host has at least ``MIN_EXAMPLES`` examples, otherwise ``allow``.  A
+    template without examples is allowed; its ``purity`` is the share over all
+    hosts.  Segments beyond ``levels`` do not tell templates apart.  Null urls
+    and urls without a host share one empty host.
     """
     host, path = host_and_path(F.col(url_col))
     rows = urls.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -89,8 +100,9 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], id_col: str = "pag
     smoothed = lambda bad, n, prior: (bad + PRIOR * prior) / (n + PRIOR)
     templates = rows.groupBy("host", "template").agg(F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"), F.count("blocked").alias("n"))
     hosts = templates.groupBy("host").agg(F.sum("n").alias("examples"), smoothed(F.sum("bad"), F.sum("n"), F.lit(overall)).alias("host_share"))
+    prior = F.when(F.col("n") > 0, F.col("host_share")).otherwise(F.lit(overall))
     purity = templates.join(hosts, "host").select(
-        "host", "template", "examples", smoothed(F.col("bad"), F.col("n"), F.col("host_share")).alias("purity"))
+        "host", "template", "n", "examples", smoothed(F.col("bad"), F.col("n"), prior).alias("purity"))
     judged = rows.join(purity, ["host", "template"])
-    learned = F.when((F.col("purity") >= REJECT_FROM) & (F.col("examples") >= MIN_EXAMPLES), F.lit("block")).otherwise(F.lit("allow"))
+    learned = F.when((F.col("n") > 0) & (F.col("purity") >= REJECT_FROM) & (F.col("examples") >= MIN_EXAMPLES), F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("decided", learned).alias("verdict"), "template", "purity")

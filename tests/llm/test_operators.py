@@ -221,6 +221,19 @@ def test_url_rules_and_templates(spark):
     assert found[4].verdict == "block" and found[len(urls) - 1].verdict == "allow"
 
 
+def test_url_branches_without_examples_are_allowed(spark):
+    urls = [f"http://site.net/{lang}/{i}" for lang in ("es", "fr", "en", "de") for i in range(30)] + ["http://site.net/", "http://site.net/es"]
+    urls += [f"http://site.net/es/a/b/c/{i}" for i in range(9)]
+    table = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    judged = lambda *blocked: {urls[r.page_id]: r for r in url_templates.judge_urls(table, [(b, "block") for b in blocked]).collect()}
+    found = judged("net/es/", "net/fr/")
+    assert len(found) == len(urls) and all((r.verdict == "block") == (r.rule is not None) for r in found.values())
+    assert found["http://site.net/en/3"].template != found["http://site.net/fr/3"].template
+    # Below the last level that tells templates apart, one blocked example speaks for its neighbours.
+    found = judged("net/es/a/b/c/1", "net/es/1")
+    assert {u for u, r in found.items() if r.verdict == "block" and r.rule is None} == {f"http://site.net/es/a/b/c/{i}" for i in range(9) if i != 1}
+
+
 def test_fuzzy_lexicon_matches_edit_distance():
     terms = ["idiot", "clown", "scum"]
 
