@@ -111,7 +111,8 @@ def signature_rules() -> list[Rule]:
             # A name alone must say that it is a license.
             if priority < 3 and "licen" not in name and label not in ("cc0", "wtfpl", "unlicense") and "cc|" not in name:
                 continue
-            words = form.format(name=name.replace("{v}", VERSION))
+            said = name.replace("(?: license)?", " license") if priority < 3 else name
+            words = form.format(name=said.replace("{v}", VERSION))
             rules.append(Rule(label, keyword, re.compile(f"(?<= ){words}(?= )"), priority, confidence))
     rules += [Rule(label, keyword, re.compile(f"(?<= ){words}(?= )"), p, c) for label, keyword, words, p, c in NOTICES]
     return sorted(rules, key=lambda r: -r.priority)

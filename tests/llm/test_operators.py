@@ -176,6 +176,15 @@ def test_license_rules_suppress_contained_names(spark):
     assert {d.label for d in found} == {"lgpl"} and max(d.confidence for d in found) == 1.0
 
 
+def license_labels(text):
+    return {d["label"] for d in licenses.Scanner().scan(text.encode())[2]}
+
+
+def test_ordinary_words_alone_are_no_license():
+    assert license_labels("Lizenz und license: wir fahren mit dem Zug, Apache helicopters, expat life, FreeBSD") == set()
+    assert license_labels("See the MIT license and the Apache License, Version 2.0") == {"mit", "apache"}
+
+
 def test_order_minhash(docs):
     rows = docs.select("text", order_minhash.order_minhash(F.col("text")).alias("print")).collect()
     prints = defaultdict(set)
