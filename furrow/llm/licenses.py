@@ -120,7 +120,6 @@ def signature_rules() -> list[Rule]:
 
 # One byte for each byte: A-Z as a-z, ASCII letters and digits and all non-ASCII bytes kept, the rest as blanks.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-_GATE = [w.encode() for w in ("licen", "copyright", "reserved", "domain", "cc0", "cc by", "creative commons", "wtfpl", "spdx")]
 
 
 class Scanner:
@@ -130,12 +129,13 @@ class Scanner:
         self.by_keyword: dict[str, list[Rule]] = {}
         for rule in signature_rules():
             self.by_keyword.setdefault(rule.keyword, []).append(rule)
+        self.gate = [f" {word}".encode() for word in (*self.by_keyword, *PHRASES, "creative commons")]
 
     def scan(self, text: bytes) -> tuple[int, list[dict], list[dict]]:
         """Number of words, places of the phrases, and detections of the rules after suppression."""
         words = text.translate(_WORD_BYTES).split()
         joined = b" " + b" ".join(words) + b" "
-        if not any(g in joined for g in _GATE):
+        if not any(g in joined for g in self.gate):
             return len(words), [], []
         line = joined.decode("utf-8", "surrogateescape")
         places = []

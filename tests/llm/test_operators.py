@@ -185,6 +185,12 @@ def test_ordinary_words_alone_are_no_license():
     assert license_labels("See the MIT license and the Apache License, Version 2.0") == {"mit", "apache"}
 
 
+def test_licenses_are_found_without_the_word():
+    for text, label in {"Distributed under the Apache 2.0": "apache", "released under MIT": "mit", "available under the new BSD": "bsd-3-clause"}.items():
+        assert license_labels(text) == {label}, text
+    assert license_labels("available under X11 and Python 3, you may use PHP") == set()
+
+
 def test_order_minhash(docs):
     rows = docs.select("text", order_minhash.order_minhash(F.col("text")).alias("print")).collect()
     prints = defaultdict(set)
