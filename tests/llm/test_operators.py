@@ -185,6 +185,21 @@ def test_ordinary_words_alone_are_no_license():
     assert license_labels("See the MIT license and the Apache License, Version 2.0") == {"mit", "apache"}
 
 
+@pytest.mark.parametrize("label", licenses.LICENSES)
+def test_every_license_name_is_found(label):
+    alone, *others = [[n for n in group.split("|") if n] for group in licenses.LICENSES[label]]
+    for name in sum(others, alone):
+        assert license_labels(f"SPDX-License-Identifier: {name.upper()}") == {label}, name
+        assert license_labels(f"see the {name}" + ("" if name in alone else " licence")) == {label}, name
+
+
+def test_license_short_names_and_longer_names():
+    for text, label in {"SPDX-License-Identifier: GPL-2.0-only": "gpl", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl", "under GPLv3": "gpl",
+                        "SPDX-License-Identifier: MPL-2.0": "mpl", "you may redistribute it under the GNU Lesser General Public License": "lgpl",
+                        "You may copy the work, see the GNU Library General Public License": "lgpl"}.items():
+        assert license_labels(text) == {label}, text
+
+
 def test_licenses_are_found_without_the_word():
     for text, label in {"Distributed under the Apache 2.0": "apache", "released under MIT": "mit", "available under the new BSD": "bsd-3-clause"}.items():
         assert license_labels(text) == {label}, text
