@@ -146,9 +146,10 @@ def _range_of(key: Column, starts: list) -> Column:
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and digests of the fixed kinds, and all spans."""
-    found = saved(pii.detect(read_table(spark, data_dir, "documents"), keep=["doc_id"]), "personal-data")
-    patterns = pii.learn_patterns(found)
+    detected = pii.detect(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    found = saved(detected.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
+    new = pii.discovered(found, pii.learn_patterns(found), ["_row"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("_fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed(F.col("_fixed")).cast("binary"), 256).alias("base_sha256"),
-                        listed(pii.all_spans(patterns)).alias("spans"))
+    return found.join(new, "_row", "left").select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed(F.col("_fixed")).cast("binary"), 256).alias("base_sha256"),
+                        listed(pii.all_spans()).alias("spans"))

@@ -32,7 +32,6 @@ ROUNDS = 4
 MIN_SCORE = 0.6
 MIN_INSTANCES = 5
 SMOOTHING = 2.0
-MAX_PATTERNS = 1000
 _BLOCK = 512
 _OVERLAPS = 64
 
@@ -126,38 +125,41 @@ def detect(docs: DataFrame, text_col: str = "text", keep: list[str | Column] | N
     return rows.select("*", candidates(F.col("_t"), F.col("_fixed")).alias("_candidates")).drop("_t")
 
 
-def learn_patterns(found: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE) -> list[str]:
-    """Left contexts that reliably precede identifiers, best first.
+def learn_patterns(found: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE) -> DataFrame:
+    """A table of all left contexts (``pattern``) that reliably precede identifiers.
 
     ``found`` holds ``_candidates``.  A pattern needs ``MIN_INSTANCES``
-    different identifiers.  The model keeps the ``MAX_PATTERNS`` best patterns.
+    different identifiers.  Scores are computed ``rounds`` times, at least once.
     """
     seen = found.select(F.explode("_candidates").alias("c")).where(F.length(F.trim("c.context")) > 0)
     edges = seen.groupBy(F.col("c.context").alias("pattern"), F.xxhash64("c.match").alias("instance")) \
         .agg(F.max((F.col("c.secret") | F.col("c.fixed")).cast("double")).alias("seed"))
     enough = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_INSTANCES)
     graph = saved(edges.join(enough, "pattern"), "context-graph")
-    scored = graph.withColumn("score", F.col("seed"))
-    for step in range(rounds):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + SMOOTHING)).alias("trust"))
-        if step + 1 == rounds:
-            best = patterns.where(F.col("trust") >= min_score).orderBy(F.desc("trust"), "pattern").limit(MAX_PATTERNS)
-            return [r["pattern"] for r in best.collect()]
+    trusted = lambda scores: scores.groupBy("pattern").agg((F.sum("score") / (F.count("*") + SMOOTHING)).alias("trust"))
+    patterns = trusted(graph.withColumn("score", F.col("seed")))
+    for _ in range(rounds - 1):
         reached = graph.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").alias("best"))
-        scored = saved(graph.join(reached, "instance").withColumn("score", F.greatest("seed", "best")), "context-scores") \
-            .select("pattern", "instance", "seed", "score")
-    return []
+        scored = saved(graph.join(reached, "instance").withColumn("score", F.greatest("seed", "best")), "context-scores")
+        patterns = trusted(scored)
+    return saved(patterns.where(F.col("trust") >= min_score).select("pattern"), "patterns")
 
 
-def all_spans(patterns: list[str]) -> Column:
-    """Fixed spans and the identifiers that the patterns discover, from the columns of :func:`detect`."""
+def discovered(found: DataFrame, patterns: DataFrame, key: list[str]) -> DataFrame:
+    """``_new``, the spans of the identifiers that ``patterns`` mark, for each ``key`` of ``found`` that has any.
+
+    Rows of ``found`` with the same key must have the same ``_candidates``.
+    """
+    tokens = found.select(*key, F.explode("_candidates").alias("c")).where(~F.col("c.fixed")) \
+        .select(*key, F.struct("c.start", "c.end").alias("span"), F.col("c.context").alias("pattern"))
+    return tokens.join(patterns, "pattern", "left_semi").groupBy(*key).agg(F.array_sort(F.collect_set("span")).alias("_new"))
+
+
+def all_spans() -> Column:
+    """The spans in ``_fixed`` and after them those in ``_new``, which may be null."""
     fixed = F.transform("_fixed", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    if not patterns:
-        return fixed
-    known = F.array(*[F.lit(p) for p in patterns])
-    new = F.filter("_candidates", lambda c: ~c["fixed"] & F.array_contains(known, c["context"]))
-    return F.concat(fixed, F.transform(new, lambda c: F.struct(
-        F.lit(FOUND).alias("kind"), c["start"].alias("start"), c["end"].alias("end"))))
+    new = F.transform("_new", lambda s: F.struct(F.lit(FOUND).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return F.when(F.col("_new").isNull(), fixed).otherwise(F.concat(fixed, new))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -182,11 +184,18 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str
 
     Null texts stay null.  The patterns are learned from the documents themselves.
     """
-    patterns = learn_patterns(saved(detect(docs, text_col).select("_candidates"), "candidates"))
+    # Equal texts have equal spans, so 128 hash bits of the text lead from the spans back to the rows.
+    def key(text: str) -> list[Column]:
+        value = F.coalesce(F.col(text), F.lit(""))
+        return [F.xxhash64(value).alias("_hash"), F.xxhash64(F.lit(1), value).alias("_hash_2")]
+
+    seen = saved(detect(docs, text_col, key(text_col)).drop("_fixed"), "candidates")
+    new = saved(discovered(seen, learn_patterns(seen), ["_hash", "_hash_2"]), "identifiers")
     names = {c: f"_doc_{i}" for i, c in enumerate(docs.columns)}
     held = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     text = names[text_col]
-    found = detect(held, text, list(names.values())).withColumn("_spans", all_spans(patterns)) \
+    found = held.select("*", *key(text)).join(new, ["_hash", "_hash_2"], "left") \
+        .withColumn("_fixed", fixed_spans(F.coalesce(F.col(text), F.lit("")))).withColumn("_spans", all_spans()) \
         .withColumn("_masked", F.when(F.size("_spans") > 0, masked(F.col(text), F.col("_spans"))).otherwise(F.col(text)))
     value = {text_col: F.col("_masked")}
     if length_col in names:

@@ -104,6 +104,15 @@ def test_context_discovers_unknown_identifiers(spark, empty):
     assert pii.mask_personal_data(empty).count() == 0
 
 
+def test_every_reliable_context_discovers_identifiers(spark):
+    # Made-up keys after 1100 different words; the last key of each word is found only by that word.
+    names = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(1100)]
+    secret = lambda: f"{random.getrandbits(160) | 1 << 159:040x}"
+    rows = [(i, "\n".join([f"{name} = {secret()}" for _ in range(8)] + [f"{name} = Zq81-{i}aXw"])) for i, name in enumerate(names)]
+    masked = pii.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(masked) == 1100 and all(r.text.endswith(f"\n{names[r.doc_id]} = [identifier]") for r in masked)
+
+
 def test_masking_keeps_other_text(docs):
     for r in docs.select("text", pii.masked(F.col("text"), pii.fixed_spans(F.coalesce("text", F.lit("")))).alias("masked")).collect():
         expected, at = "", 0
