@@ -123,7 +123,10 @@ def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRE
     ``key`` splits the rows by hash: two thirds grow rules, one third prunes
     and accepts them.  A rule must cover ``MIN_COVERED`` bad documents, and on
     the rows set aside at least ``min_precision`` of what it covers must be
-    bad.  Without labelled rows, or where nothing is precise enough, the list
+    bad.  Thresholds are quantiles of the rows that the growing rule still
+    covers, so each condition cuts finer than the one before.  After a rule
+    fails, others are grown that start from another statistic or direction.
+    Without labelled rows, or where nothing is precise enough, the list
     is empty.
     """
     stats = statistic_shares()
@@ -133,21 +136,14 @@ def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRE
     rows = saved(rows, "labelled-statistics")
     names = list(stats)
     plain = {name: F.col(name) for name in names}
-    grid = rows.agg(*[F.percentile_approx(n, [i / BINS for i in range(1, BINS)], 1000).alias(n) for n in names]).first()
-    cuts = {n: sorted(set(grid[n] or [])) for n in names}
-    cells = F.array(*[F.struct(F.lit(n).alias("statistic"),
-                               sum((F.col(n) > t).cast("int") for t in cuts[n]).alias("cell") if cuts[n] else F.lit(0).alias("cell"))
-                      for n in names])
-
     rules: list[Rule] = []
-    covered = F.lit(False)
+    covered, failed = F.lit(False), set()
     while len(rules) < max_rules:
         left = rows.where(~covered)
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS:
-            counts = left.where(~F.col("held") & _all(rule, plain)).select("bad", F.explode(cells).alias("c")) \
-                .groupBy("c.statistic", "c.cell").agg(F.sum("bad").alias("p"), F.sum(1 - F.col("bad")).alias("n")).collect()
-            best = _best_condition(counts, cuts)
+            cuts, counts = _binned(left.where(~F.col("held") & _all(rule, plain)), names)
+            best = _best_condition(counts, cuts, set() if rule else failed)
             if best is None:
                 break
             rule += (best[0],)
@@ -161,14 +157,29 @@ def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRE
         precision = lambda k: (held[f"p{k}"] / (held[f"p{k}"] + held[f"n{k}"])) if held[f"p{k}"] else 0.0
         length = max(range(1, len(rule) + 1), key=lambda k: (precision(k), -k))
         if precision(length) < min_precision or held[f"p{length}"] * 3 < MIN_COVERED:
-            break
+            failed.add((rule[0].statistic, rule[0].above))
+            continue
         rules.append(rule[:length])
-        covered = covered | _all(rule[:length], plain)
+        covered, failed = covered | _all(rule[:length], plain), set()
     return rules
 
 
-def _best_condition(counts: list, cuts: dict[str, list[float]]) -> tuple[Condition, int] | None:
-    """The condition with the highest gain and the number of good documents it still covers."""
+def _binned(rows: DataFrame, names: list[str]) -> tuple[dict[str, list[float]], list]:
+    """Quantiles of every statistic over ``rows``, and the bad (``p``) and good (``n``) rows between them."""
+    grid = rows.agg(*[F.percentile_approx(n, [i / BINS for i in range(1, BINS)], 1000).alias(n) for n in names]).first()
+    cuts = {n: sorted(set(grid[n] or [])) for n in names}
+    cells = F.array(*[F.struct(F.lit(n).alias("statistic"),
+                               sum((F.col(n) > t).cast("int") for t in cuts[n]).alias("cell") if cuts[n] else F.lit(0).alias("cell"))
+                      for n in names])
+    return cuts, rows.select("bad", F.explode(cells).alias("c")).groupBy("c.statistic", "c.cell") \
+        .agg(F.sum("bad").alias("p"), F.sum(1 - F.col("bad")).alias("n")).collect()
+
+
+def _best_condition(counts: list, cuts: dict[str, list[float]], without: set[tuple[str, bool]]) -> tuple[Condition, int] | None:
+    """The condition with the highest gain and the number of good documents it still covers.
+
+    ``without`` lists pairs of statistic and direction (above) to leave out.
+    """
     best, most = None, 1e-9
     for name, thresholds in cuts.items():
         by_cell = {r["cell"]: (r["p"], r["n"]) for r in counts if r["statistic"] == name}
@@ -179,7 +190,7 @@ def _best_condition(counts: list, cuts: dict[str, list[float]]) -> tuple[Conditi
         for cell, threshold in enumerate(thresholds):
             p, n = (x + y for x, y in zip((p, n), by_cell.get(cell, (0, 0)), strict=True))
             for above, q, m in ((False, p, n), (True, p0 - p, n0 - n)):
-                if q >= MIN_COVERED and (gain := _gain(q, m, p0, n0)) > most:
+                if (name, above) not in without and q >= MIN_COVERED and (gain := _gain(q, m, p0, n0)) > most:
                     best, most = (Condition(name, above, float(threshold)), m), gain
     return best
 

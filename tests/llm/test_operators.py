@@ -88,6 +88,19 @@ def test_rules_find_a_planted_cause(spark, empty):
     assert quality_rules.keep_good(empty, labels).count() == 0
 
 
+def test_rules_find_rare_junk_beside_a_vague_cause(spark):
+    rng, rows = random.Random(1), []
+    for i in range(6000):
+        rare, capitals = i % 100 == 0, rng.randint(0, 500)
+        bad = rare or capitals > 400 and rng.random() < 0.5
+        rows.append((i, 200, 1000, rng.randint(101, 120) if rare else rng.randint(0, 100), 0, 0, capitals, 150, int(bad)))
+    table = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in ["doc_id", *quality_rules.COUNTS, "bad"]))
+    rules = quality_rules.learn_rules(table, F.col("doc_id"))
+    dropped = {r.doc_id for r in table.where(~quality_rules.verdict(rules)).collect()}
+    rare = set(range(0, 6000, 100))
+    assert len(dropped & rare) >= 50 and len(dropped - rare) <= 10
+
+
 def test_personal_data_spans(docs):
     for r in pii.detect(docs, keep=["text"]).collect():
         assert [(s.kind, s.start, s.end) for s in r._fixed] == plain.personal(r.text)
