@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.llm import licenses, mixing, order_minhash, packing, pii, quality_rules, shards, simhash, toxicity, url_templates
-from furrow.session import saved
+from furrow.functions.ordinal import with_prefix_sum
+from furrow.llm import (alignment, licenses, merkle, mixing, order_minhash, packing, pii, quality_rules, records, shards, simhash, toxicity,
+                        url_templates)
+from furrow.session import saved, scratch_path
 from furrow.sources.tables import read_table
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -16,9 +18,9 @@ TOXIC_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 
 
-def tokenizer_file() -> str:
-    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer, by default the word-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +155,34 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("_fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.join(new, "_row", "left").select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed(F.col("_fixed")).cast("binary"), 256).alias("base_sha256"),
                         listed(pii.all_spans()).alias("spans"))
+
+
+def write_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary token records in order of their ids; what the files then hold for each document."""
+    folder = scratch_path(spark, "token-records")
+    index = records.write_records(read_table(spark, data_dir, "documents"), folder, tokenizer_file(), end_id=2)
+    read = records.read_records(records.in_file_order(index), folder)
+    digests = read.select("doc_id", "part", "offset", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    placed = with_prefix_sum(digests, [F.col("part"), F.col("offset")], F.col("n_tokens"), "_end")
+    return placed.select("doc_id", (F.col("_end") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether it tells apart the texts that lost their capital letters."""
+    docs = read_table(spark, data_dir, "documents")
+    hashed = lambda text: merkle.row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", "source", hashed(F.col("text")).alias("leaf"), F.when(changed, hashed(lowered)).alias("found"))
+    leaves = saved(leaves.withColumn("found", F.coalesce("found", "leaf")), "leaves")
+    folded = merkle.fold(*merkle.build_manifest(leaves, "source", ["doc_id"], "leaf"), "found")
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a byte-level and a piece tokenizer meet in every document, and how common their links are in the corpus."""
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = saved(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
+    common = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
+    return aligned.drop("pairs").join(alignment.link_strength(aligned, "_row"), "_row", "left") \
+        .select("doc_id", *alignment.COUNTS, common("n_best"), common("count_sum"), "groups_sha256")

@@ -89,3 +89,50 @@ def phrase_places(text, phrases):
         p = phrase.split()
         found += [(i, label) for i in range(len(words)) if words[i:i + len(p)] == p]
     return len(words), sorted(found)
+
+
+def merkle(rows):
+    """For rows of (group, key, leaf, replacement): leaf place -> (subroot, root, proof, folded root)."""
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+
+    def grow(level):
+        levels = [level]
+        while len(levels[-1]) > 1:
+            levels.append([digest(levels[-1][i:i + 16]) for i in range(0, len(levels[-1]), 16)])
+        return levels
+
+    def siblings(levels, place):
+        for level in levels[:-1]:
+            start = place - place % 16
+            yield level[start:place], level[place + 1:start + 16]
+            place //= 16
+
+    groups = {}
+    for row in sorted(rows, key=lambda r: (r[0] is not None, (r[0] or "").encode(), r[1], r[2])):
+        groups.setdefault(row[0], []).append(row)
+    trees = [grow([r[2] for r in members]) for members in groups.values()]
+    top = grow([t[-1][0] for t in trees])
+    found = []
+    for number, (members, tree) in enumerate(zip(groups.values(), trees)):
+        for place, row in enumerate(members):
+            path = [*siblings(tree, place), *siblings(top, number)]
+            folded = row[3]
+            for left, right in path:
+                folded = digest([*left, folded, *right])
+            found.append((*row, tree[-1][0], top[-1][0], digest([x for left, right in path for x in left + right]), folded))
+    return found
+
+
+def aligned(a, b):
+    """Two token sequences of (id, bytes) over the same text: their groups as text, and all linked id pairs."""
+    ends = lambda tokens: [sum(len(t[1]) for t in tokens[:i + 1]) for i in range(len(tokens))]
+    ends_a, ends_b = ends(a), ends(b)
+    groups, start_a, start_b = [], 0, 0
+    for i, end in enumerate(ends_a):
+        if end in ends_b:
+            j = ends_b.index(end)
+            groups.append(",".join(str(t[0]) for t in a[start_a:i + 1]) + "|" + ",".join(str(t[0]) for t in b[start_b:j + 1]))
+            start_a, start_b = i + 1, j + 1
+    links = [(x[0], y[0]) for x, end_x in zip(a, ends_a) for y, end_y in zip(b, ends_b)
+             if max(end_x - len(x[1]), end_y - len(y[1])) < min(end_x, end_y)]
+    return ";".join(groups), links
