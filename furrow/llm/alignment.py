@@ -36,7 +36,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANGE_BYTES = 1 << 16
 JOINED = 16
 #: What is aligned at once: this many characters (or one text), and fewer texts than fit beside a pair of ids in 63 bits.
-ALIGNED_CHARS, ALIGNED_TEXTS = 1 << 22, 4000
+ALIGNED_CHARS, ALIGNED_TEXTS = 1 << 20, 1000
 ENCODED_UNITS = 500
 ID_BITS = 20
 #: A pair that holds at least this share of all links is frequent; there are at most as many such pairs as the share's inverse.
