@@ -119,23 +119,31 @@ def rated_positions(ratings: DataFrame, catalogue: DataFrame, user: str, item: s
         .withColumn("_c", F.size("_rated"))
 
 
-def _unrated_at(rank: Column, rated: Column) -> Column:
-    """The ``rank``-th (0-based) catalogue position not in the sorted array ``rated``."""
-    return F.aggregate(rated, rank.cast("bigint"), lambda x, p: F.when(p <= x, x + 1).otherwise(x))
+def unrated_position(rank: Column, gaps: Column, n_items: int) -> Column:
+    """The ``rank``-th (0-based) catalogue position that a user has not rated.
+
+    ``gaps`` holds, for each rated position in order, how many unrated ones lie
+    before it.  The number of gaps up to ``rank`` is found by bisection: steps
+    of falling powers of two are taken while they stay at or below it.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(n_items.bit_length()))])
+    start = F.struct(rank.cast("bigint").alias("rank"), F.lit(0).alias("passed"))
+    taken = lambda at, step: F.when(F.get(gaps, at["passed"] + step - 1) <= at["rank"], at["passed"] + step).otherwise(at["passed"])
+    return F.aggregate(steps, start, lambda at, step: F.struct(at["rank"].alias("rank"), taken(at, step).alias("passed")), lambda at: at["rank"] + at["passed"])
 
 
 def draw_unrated(draws: DataFrame, rated: DataFrame, n_items: int, user: str, seed: int, draw_key: list[Column]) -> DataFrame:
     """Uniform unrated items with replacement, one per row of ``draws`` (keyed by ``draw_key``).
 
     For a user with ``c`` rated items, ``r`` is drawn below ``M - c`` and
-    mapped to the r-th unrated catalogue position by stepping past the sorted
-    rated positions.  Adds ``_pos``.
+    mapped to the r-th unrated catalogue position.  Adds ``_pos``.
     """
-    joined = draws.join(rated, user, "left").withColumn("_rated", F.coalesce("_rated", F.array().cast("array<bigint>"))) \
+    gaps = rated.select(user, "_c", F.transform("_rated", lambda p, i: p - i).alias("_gaps"))
+    joined = draws.join(gaps, user, "left").withColumn("_gaps", F.coalesce("_gaps", F.array().cast("array<bigint>"))) \
         .withColumn("_c", F.coalesce("_c", F.lit(0)))
     free = F.lit(n_items) - F.col("_c")
     r = F.floor(md5_unit(keyed_text(seed, F.col(user), *draw_key)) * free).cast("bigint")
-    return joined.where(free > 0).withColumn("_pos", _unrated_at(r, F.col("_rated"))).drop("_rated", "_c")
+    return joined.where(free > 0).withColumn("_pos", unrated_position(r, F.col("_gaps"), n_items)).drop("_gaps", "_c")
 
 
 def negatives_training(ratings: DataFrame, catalogue: DataFrame, num_neg: int, epochs: int, seed: int,
