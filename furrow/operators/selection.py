@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import col
@@ -34,39 +34,11 @@ def select_correlation(df: DataFrame, candidates: list[str], label: str, num: in
     return ranked.select("column_name", "r", "rank", (F.col("rank") <= num).alias("selected"))
 
 
-def chi_square_pvalue(stat: float, dof: int) -> float | None:
-    """Upper tail of the chi-square distribution: the regularized gamma Q(dof/2, stat/2)."""
+def chi_square_pvalue(spark: SparkSession, stat: float | None, dof: int) -> float | None:
+    """Upper tail of the chi-square distribution, from the mathematics library that Spark ships; None without a degree of freedom."""
     if dof <= 0 or stat is None or math.isnan(stat):
         return None
-    a, x = dof / 2.0, stat / 2.0
-    if x <= 0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    b, c, d = x + 1 - a, 1e300, 1 / (x + 1 - a)
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = 1e-300 if abs(d) < 1e-300 else d
-        c = b + an / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
+    return spark.sparkContext._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ(dof / 2, max(stat, 0.0) / 2)
 
 
 def chi_square_scores(df: DataFrame, features: list[str], label: str) -> DataFrame:
@@ -96,7 +68,7 @@ def chi_square_scores(df: DataFrame, features: list[str], label: str) -> DataFra
         .join(nr, "feature").join(nc, "feature") \
         .select("feature", "statistic", ((F.col("r") - 1) * (F.col("c") - 1)).alias("dof"))
     collected = stat.collect()
-    out = [(r["feature"], r["statistic"], r["dof"], chi_square_pvalue(r["statistic"], r["dof"])) for r in collected]
+    out = [(r["feature"], r["statistic"], r["dof"], chi_square_pvalue(df.sparkSession, r["statistic"], r["dof"])) for r in collected]
     return df.sparkSession.createDataFrame(out, "feature string, statistic double, dof bigint, p_value double")
 
 

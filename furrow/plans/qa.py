@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import qa, text, wordpiece
+from furrow.plans.documents import given_pieces
 from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def eval_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qa_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """QA examples tokenized with a piece vocabulary learned from the QA texts, cut into 384-piece
+    """QA examples tokenized with the given piece vocabulary, cut into 384-piece
     windows with stride 128, answer piece spans marked."""
     examples = qa.qa_examples(read_table(spark, data_dir, "qa_articles"))
     words = examples.select("qa_id", F.posexplode(qa.word_offsets(F.col("context"))).alias("w_no", "_w")) \
@@ -36,8 +37,9 @@ def qa_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = text.word_lists(examples.select("qa_id", "question"), "question", "_q") \
         .select("qa_id", F.posexplode("_q").alias("pos", "word"))
     vocab_words = pieces.select("word").unionByName(questions.select("word")).persist()
-    vocab = wordpiece.fit_piece_vocabulary(vocab_words, "word", 8000).persist()
-    seg = wordpiece.segment_words(vocab_words, "word", vocab)
+    given = given_pieces(spark, data_dir)
+    vocab = spark.createDataFrame(list(enumerate(given)), "id bigint, token string")
+    seg = wordpiece.segment_words(vocab_words, "word", vocab, max_piece=max(map(len, given)))
     doc = pieces.join(seg, "word").groupBy("qa_id").agg(F.array_sort(F.collect_list(F.struct("w_no", "b_no", "w_start", "raw", "ids"))).alias("_d"))
     piece_words = F.flatten(F.transform("_d", lambda d: F.transform(d["ids"], lambda _: d["w_no"])))
     doc_ids = F.flatten(F.transform("_d", lambda d: d["ids"]))
@@ -55,8 +57,7 @@ def qa_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     last_of = F.size("_pw") - F.array_position(F.reverse("_pw"), F.col("_bw"))
     ready = tokens.withColumn("tok_start", F.when(F.col("is_impossible"), -1).otherwise(first_of.cast("int"))) \
         .withColumn("tok_end", F.when(F.col("is_impossible"), -1).otherwise(last_of.cast("int")))
-    special = {r["token"]: r["id"] for r in vocab.where(F.col("token").isin("[CLS]", "[SEP]")).collect()}
-    return qa.training_windows(ready, 384, 128, 64, special["[CLS]"], special["[SEP]"])
+    return qa.training_windows(ready, 384, 128, 64, given.index("[CLS]"), given.index("[SEP]"))
 
 
 def qa_n_best(spark: SparkSession, data_dir: str, answers_path: str | None = None) -> DataFrame:

@@ -40,8 +40,16 @@ def typed_cell(text: Column, type_name: str) -> Column:
     raise ValueError(type_name)
 
 
-def _starts_with(text: Column, char: str) -> Column:
-    return F.coalesce(F.ltrim(text).startswith(char), F.lit(False))
+def _kind(value: Column) -> Column:
+    """The type of a parsed JSON value as text, empty for a missing one."""
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
+
+
+def _parsed(payload: Column) -> Column:
+    """``payload`` as one JSON value; null if it is malformed or more text follows."""
+    # Inside brackets, text after the value's end is an error too.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 1, F.get(items, 0))
 
 
 def parse_row_major(requests: DataFrame, payload: str, fields: list[tuple[str, str]],
@@ -54,16 +62,13 @@ def parse_row_major(requests: DataFrame, payload: str, fields: list[tuple[str, s
     cell under that field's label (null if absent).  ``rejects`` has the keys
     and a ``reason``.  An object that repeats a member's name counts as malformed.
     """
-    # Inside brackets, text after the object's end is an error too.
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]"))), "$", "array<variant>")
-    parsed = requests.withColumn("_v", F.when(F.size(items) == 1, F.get(items, 0))) \
+    parsed = requests.withColumn("_v", _parsed(F.col(payload))) \
         .withColumn("_b", F.from_json(F.col(payload), "instances string, labels array<string>", {"mode": "PERMISSIVE"}))
-    kind = lambda v: F.coalesce(F.schema_of_variant(v), F.lit(""))
     instances = F.try_variant_get("_v", "$.instances", "array<variant>")
-    reason = (F.when(~kind(F.col("_v")).startswith("OBJECT"), "payload is not a JSON object")
+    reason = (F.when(~_kind(F.col("_v")).startswith("OBJECT"), "payload is not a JSON object")
               .when(F.col("_b.instances").isNull(), "instances is missing")
               .when(instances.isNull(), "instances is not a list")
-              .when(~F.forall(instances, lambda x: kind(x).startswith("ARRAY")), "instances is not a list of lists"))
+              .when(~F.forall(instances, lambda x: _kind(x).startswith("ARRAY")), "instances is not a list of lists"))
     checked = parsed.withColumn("_reason", reason)
     rejects = checked.where(F.col("_reason").isNotNull()).select(*keys, F.col("_reason").alias("reason"))
 
@@ -84,15 +89,19 @@ def parse_column_dicts(requests: DataFrame, payload: str, fields: list[tuple[str
     """Column-dict payloads ``{"inputs": [{"name": {"0": value}}, ...]}`` → ``(rows, rejects)``.
 
     One row per element of ``inputs`` (``row_no``); each field takes the
-    first value of the member with its name; extras are ignored.
+    first value of the member with its name; extras are ignored.  A request is
+    valid when ``payload`` is a JSON object whose ``inputs`` member is a list of
+    objects that hold objects only.
     """
-    body = F.from_json(F.col(payload), "inputs string", {"mode": "PERMISSIVE"})
-    parsed = requests.withColumn("_b", body)
+    parsed = requests.withColumn("_v", _parsed(F.col(payload))) \
+        .withColumn("_b", F.from_json(F.col(payload), "inputs string", {"mode": "PERMISSIVE"}))
+    inputs = F.try_variant_get("_v", "$.inputs", "array<variant>")
+    columns = lambda x: F.map_values(F.try_variant_get(x, "$", "map<string, variant>"))
+    is_dict = lambda x: _kind(x).startswith("OBJECT") & F.forall(columns(x), lambda c: _kind(c).startswith("OBJECT"))
     items = F.from_json(F.col("_b.inputs"), "array<map<string, map<string, string>>>")
-    is_object = _starts_with(F.col(payload), "{") & F.col("_b").isNotNull()
-    reason = (F.when(~is_object, "payload is not a JSON object")
+    reason = (F.when(~_kind(F.col("_v")).startswith("OBJECT"), "payload is not a JSON object")
               .when(F.col("_b.inputs").isNull(), "inputs is missing")
-              .when(~_starts_with(F.col("_b.inputs"), "[") | items.isNull(), "inputs is not a list of column dicts"))
+              .when(inputs.isNull() | ~F.coalesce(F.forall(inputs, is_dict), F.lit(False)), "inputs is not a list of column dicts"))
     checked = parsed.withColumn("_reason", reason)
     rejects = checked.where(F.col("_reason").isNotNull()).select(*keys, F.col("_reason").alias("reason"))
     good = checked.where(F.col("_reason").isNull()).select(*keys, F.posexplode(items).alias("row_no", "_m"))
