@@ -38,70 +38,60 @@ def _ious(d: np.ndarray, g: np.ndarray, crowd: np.ndarray) -> np.ndarray:
         return np.where(union > 0, inter / union, 0.0)
 
 
-def _greedy(ious: np.ndarray, g_ignore: list, g_crowd: list, threshold: float) -> list:
-    """Greedy matching in detection order: each detection takes the available truth with the highest IoU
-    at or above ``threshold`` (later truths win ties), truths that are not ignored first; a crowd truth
-    stays available.  ``ious`` columns are ordered with ignored truths last.  Returns per detection the
-    matched truth index or -1.  Groups are one image's boxes of one class, so plain loops are cheapest."""
-    n_d, n_g = ious.shape
-    taken = [False] * n_g
-    out = []
-    for di in range(n_d):
-        best, m = min(threshold, 1 - 1e-10), -1
-        row = ious[di]
-        for gj in range(n_g):
-            if taken[gj] and not g_crowd[gj]:
-                continue
-            if m > -1 and not g_ignore[m] and g_ignore[gj]:
-                break
-            if row[gj] < best:
-                continue
-            best, m = row[gj], gj
-        if m > -1:
-            taken[m] = True
-        out.append(m)
-    return out
+def claims(overlaps: np.ndarray, counts: np.ndarray, crowd: np.ndarray) -> np.ndarray:
+    """Which truth each detection gets under every IoU threshold: an array (thresholds, detections), -1 for none.
+
+    ``overlaps`` has the detections in falling order of score.  All thresholds
+    are settled together, one detection after the other.  A detection prefers
+    truths that ``count`` for the size range, then the largest overlap, then
+    the last truth.  A truth is gone once it is taken, but a crowd serves any
+    number of detections.
+    """
+    n, m = overlaps.shape
+    found = np.full((len(IOU_THRESHOLDS), n), -1)
+    near = overlaps[None] >= np.array(IOU_THRESHOLDS)[:, None, None]
+    preferred = np.lexsort((np.broadcast_to(np.arange(m), (n, m)), overlaps, np.broadcast_to(counts, (n, m))))[:, ::-1]
+    free = np.ones((len(IOU_THRESHOLDS), m), bool)
+    for i in np.flatnonzero(near[0].any(axis=1)):
+        offered = (near[:, i] & free)[:, preferred[i]]
+        hit = np.flatnonzero(offered.any(axis=1))
+        truth = preferred[i][offered[hit].argmax(axis=1)]
+        found[hit, i] = truth
+        free[hit, truth] = crowd[truth]
+    return found
 
 
 def match_group(dets: pd.DataFrame, truths: pd.DataFrame) -> pd.DataFrame:
-    """Greedy matching of one (model, image, class) group for every threshold, size range and budget.
+    """Outcomes of one image's detections of one class and model, for every threshold, size range and budget.
 
-    Emits one row per detection and setting that is not ignored, with ``tp``
-    1 for a match and 0 for a false alarm.  Matches of the first k
-    detections do not depend on later ones, so each (range, threshold) is
-    matched once for the largest budget and the smaller budgets are prefixes.
+    One row for each detection and setting in which it matters: ``tp`` is 1 if
+    it found a truth that counts and 0 for a false alarm.  A truth outside the
+    size range, or a crowd, excuses its detection; so does a detection's own
+    size if it found nothing.  What the first k detections get does not depend
+    on later ones, so smaller budgets are prefixes of the largest.
     """
     columns = ["model_version", "label", "det_id", "score", "thr", "area", "max_det", "tp"]
     if dets.empty:
         return pd.DataFrame(columns=columns)
-    dets = dets.sort_values(["score", "det_id"], ascending=[False, True], kind="mergesort").head(max(MAX_DETECTIONS))
-    dbox = dets[["ymin", "xmin", "ymax", "xmax"]].to_numpy(dtype=float)
-    darea = (dbox[:, 2] - dbox[:, 0]) * (dbox[:, 3] - dbox[:, 1])
-    gbox = truths[["ymin", "xmin", "ymax", "xmax"]].to_numpy(dtype=float) if not truths.empty else np.zeros((0, 4))
-    gcrowd = truths["is_crowd"].to_numpy(dtype=bool) if not truths.empty else np.zeros(0, dtype=bool)
-    garea = truths["area"].to_numpy(dtype=float) if not truths.empty else np.zeros(0)
-    ious_all = _ious(dbox, gbox, gcrowd) if len(gbox) else np.zeros((len(dbox), 0))
-    model, label = dets["model_version"].iloc[0], dets["label"].iloc[0]
-    ids, scores = dets["det_id"].tolist(), dets["score"].astype(float).tolist()
-    out = []
-    for ai, (_, lo, hi) in enumerate(AREA_RANGES):
-        g_ignore = gcrowd | (garea < lo) | (garea > hi)
-        order = np.argsort(g_ignore, kind="mergesort")
-        gi, crowd_o, ious = g_ignore[order].tolist(), gcrowd[order].tolist(), ious_all[:, order]
+    dets = dets.sort_values(["score", "det_id"], ascending=[False, True]).head(max(MAX_DETECTIONS))
+    corners = dets[["ymin", "xmin", "ymax", "xmax"]].to_numpy(float)
+    size = (corners[:, 2] - corners[:, 0]) * (corners[:, 3] - corners[:, 1])
+    crowd, truth_size = truths["is_crowd"].to_numpy(bool), truths["area"].to_numpy(float)
+    overlaps = _ious(corners, truths[["ymin", "xmin", "ymax", "xmax"]].to_numpy(float), crowd)
+    matters, right = [], []
+    for area, (_, low, high) in enumerate(AREA_RANGES):
+        counts = ~crowd & (truth_size >= low) & (truth_size <= high)
+        found = claims(overlaps, counts, crowd)
+        right.append(np.append(counts, False)[found])
         # Without truths an image's size is unknown: its detections are false alarms of the whole range only.
-        d_out = (~((darea >= lo) & (darea <= hi)) & ((ai > 0) | ~np.isnan(darea))).tolist()
-        for ti, t in enumerate(IOU_THRESHOLDS):
-            m = _greedy(ious, gi, crowd_o, t)
-            for di, mi in enumerate(m):
-                if mi > -1 and gi[mi]:
-                    continue
-                if mi == -1 and d_out[di]:
-                    continue
-                tp = 1 if mi > -1 else 0
-                for max_det in MAX_DETECTIONS:
-                    if di < max_det:
-                        out.append((model, label, ids[di], scores[di], ti, ai, max_det, tp))
-    return pd.DataFrame(out, columns=columns)
+        matters.append(right[-1] | (found < 0) & ((size >= low) & (size <= high) | np.isnan(size) & (area == 0)))
+    area, threshold, place = np.nonzero(matters)
+    hit = np.array(right)[area, threshold, place]
+    budget, row = np.nonzero(place < np.array(MAX_DETECTIONS)[:, None])
+    of = place[row]
+    return pd.DataFrame({
+        "model_version": dets["model_version"].iloc[0], "label": dets["label"].iloc[0], "det_id": dets["det_id"].to_numpy()[of], "score": dets["score"].to_numpy(float)[of],
+        "thr": threshold[row], "area": area[row], "max_det": np.array(MAX_DETECTIONS)[budget], "tp": hit[row].astype(int)}, columns=columns)
 
 
 def truth_pixels(truths: DataFrame) -> DataFrame:
