@@ -48,27 +48,26 @@ def pack_stream(docs: DataFrame, key: str, ids: str, eod_id: int, seq_len: int)
     """Concatenate every document's ids (in ``key`` order) with an end-of-document id after each,
     and cut the stream into windows of ``seq_len`` inputs with targets shifted by one.
 
-    Document offsets are a distributed prefix sum of lengths; tokens are
-    exploded with their global position and grouped by window, a token at a
-    window's first position also serving as the previous window's last
-    target.  The incomplete final window is dropped.
+    Document offsets are a distributed prefix sum of lengths.  Each document is
+    cut into one slice for every window that it reaches, and a window joins its
+    slices; the token after a window belongs to it too, as the last target.
+    The incomplete final window is dropped.
     """
     lengths = docs.select(key, F.concat(F.col(ids).cast("array<bigint>"), F.array(F.lit(eod_id).cast("bigint"))).alias("_t")) \
         .withColumn("_len", F.size("_t"))
     placed = with_prefix_sum(lengths, [F.col(key)], F.col("_len"), "_end").withColumn("_start", F.col("_end") - F.col("_len"))
     total = placed.agg(F.sum("_len").alias("n")).first()["n"] or 0
     n_windows = (total - 1) // seq_len if total > 0 else 0
-    tokens = placed.select(F.posexplode("_t").alias("_i", "token"), "_start") \
-        .select((F.col("_start") + F.col("_i")).alias("pos"), "token")
-    as_input = tokens.select((F.col("pos") / seq_len).cast("bigint").alias("window"), "pos", "token", F.lit(True).alias("_in"))
-    as_target = tokens.where(F.col("pos") > 0).select(((F.col("pos") - 1) / seq_len).cast("bigint").alias("window"), "pos",
-                                                      "token", F.lit(False).alias("_in"))
-    both = as_input.unionByName(as_target).where(F.col("window") < n_windows)
-    grouped = both.groupBy("window").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_in"), F.struct("pos", "token")))).alias("_x"),
-        F.array_sort(F.collect_list(F.when(~F.col("_in"), F.struct("pos", "token")))).alias("_y"))
-    return grouped.select("window", F.transform("_x", lambda s: s["token"]).alias("inputs"),
-                          F.transform("_y", lambda s: s["token"]).alias("targets"))
+
+    def part(window: Column) -> Column:
+        low, high = F.greatest("_start", window * seq_len), F.least("_end", (window + 1) * seq_len + 1)
+        return F.struct(window.alias("window"), low.alias("at"), F.slice("_t", (low - F.col("_start") + 1).cast("int"), (high - low).cast("int")).alias("tokens"))
+
+    reached = F.sequence(F.greatest(F.floor((F.col("_start") - 1) / seq_len), F.lit(0)), F.floor((F.col("_end") - 1) / seq_len))
+    slices = placed.where(F.col("_len") > 0).select(F.explode(F.transform(reached, part)).alias("_p")).select("_p.*").where(F.col("window") < n_windows)
+    joined = slices.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("_p")) \
+        .select("window", F.flatten(F.transform("_p", lambda p: p["tokens"])).alias("_w"))
+    return joined.select("window", F.slice("_w", 1, seq_len).alias("inputs"), F.slice("_w", 2, seq_len).alias("targets"))
 
 
 def chunk_sequences(docs: DataFrame, key: str, ids: str, max_len: int) -> DataFrame:
