@@ -142,6 +142,21 @@ def near_zero_variance(df: DataFrame, freq_cut: float = 95 / 5, unique_cut: floa
     return judged_df.unionByName(rest)
 
 
+def screen_columns(df: DataFrame, always_keep: list[str]) -> DataFrame:
+    """``(column_name, screens)`` of every column that fails a screen, with the names of the screens it fails.
+
+    The screens are missing, constant and saturated columns at their default
+    limits and near-zero variance, whose rule ``unique`` fails no column.
+    """
+    failed = {
+        "missing": na_columns(df).where("flagged"), "constant": constant_columns(df).where("flagged"),
+        "saturated": saturated_columns(df).where("flagged"), "near-constant": near_zero_variance(df).where(F.col("rule").isin("single", "frequency")),
+    }
+    named = [rows.select("column_name", F.lit(screen).alias("_screen")) for screen, rows in failed.items()]
+    return reduce(DataFrame.unionByName, named).where(~F.col("column_name").isin(always_keep)) \
+        .groupBy("column_name").agg(F.sort_array(F.collect_list("_screen")).alias("screens"))
+
+
 def na_rows(df: DataFrame, p: float = 10.0, keep: list[str] | None = None) -> DataFrame:
     """Rows whose share of missing cells (null or empty text) is below ``p`` percent, with ``n_missing``."""
     flags = [F.when(_missing(f.name, f.dataType, non_finite=False), 1).otherwise(0) for f in df.schema.fields]
@@ -193,6 +208,6 @@ def missing_numeric_columns(df: DataFrame, table: str) -> DataFrame:
 
 __all__ = [
     "na_columns", "drop_na_columns", "value_counts", "constant_columns", "saturated_columns",
-    "near_zero_variance", "na_rows", "remove_outliers_iqr", "remove_outliers_range",
+    "near_zero_variance", "screen_columns", "na_rows", "remove_outliers_iqr", "remove_outliers_range",
     "missing_numeric_columns", "quote",
 ]

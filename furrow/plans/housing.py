@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.functions.columns import col
 from furrow.functions.joins import join_null_safe
 from furrow.functions.quantiles import quantile_dict
 from furrow.operators.rank_correlation import rank_correlations
@@ -155,6 +156,24 @@ def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.near_zero_variance(_homes(spark, data_dir), freq_cut=95 / 5, unique_cut=0.1)
 
 
+def screened_sale_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The house table without columns that carry little information, text nulls as ``None``.
+
+    Writes the cleaned table to ``table`` and the dropped columns with the
+    screens they failed to ``dropped_columns`` below ``path``, by default a
+    fresh folder below the checkpoint folder.  Returns the written rows as a
+    map from column name to text.
+    """
+    homes = _homes(spark, data_dir)
+    root = path or scratch_path(spark, "screened-sales")
+    quality.screen_columns(homes, always_keep=["id"]).write.parquet(f"{root}/dropped_columns")
+    dropped = {r["column_name"] for r in spark.read.parquet(f"{root}/dropped_columns").collect()}
+    kept = homes.select(*[col(c) for c in homes.columns if c not in dropped])
+    kept.fillna("None").write.parquet(f"{root}/table")
+    cells = [x for c in kept.columns if c != "id" for x in (F.lit(c), col(c).cast("string"))]
+    return spark.read.parquet(f"{root}/table").select("id", F.create_map(*cells).alias("cells"))
+
+
 def na_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """House rows with under 10 percent missing cells."""
     return quality.na_rows(_homes(spark, data_dir), p=10.0, keep=["id"])
