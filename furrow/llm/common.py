@@ -37,5 +37,15 @@ def positions(n: Column) -> Column:
 
 
 def content_key(df: DataFrame) -> Column:
-    """A 64-bit hash of a whole row, to tell apart rows that share an id."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    """128 hash bits of a whole row, to tell apart rows that share an id.
+
+    Hashes skip nulls, so the second half also holds which columns are null.
+    """
+    values = [F.col(f"`{c}`") for c in df.columns]
+    return F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values, *[v.isNull() for v in values]).alias("high"))
+
+
+def renamed(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``df`` under names that clash with none of an operator's own, and the columns that bring its names back."""
+    names = [f"_doc_{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, df.columns, strict=True)]

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from furrow.functions.ordinal import with_prefix_sum
 from furrow.llm import (alignment, licenses, merkle, mixing, order_minhash, packing, pii, quality_rules, records, shards, simhash, toxicity,
                         url_templates)
+from furrow.llm.common import bound
 from furrow.session import saved, scratch_path
 from furrow.sources.tables import read_table
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+RANGES_PER_TASK = 4
 TOXIC_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 
@@ -29,8 +31,14 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for every page's url, by rules and learned path templates."""
-    return url_templates.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block for every page's url, by rules and path templates learned from them and from the pages' own texts."""
+    return url_templates.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, bad=poor_page(F.col("html")))
+
+
+def poor_page(html: Column) -> Column:
+    """Whether the text of a web page has too few words or repeats itself too much; null for a null page."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*+>", " ")
+    return F.when(html.isNotNull(), bound(quality_rules.text_statistics(text), lambda s: quality_rules.base_failed(s.getField)))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +114,16 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_next(rows: DataFrame, key: str, columns: list[str], range_rows: int = 2000) -> DataFrame:
     """Add ``next_<column>`` from the row with the next higher ``key``; the last row is followed by the first.
 
-    The key order is cut into ranges of about ``range_rows`` rows.  The first
+    The key order is cut into ranges of about ``range_rows`` rows, or of more
+    where that would make over ``RANGES_PER_TASK`` times the session's shuffle partitions.  The first
     row of each range is also sent to the range before it, so each range finds
     its rows' successors alone.  Null keys come first; rows that share a key
     follow each other in the order of their hashes.
     """
     keys = rows.select(key)
     count = keys.count()
-    ranges = max(1, count // range_rows)
+    most = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(1, min(count // range_rows, most))
     cuts = keys.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges).alias("c")).first()["c"]
     starts = sorted(set(cuts or [])) if ranges > 1 else []
     place = _range_of(F.col(key), starts)

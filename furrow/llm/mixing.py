@@ -3,8 +3,8 @@
 Every source gets a target number of words.  A document first gets the whole
 copies that are certain for it; the rest of the target is filled by a sample
 without replacement in which documents are taken in the order of their
-random odds divided by their inclusion odds (Pareto sampling), until the
-words of the sample reach the rest.  The random numbers are hashes of a seed
+random odds divided by their inclusion odds (Pareto sampling), passing
+over those that no longer fit, until the words of the sample reach the rest.  The random numbers are hashes of a seed
 and the row, so reruns take the same documents.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.common import word_count
+from furrow.llm.common import content_key, renamed, word_count
 from furrow.session import saved
 
 MAX_REPEATS = 3.0
@@ -66,9 +66,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     rows are interchangeable: which of them is taken does not show.  An empty
     table gives an empty mix.
     """
-    row_key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     sized = saved(docs.select(
-        row_key.alias("row_key"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+        content_key(docs).alias("row_key"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
         (F.lit(1.0) if importance is None else importance.cast("double")).alias("importance"),
         F.monotonically_increasing_id().alias("_row"),
@@ -94,50 +93,65 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     # The odds ratio q = draw / (1 - draw) * (1 - odds) / odds, kept as q / (1 + q), which orders alike and lies in (0, 1).
     behind, ahead = draw * (1 - F.col("_odds")), (1 - draw) * F.col("_odds")
     ranked = rows.withColumn("_rank", F.when((F.col("_odds") > 0) & (F.col("size") > 0), behind / (behind + ahead)))
-    filled = saved(_fill(ranked), "mix-sample")
-    return _close_gap(filled).select("row_key", "doc_id", "source", "size", "source_size", "target",
-                                     (F.col("_sure") + F.col("_extra")).cast("int").alias("copies"))
+    filled = saved(ranked.withColumn("_extra", F.lit(0)), "mix-sample")
+    for taken in (0, 1):
+        while not (gaps := saved(_gaps(filled, taken), "mix-gaps")).isEmpty():
+            filled = saved(_fill(filled, gaps, taken), "mix-sample")
+        if not taken:
+            filled = saved(_one_more(filled), "mix-sample")
+    return filled.select("row_key", "doc_id", "source", "size", "source_size", "target",
+                         (F.col("_sure") + F.col("_extra")).cast("int").alias("copies"))
 
 
-def _fill(ranked: DataFrame) -> DataFrame:
-    """Add ``_extra``: 1 for the documents that fill what the sure copies leave of the target.
+#: The words that a source's sample still lacks.
+_MISSING = "first(target) - sum(size * (_sure + _extra))"
 
-    The rank order is cut into cells.  Sums per cell show in which cell a
-    source's sample ends; only that cell's documents are put in order.
+
+def _gaps(filled: DataFrame, taken: int) -> DataFrame:
+    """``(_source, _gap)``: the words that a source lacks, or with ``taken`` has too many, where a document of at most that size can change it."""
+    movable = F.when(F.col("_rank").isNotNull() & (F.col("_extra") == taken), F.col("size"))
+    missing = F.expr(_MISSING)
+    return filled.groupBy(F.col("source").alias("_source")).agg((-missing if taken else missing).alias("_gap"), F.min(movable).alias("_least")) \
+        .where("_least <= _gap").drop("_least")
+
+
+def _fill(filled: DataFrame, gaps: DataFrame, taken: int) -> DataFrame:
+    """Take waiting documents in rank order, or give ``taken`` ones back in the reverse order, until the next one exceeds its source's gap.
+
+    Documents larger than the whole gap are passed over.  The rank order is
+    cut into cells.  Sums per cell show in which cell a source's gap ends;
+    only that cell's documents are put in order.
+    """
+    marked = filled.join(gaps, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    place = 1 - F.col("_rank") if taken else F.col("_rank")
+    fits = (F.col("_extra") == taken) & (F.col("size") <= F.col("_gap"))
+    marked = marked.withColumn("_cell", F.when(fits, F.floor(place * RANK_CELLS)))
+    sums = marked.where("_cell is not null").groupBy(F.col("source").alias("_source"), "_cell").agg(F.sum("size").alias("_words"), F.first("_gap").alias("_gap"))
+    before = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    last = sums.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0))).where("_before < _gap") \
+        .groupBy("_source").agg(F.max("_cell").alias("_last"), F.max_by("_before", "_cell").alias("_done"))
+    placed = marked.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
+    ends_here = F.coalesce(F.col("_cell") == F.col("_last"), F.lit(False))
+    order = Window.partitionBy("source").orderBy(place, "doc_id", "row_key", "_row")
+    moved = F.when(F.col("_done") + F.sum("size").over(order) <= F.col("_gap"), 1 - taken).otherwise(taken)
+    inside = placed.where(ends_here).withColumn("_extra", moved)
+    others = placed.where(~ends_here).withColumn("_extra", F.when(F.col("_cell") < F.col("_last"), 1 - taken).otherwise(F.col("_extra")))
+    return inside.unionByName(others).select(*filled.columns)
+
+
+def _one_more(filled: DataFrame) -> DataFrame:
+    """Take each source's smallest waiting document too, if it brings the source nearer to its target.
+
+    It does so at once, or after smaller documents are given back for it.
     """
-    cell = F.floor(F.col("_rank") * RANK_CELLS)
-    ranked = ranked.withColumn("_cell", cell)
-    sums = ranked.groupBy("source", "_cell").agg(
-        F.sum("size").alias("_words"), F.sum(F.col("size") * F.col("_sure")).alias("_taken"),
-        F.first("target").alias("_goal"))
-    by_source = Window.partitionBy("source")
-    before = by_source.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    placed = F.when(F.col("_cell").isNotNull(), F.col("_words")).otherwise(0)
-    cells = sums.withColumn("_rest", F.col("_goal") - F.sum("_taken").over(by_source)) \
-        .withColumn("_before", F.coalesce(F.sum(placed).over(before), F.lit(0)))
-    last = cells.where(F.col("_cell").isNotNull() & (F.col("_before") < F.col("_rest"))) \
-        .groupBy("source").agg(F.max("_cell").alias("_last"), F.max_by("_before", "_cell").alias("_done"),
-                               F.first("_rest").alias("_rest")).withColumnRenamed("source", "_source")
-    marked = ranked.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    inside = marked.where(F.col("_cell") == F.col("_last"))
-    order = Window.partitionBy("source").orderBy("_rank", "doc_id", "row_key").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.col("_done") + F.coalesce(F.sum("size").over(order), F.lit(0))
-    inside = inside.withColumn("_extra", (reached + F.col("size") <= F.col("_rest")).cast("int"))
-    others = marked.where(~F.coalesce(F.col("_cell") == F.col("_last"), F.lit(False))) \
-        .withColumn("_extra", F.coalesce(F.col("_cell") < F.col("_last"), F.lit(False)).cast("int"))
-    return inside.unionByName(others)
-
-
-def _close_gap(filled: DataFrame) -> DataFrame:
-    """Give each source's last place to the document whose size comes nearest to what the sample leaves open."""
-    missing = F.first("target") - F.sum(F.col("size") * (F.col("_sure") + F.col("_extra")))
-    gaps = filled.groupBy(F.col("source").alias("_source")).agg(missing.alias("_gap"))
-    waiting = filled.where("_rank is not null and _extra = 0").join(gaps, F.col("source").eqNullSafe(F.col("_source")))
-    off = F.abs(F.col("_gap") - F.col("size"))
-    last = waiting.where(off < F.abs("_gap")).groupBy("_source").agg(
-        F.min(F.struct(off.alias("off"), "_rank", "row_key", "_row")).alias("_pick")).select("_source", F.col("_pick._row").alias("_last_row"))
-    return filled.join(last, F.col("source").eqNullSafe(F.col("_source")), "left") \
-        .withColumn("_extra", F.col("_extra") + F.coalesce(F.col("_row") == F.col("_last_row"), F.lit(False)).cast("int"))
+    waits = F.when(F.col("_rank").isNotNull() & (F.col("_extra") == 0), F.struct("size", "_rank", "row_key", "_row"))
+    following = filled.groupBy(F.col("source").alias("_source")).agg(F.expr(_MISSING).alias("_gap"), F.min(waits).alias("_next")).where("_gap > 0 and _next is not null")
+    plan = following.select("_source", "_gap", (F.col("_next.size") - F.col("_gap")).alias("_over"), F.col("_next._row").alias("_pick"))
+    room = filled.where("_extra = 1").join(plan, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source", "_gap", "_over", "_pick") \
+        .agg(F.sum(F.when(F.col("size") <= F.col("_over"), F.col("size"))).alias("_room"))
+    nearer = plan.where("_over < _gap").select("_source", "_pick").union(room.where("_over >= _gap and _room >= _over").select("_source", "_pick"))
+    return filled.join(nearer, F.col("source").eqNullSafe(F.col("_source")), "left") \
+        .withColumn("_extra", F.when(F.col("_row") == F.col("_pick"), 1).otherwise(F.col("_extra"))).select(*filled.columns)
 
 
 def repeat_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
@@ -146,8 +160,7 @@ def repeat_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Identical rows are counted together: their copies are added up and the
     row is repeated that often.
     """
-    key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    taken = mix.groupBy(F.col("row_key").alias("_row_key")).agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-    once = docs.withColumn("_row_key", key).join(taken, "_row_key").dropDuplicates(["_row_key"])
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = mix.groupBy("row_key").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    held, columns = renamed(docs)
+    once = held.withColumn("row_key", content_key(held)).join(taken, "row_key").dropDuplicates(["row_key"])
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns)

@@ -33,7 +33,6 @@ MIN_SCORE = 0.6
 MIN_INSTANCES = 5
 SMOOTHING = 2.0
 _BLOCK = 512
-_OVERLAPS = 64
 
 
 def _luhn(digits: Column) -> Column:
@@ -55,17 +54,26 @@ VALID: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def _sums_before(lengths: Column) -> Column:
-    """For every element the sum of those before it, by blocks so that long arrays stay cheap."""
-    total = lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y)
+def _folded_before(values: Column, fold: Callable[[Column], Column], both: Callable[[Column, Column], Column]) -> Column:
+    """For every element those before it folded into one, by blocks so that long arrays stay cheap.
 
+    ``fold`` does it for an array, ``both`` for two results.
+    """
     def blocks(n: Column) -> Column:
-        sums = F.transform(positions(F.ceil(F.size(n) / _BLOCK)), lambda b: total(F.slice(n, b * _BLOCK + 1, _BLOCK)))
-        heads = bound(sums, lambda s: F.transform(s, lambda x, b: total(F.slice(s, 1, b))))
-        return bound(heads, lambda h: F.transform(n, lambda x, i: F.get(h, F.floor(i / _BLOCK).cast("int"))
-                                                  + total(F.slice(n, i - i % _BLOCK + 1, i % _BLOCK))))
+        parts = F.transform(positions(F.ceil(F.size(n) / _BLOCK)), lambda b: fold(F.slice(n, b * _BLOCK + 1, _BLOCK)))
+        heads = bound(parts, lambda s: F.transform(s, lambda x, b: fold(F.slice(s, 1, b))))
+        return bound(heads, lambda h: F.transform(n, lambda x, i: both(
+            F.get(h, F.floor(i / _BLOCK).cast("int")), fold(F.slice(n, i - i % _BLOCK + 1, i % _BLOCK)))))
+
+    return bound(values, blocks)
 
-    return bound(lengths, blocks)
+
+def _sums_before(lengths: Column) -> Column:
+    return _folded_before(lengths, lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y), lambda a, b: a + b)
+
+
+def _highest_before(ends: Column) -> Column:
+    return _folded_before(ends, lambda a: F.coalesce(F.array_max(a), F.lit(0)), F.greatest)
 
 
 def _spans(text: Column, regex: str, kind: str) -> Column:
@@ -167,14 +175,14 @@ def masked(text: Column, spans: Column) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def rebuild(s: Column) -> Column:
-        def piece(x: Column, i: Column) -> Column:
-            earlier = F.slice(s, F.greatest(i - _OVERLAPS, F.lit(0)) + 1, F.least(i, F.lit(_OVERLAPS)))
-            reach = F.coalesce(F.array_max(F.transform(earlier, lambda y: y["end"])), F.lit(0))
-            return bound(reach, lambda r: F.when(x["start"] >= r, F.concat(
-                F.substring(text, r + 1, x["start"] - r), F.lit("["), x["kind"], F.lit("]"))).otherwise(F.lit("")))
-
-        last = F.array_max(F.transform(F.slice(s, -F.least(F.size(s), F.lit(_OVERLAPS)), _OVERLAPS), lambda y: y["end"]))
-        return F.concat(F.array_join(F.transform(s, piece), ""), F.substring(text, last + 1, F.length(text)))
+        ends = F.transform(s, lambda x: x["end"])
+
+        def piece(x: Column, reach: Column) -> Column:
+            return F.when(x["start"] >= reach, F.concat(F.substring(text, reach + 1, x["start"] - reach), F.lit("["), x["kind"], F.lit("]"))) \
+                .otherwise(F.lit(""))
+
+        pieces = bound(_highest_before(ends), lambda reach: F.transform(s, lambda x, i: piece(x, F.get(reach, i))))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
 
     return F.when(F.size(spans) == 0, text).otherwise(bound(ordered, rebuild))
 

@@ -21,7 +21,6 @@ from furrow.llm.common import SPACES, WORD, bound, words
 from furrow.session import saved
 
 BINS = 24
-MAX_RULES = 12
 MAX_CONDITIONS = 3
 MIN_COVERED = 6
 MIN_PRECISION = 0.9
@@ -117,7 +116,7 @@ def _gain(p: int, n: int, p0: int, n0: int) -> float:
     return p * (math.log2(p / (p + n)) - math.log2(p0 / (p0 + n0))) if p else 0.0
 
 
-def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRECISION, max_rules: int = MAX_RULES) -> list[Rule]:
+def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRECISION) -> list[Rule]:
     """An ordered list of rejecting rules from ``labelled`` (columns of ``COUNTS`` and ``bad`` 0/1).
 
     ``key`` splits the rows by hash: two thirds grow rules, one third prunes
@@ -138,7 +137,7 @@ def learn_rules(labelled: DataFrame, key: Column, min_precision: float = MIN_PRE
     plain = {name: F.col(name) for name in names}
     rules: list[Rule] = []
     covered, failed = F.lit(False), set()
-    while len(rules) < max_rules:
+    while True:
         left = rows.where(~covered)
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS:
@@ -221,10 +220,10 @@ def labelled_statistics(counted: DataFrame, labels: DataFrame, id_col: str = "do
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the base limits and the rules learned from their labels, columns unchanged."""
     ids = labels.select(F.col(id_col).alias("_label_id")).distinct()
-    known = docs.join(ids, F.col(id_col) == F.col("_label_id"), "left_semi")
-    counted = saved(with_statistics(known.select(id_col, text_col), text_col).select(id_col, "_statistics.*"), "text-statistics")
-    training = labelled_statistics(counted, labels, id_col)
-    rules = learn_rules(training.where(~base_failed()), F.col(id_col))
+    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(ids, F.col("_id") == F.col("_label_id"), "left_semi")
+    counted = saved(with_statistics(known, "_text").select("_id", "_statistics.*"), "text-statistics")
+    training = labelled_statistics(counted, labels.withColumnRenamed(id_col, "_id"), "_id")
+    rules = learn_rules(training.where(~base_failed()), F.col("_id"))
     # One expression, so that the statistics are counted once for each text.
     return docs.where(bound(text_statistics(F.col(text_col)),
                             lambda s: ~base_failed(s.getField) & verdict(rules, s.getField)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import content_key
+from furrow.llm.common import content_key, renamed
 from furrow.session import saved
 
 SHARD_BYTES = 64 << 20
@@ -64,7 +64,15 @@ def _split(rows: DataFrame, depth: int, limit: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write ``docs`` to ``path`` with one folder for each shard; ``assigned`` comes from :func:`assign_shards` on the same rows."""
-    shards = assigned.groupBy("row_key").agg(F.min("shard").alias("shard"), F.count("*").alias("_copies"))
-    rows = docs.drop("shard").withColumn("row_key", content_key(docs)).join(shards.drop("_copies"), "row_key").drop("row_key")
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` to ``path`` with one folder for each shard; ``assigned`` comes from :func:`assign_shards` on the same rows.
+
+    Copies of a row go to the shards that they were assigned to.  The folders
+    are named ``shard=s<bits>``, or ``shard_=...`` if ``docs`` has a column ``shard``.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
+    held, columns = renamed(docs)
+    once = held.withColumn("row_key", content_key(held)).dropDuplicates(["row_key"])
+    rows = once.join(assigned.select("row_key", F.concat(F.lit("s"), "shard").alias("_shard")), "row_key").select(*columns, F.col("_shard").alias(name))
+    rows.repartition(name).write.partitionBy(name).parquet(path)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import content_key
+from furrow.llm.common import content_key, renamed
 from furrow.llm.components import connected_components
 from furrow.session import saved
 
@@ -182,12 +182,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Identical rows count as copies, so one of them stays.
     """
-    row = content_key(docs)
-    signed = saved(fingerprints(docs, text_col, [F.col(id_col).alias("_id"), row.alias("_row")], shingle_words), "signed")
+    keys = [F.col(id_col).alias("_id"), content_key(docs).alias("_row")]
+    signed = saved(fingerprints(docs, text_col, keys, shingle_words), "signed")
     classes = near_duplicate_classes(signed, "_id", radius)
     # Ids sort before a missing id; the row's hash makes the choice unique.
     best = classes.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("best"))
     stays = saved(best.select(F.col("best._row").alias("_row")), "representatives")
     # Identical rows meet in the join's partition, where all but one are dropped.
-    chosen = docs.withColumn("_row", row).join(stays, "_row").dropDuplicates(["_row"])
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns])
+    held, columns = renamed(docs)
+    return held.withColumn("_row", content_key(held)).join(stays, "_row").dropDuplicates(["_row"]).select(*columns)

@@ -1,7 +1,7 @@
-"""URL filter: allow and block rules, and path templates learned from what the rules decide.
+"""URL filter: allow and block rules, and path templates learned from examples.
 
 Every host has a tree of path segments.  Urls that a rule decides are its
-labelled examples.  Level by level, a segment stays literal only if its share
+labelled examples, and so are pages known to be good or bad by themselves.  Level by level, a segment stays literal only if its share
 of blocked examples differs clearly from that of its siblings; all others
 with examples, numbers and other variable segments among them, merge into one
 wildcard branch.  Segments without any example say nothing about being
@@ -77,9 +77,11 @@ def _generalise(rows: DataFrame, level: int) -> DataFrame:
 
 
 def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-               levels: int = LEVELS) -> DataFrame:
+               levels: int = LEVELS, bad: Column | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, purity`` for every row.
 
+    ``bad`` tells from the columns of ``urls`` whether a page is bad by itself,
+    null if unknown; it makes examples of the urls that no rule decides.
     ``verdict`` is the rule's where one fits; else ``block`` if the smoothed
     share of blocked examples of the url's template reaches ``REJECT_FROM`` and
     its host has at least ``MIN_EXAMPLES`` examples, otherwise ``allow``.  A
@@ -88,11 +90,13 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], id_col: str = "pag
     and urls without a host share one empty host.
     """
     host, path = host_and_path(F.col(url_col))
-    rows = urls.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    rows = urls.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"),
+                       F.when(matched_rule(host, path, rules).isNull(), F.lit(None) if bad is None else bad).cast("int").alias("_bad"))
     rows = rows.withColumn("_m", matched_rule(F.col("host"), F.col("path"), rules))
     rows = rows.select("page_id", "host", "path", F.col("_m.rule").alias("rule"), F.col("_m.verdict").alias("decided"),
-                       F.filter(F.split("path", "/"), lambda s: s != "").alias("segments"), F.lit("").alias("template"))
-    rows = saved(rows.withColumn("blocked", F.when(F.col("decided").isNotNull(), (F.col("decided") == "block").cast("int"))), "url-tree")
+                       F.filter(F.split("path", "/"), lambda s: s != "").alias("segments"), F.lit("").alias("template"),
+                       F.coalesce((F.col("_m.verdict") == "block").cast("int"), F.col("_bad")).alias("blocked"))
+    rows = saved(rows, "url-tree")
     for level in range(levels):
         rows = saved(_generalise(rows, level), "url-tree")
 
