@@ -17,6 +17,7 @@ from furrow.functions.columns import col, count_below, long_form
 from furrow.functions.hashing import hash_bucket
 from furrow.functions.ordinal import with_global_row_number
 from furrow.functions.quantiles import percentile_neighbours
+from furrow.session import saved
 
 GEOMETRIC_BOUNDARIES = [1.5 ** j - 0.51 for j in range(40)]
 
@@ -174,3 +175,26 @@ def apply_vocabularies(df: DataFrame, key: str, columns: list[str], vocab: DataF
     wide = mapped.groupBy(col(key)).agg(*[F.max(F.when(F.col("column") == c, F.coalesce("id", F.lit(unknown)))).alias(c)
                                           for c in columns])
     return df.drop(*columns).join(wide, key)
+
+
+def category_rates(df: DataFrame, columns: list[str], label: str, folds: int = 5, prior_rows: float = 20.0, seed: int = 0) -> DataFrame:
+    """``df`` with each value of the text ``columns`` replaced by the mean of the 0/1 ``label`` among rows with that value.
+
+    Ordered by this rate, categories can be split like numbers.  A row's rate
+    comes from the other ``folds`` only and is smoothed by ``prior_rows`` rows
+    of the overall mean, so a rare value does not give away its own label.
+    Null is a value; rows without a label are left out.
+    """
+    rows = saved(df.where(F.col(label).isNotNull()).withColumn("_row", F.monotonically_increasing_id()), "labelled")
+    overall = rows.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
+    cells = rows.select("_row", F.pmod(F.xxhash64(F.lit(seed), "_row"), F.lit(folds)).alias("_fold"), F.col(label).cast("double").alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias("value")) for i, c in enumerate(columns)])).alias("_c")) \
+        .select("_row", "_fold", "_y", "_c.*")
+    by_fold = cells.groupBy("column", "value", "_fold").agg(F.sum("_y").alias("_s"), F.count("*").alias("_n"))
+    whole = by_fold.groupBy("column", "value").agg(F.sum("_s").alias("_all_s"), F.sum("_n").alias("_all_n"))
+    rate = (F.col("_all_s") - F.col("_s") + prior_rows * overall) / (F.col("_all_n") - F.col("_n") + prior_rows)
+    rates = by_fold.join(whole, ["column", "value"]).select("column", "value", "_fold", rate.alias("_rate"))
+    wide = cells.join(rates, ["column", "value", "_fold"]).groupBy("_row").agg(*[
+        F.max(F.when(F.col("column") == i, F.col("_rate"))).alias(f"_rate_{i}") for i in range(len(columns))])
+    replaced = {c: F.col(f"_rate_{i}") for i, c in enumerate(columns)}
+    return rows.join(wide, "_row").select(*[replaced.get(c, F.col(c)).alias(c) for c in df.columns])

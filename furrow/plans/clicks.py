@@ -10,7 +10,7 @@ from furrow.functions.hashing import keyed_text, md5_unit
 from furrow.operators.export import to_request_lines, write_json_lines
 from furrow.operators.shards import write_shards as write_shard_files
 from furrow.plans.requests import fit_click_model
-from furrow.session import scratch_path
+from furrow.session import saved, scratch_path
 from furrow.sources.tables import read_table
 
 INT_FEATURES = [f"int_feature_{i}" for i in range(1, 14)]
@@ -164,9 +164,14 @@ def select_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five click counts with the highest random-forest importance (20 trees, depth 5)."""
-    imp = models.tree_importances(_clicks(spark, data_dir), INT_FEATURES, "clicked", num_trees=20, max_depth=5, seed=0)
-    ranked = sorted(imp, key=lambda t: (-t[1], INT_FEATURES.index(t[0])))
+    """The five click features with the highest random-forest importance (20 trees, depth 5).
+
+    All counts and categories compete; categories are ordered by their click rate.
+    """
+    features = INT_FEATURES + CAT_FEATURES
+    rated = encoding.category_rates(_clicks(spark, data_dir).select("clicked", *features), CAT_FEATURES, "clicked")
+    imp = models.tree_importances(saved(rated, "click-rates"), features, "clicked", num_trees=20, max_depth=5, seed=0)
+    ranked = sorted(imp, key=lambda t: (-t[1], features.index(t[0])))
     rows = [(name, value, i + 1, i < 5) for i, (name, value) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int, selected boolean")
 
