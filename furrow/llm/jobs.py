@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.ordinal import with_prefix_sum
 from furrow.llm import (alignment, licenses, merkle, mixing, order_minhash, packing, pii, quality_rules, records, shards, simhash, toxicity,
                         url_templates)
-from furrow.llm.common import bound
+from furrow.llm.common import bound, words
 from furrow.session import saved, scratch_path
 from furrow.sources.tables import read_table
 
@@ -38,7 +38,8 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def poor_page(html: Column) -> Column:
     """Whether the text of a web page has too few words or repeats itself too much; null for a null page."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*+>", " ")
-    return F.when(html.isNotNull(), bound(quality_rules.text_statistics(text), lambda s: quality_rules.base_failed(s.getField)))
+    return F.when(html.isNotNull(), bound(words(text), lambda w: quality_rules.base_failed(
+        {"n_words": F.size(w), "n_repeat_words": quality_rules.repeated_words(w)}.__getitem__)))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

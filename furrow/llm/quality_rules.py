@@ -28,7 +28,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SHARES = ["symbol_share", "dup_line_share", "repeat_share", "capital_share", "distinct_share", "word_length", "n_words"]
 
 
-def _repeated_words(w: Column) -> Column:
+def repeated_words(w: Column) -> Column:
     """How many words of the array ``w`` lie in a 3-word window that occurs at least twice in it.
 
     Windows are compared by 64-bit hashes.  Their places are sorted by hash,
@@ -68,7 +68,7 @@ def text_statistics(text: Column) -> Column:
         F.length(F.concat_ws("", w)).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         repeats.cast("long").alias("n_dup_lines"),
-        _repeated_words(w).cast("long").alias("n_repeat_words"),
+        repeated_words(w).cast("long").alias("n_repeat_words"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
     ))
