@@ -31,13 +31,16 @@ def run_request_stream(spark: SparkSession, folder: str, pattern: str, paths: St
                        max_files_per_trigger: int = 1000, schema=None) -> None:
     """Process every request file in ``folder`` matching ``pattern`` and stop (``availableNow``).
 
+    A match may also be a folder, as Spark writes a table: then the files in it are read.
+
     ``handle`` turns one micro-batch of requests into ``(rows, rejects)``.
     Running again with the same ``paths`` continues after the last completed
     batch and picks up only files that arrived since.
     """
-    schema = schema or spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    # The braces make every pattern a glob: a stream takes a plain path for a folder, but the match may be a file.
+    arriving = f"{folder.rstrip('/')}/{{{pattern}}}"
+    schema = schema or spark.read.parquet(arriving).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(arriving)
     # an empty batch numbered -1 fixes both sinks' schemas even if no file ever arrives
     empty_rows, empty_rejects = handle(spark.createDataFrame([], schema))
     empty_rows.write.mode("overwrite").parquet(f"{paths.rows}/batch=-1")

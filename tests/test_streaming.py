@@ -40,3 +40,24 @@ def test_stream_scoring_equals_batch(spark, sf_small):
     cols = ["request_id", "model_name", "row_no", "model_version", "predicted_label", "reject_reason"]
     assert_same_rows(stream.select(*cols, F.round("prediction", 6).alias("p")),
                      batch.select(*cols, F.round("prediction", 6).alias("p")).distinct().toPandas())
+
+
+def _as_folder_table(spark, tables, name, to):
+    """The table ``name`` as a folder of several files, as Spark writes it; other tables stay as they are."""
+    for table in os.listdir(tables):
+        if table != f"{name}.parquet":
+            os.symlink(os.path.join(tables, table), os.path.join(to, table))
+    spark.read.parquet(os.path.join(tables, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(to, f"{name}.parquet"))
+    return to
+
+
+def test_stream_parsing_reads_a_table_that_is_a_folder(spark, sf_small, tmp_path):
+    folder = _as_folder_table(spark, sf_small, "score_requests", str(tmp_path))
+    batch = request_jobs.requests_to_rows(spark, sf_small).distinct()
+    assert_same_rows(request_jobs.request_stream_parsing(spark, folder), batch.toPandas())
+
+
+def test_stream_scoring_reads_a_table_that_is_a_folder(spark, sf_small, tmp_path):
+    folder = _as_folder_table(spark, sf_small, "score_requests", str(tmp_path))
+    n_requests = spark.read.parquet(os.path.join(sf_small, "score_requests.parquet")).select("request_id").distinct().count()
+    assert 0 < request_jobs.request_stream_scoring(spark, folder).select("request_id").distinct().count() <= n_requests
