@@ -9,9 +9,14 @@ user-by-catalogue pairs are never formed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from furrow.functions.hashing import keyed_text, md5_unit
 from furrow.functions.ordinal import with_global_row_number
@@ -221,68 +226,94 @@ def negatives_distinct(ratings: DataFrame, catalogue: DataFrame, ratio: float, s
 
 # ---------------------------------------------------------------- scoring
 
+#: How many scores a task holds at a time.
+SCORES_AT_ONCE = 1 << 22
+
+
+def _vectors(column: pa.ChunkedArray, dims: int) -> np.ndarray:
+    """The vectors as rows of a matrix; one without ``dims`` elements is all NaN, as is a null element."""
+    lists = column.combine_chunks()
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    out = np.full((len(lists), dims), np.nan)
+    out[sizes == dims] = values[np.repeat(sizes == dims, sizes)].reshape(-1, dims)
+    return out
+
+
+def _longest(column: pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(column)).as_py() or 0
+
+
+def best_of_block(users: pa.Table, items: pa.Table, k: int, exclude_same_id: bool) -> Iterator[pa.RecordBatch]:
+    """Each user's ``k`` best items of one block: ``u, i, score``.
+
+    ``users`` has ``u, v, seen`` and ``items`` has ``i, v``.  A few users at a
+    time are scored against all items of the block, so memory does not grow
+    with the number of users.
+    """
+    items = items.sort_by("i")  # a smaller place is a smaller id
+    dims = max(_longest(users["v"]), _longest(items["v"]))
+    left, right = _vectors(users["v"], dims), _vectors(items["v"], dims).T
+    seen = users["seen"].combine_chunks()
+    for start in range(0, len(left), step := max(1, SCORES_AT_ONCE // items.num_rows)):
+        part = left[start:start + step]
+        with np.errstate(invalid="ignore"):
+            cost = -(part @ right)
+        if exclude_same_id:
+            cost[users["u"][start:start + step].to_numpy()[:, None] == items["i"].to_numpy()[None, :]] = np.nan
+        known = seen[start:start + step]
+        place = pc.index_in(known.flatten(), items["i"].combine_chunks())
+        of = pc.list_parent_indices(known).filter(place.is_valid()).to_numpy(zero_copy_only=False)
+        cost[of, place.drop_null().to_numpy(zero_copy_only=False)] = np.nan
+        # NaN sorts last, so it is chosen only if fewer than k items are left.
+        last = np.partition(cost, k - 1, axis=1)[:, k - 1:k] if k < cost.shape[1] else np.full((len(part), 1), np.nan)
+        row, column = np.nonzero((cost <= last) | np.isnan(last) & ~np.isnan(cost))
+        order = np.lexsort((column, cost[row, column], row))
+        row, column = row[order], column[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, column = row[kept], column[kept]
+        yield from pa.table({"u": users["u"].take(pa.array(row + start)), "i": items["i"].take(pa.array(column)), "score": -cost[row, column]}).to_batches()
+
+
 def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item: str, vec: str,
-                    exclude_same_id: bool = True, block_size: int = 2048, known: str | None = None) -> DataFrame:
+                    exclude_same_id: bool = True, block_size: int = 16_384, known: str | None = None) -> DataFrame:
     """Top ``k`` items per user by dot product of embedding vectors, highest first (ties: smaller item id).
 
-    A blocked matrix product: users and items are cut into hash blocks of
-    about ``block_size`` rows; every (user block, item block) pair is one
-    group, scored with one NumPy matrix product, and only each user's top
+    A blocked matrix product: users and items are cut into hash blocks of at
+    most about ``block_size`` rows; every (user block, item block) pair is one
+    group, scored with NumPy matrix products, and only each user's top
     ``k`` of that item block leaves the task.  The final ranking per user
     sees at most ``k`` rows per item block.  A pair whose score is null (a
     null element) is skipped; with ``exclude_same_id`` an item never
     recommends itself.  ``known`` names a column of ``users`` with the array
     of items that are not recommended to the user.
     """
-    import numpy as np
-    import pandas as pd
-
     n_users, n_items = users.count(), items.count()
-    nub, nib = max(1, math.ceil(n_users / block_size)), max(1, math.ceil(n_items / block_size))
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    # Every block is sent once for each block of the other side; small inputs are cut further to keep all cores busy.
+    nib = max(1, math.ceil(n_items / block_size))
+    nub = max(1, math.ceil(n_users / block_size), min(math.ceil(2 * cores / nib), math.ceil(n_users / 256)))
     user_type, item_type = users.schema[user].dataType.simpleString(), items.schema[item].dataType.simpleString()
     seen = F.col(known) if known else F.array().cast(f"array<{item_type}>")
     us = users.select(F.col(user).alias("u"), F.col(vec).alias("v"), seen.alias("seen"),
-                      F.pmod(F.xxhash64(F.col(user)), F.lit(nub)).alias("ub")) \
+                      F.pmod(F.xxhash64(F.col(user)), F.lit(nub)).cast("int").alias("ub")) \
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(nib - 1))))
     it = items.select(F.col(item).alias("i"), F.col(vec).alias("v"),
-                      F.pmod(F.xxhash64(F.col(item)), F.lit(nib)).alias("ib")) \
+                      F.pmod(F.xxhash64(F.col(item)), F.lit(nib)).cast("int").alias("ib")) \
         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nub - 1))))
-
-    def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"u": [], "i": [], "score": []})
-        urows = [np.asarray(x if x is not None else [], dtype=np.float64) for x in left.v]
-        irows = [np.asarray(x if x is not None else [], dtype=np.float64) for x in right.v]
-        dim = max(len(r) for r in urows + irows)
-
-        def matrix(rows):
-            return np.vstack([r if len(r) == dim else np.full(dim, np.nan) for r in rows])
-
-        with np.errstate(invalid="ignore"):
-            scores = matrix(urows) @ matrix(irows).T
-        uid, iid = left.u.to_numpy(), right.i.to_numpy()
-        if iid.dtype == object:
-            iid = iid.astype(str)
-        place = {i: n for n, i in enumerate(iid.tolist())} if known else {}
-        if exclude_same_id:
-            scores[uid[:, None] == iid[None, :]] = np.nan
-        out_u, out_i, out_s = [], [], []
-        for row in range(scores.shape[0]):
-            s = scores[row]
-            if known:
-                s[[place[i] for i in left.seen.iloc[row] if i in place]] = np.nan
-            ok = ~np.isnan(s)
-            if not ok.any():
-                continue
-            cand = np.nonzero(ok)[0]
-            order = cand[np.lexsort((iid[cand], -s[cand]))][:k]
-            out_u.extend([uid[row]] * len(order))
-            out_i.extend(iid[order].tolist())
-            out_s.extend(s[order].tolist())
-        return pd.DataFrame({"u": out_u, "i": out_i, "score": out_s})
-
-    local = us.groupBy("ub", "ib").cogroup(it.groupBy("ub", "ib")).applyInPandas(
-        score_block, schema=f"u {user_type}, i {item_type}, score double")
+    schema = f"u {user_type}, i {item_type}, score double"
+    empty = to_arrow_schema(users.sparkSession.createDataFrame([], schema).schema).empty_table()
+
+    def score_block(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return empty
+        found = [*best_of_block(left, right, k, exclude_same_id)]
+        return pa.Table.from_batches(found).cast(empty.schema) if found else empty
+
+    # A named number of partitions is kept: the groups hold little data but much work.
+    # Both sides need block numbers of one type, or equal numbers are dealt to different tasks.
+    dealt = [df.repartition(2 * nub * nib, "ub", "ib").groupBy("ub", "ib") for df in (us, it)]
+    local = dealt[0].cogroup(dealt[1]).applyInArrow(score_block, schema)
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
     ranked = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("u").alias(user), F.col("rank").cast("int"), F.col("i").alias(item), "score")
