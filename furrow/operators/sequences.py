@@ -48,26 +48,33 @@ def pack_stream(docs: DataFrame, key: str, ids: str, eod_id: int, seq_len: int)
     """Concatenate every document's ids (in ``key`` order) with an end-of-document id after each,
     and cut the stream into windows of ``seq_len`` inputs with targets shifted by one.
 
-    Document offsets are a distributed prefix sum of lengths.  Each document is
-    cut into one slice for every window that it reaches, and a window joins its
-    slices; the token after a window belongs to it too, as the last target.
+    Document offsets are a distributed prefix sum of lengths.  A window inside
+    one document is cut from it in place.  Only the slices of windows that
+    reach over a document's bounds are moved and joined; the token after a
+    window belongs to it too, as the last target.
     The incomplete final window is dropped.
     """
-    lengths = docs.select(key, F.concat(F.col(ids).cast("array<bigint>"), F.array(F.lit(eod_id).cast("bigint"))).alias("_t")) \
-        .withColumn("_len", F.size("_t"))
-    placed = with_prefix_sum(lengths, [F.col(key)], F.col("_len"), "_end").withColumn("_start", F.col("_end") - F.col("_len"))
-    total = placed.agg(F.sum("_len").alias("n")).first()["n"] or 0
+    kind = docs.schema[ids].dataType.elementType
+    lengths = docs.select(key, F.concat(F.col(ids), F.array(F.lit(eod_id).cast(kind))).alias("_t")).withColumn("_len", F.size("_t"))
+    placed = with_prefix_sum(lengths, [F.col(key)], F.col("_len"), "_end").withColumn("_start", F.col("_end") - F.col("_len")).where(F.col("_len") > 0)
+    total = placed.agg(F.max("_end").alias("n")).first()["n"] or 0
     n_windows = (total - 1) // seq_len if total > 0 else 0
 
     def part(window: Column) -> Column:
         low, high = F.greatest("_start", window * seq_len), F.least("_end", (window + 1) * seq_len + 1)
         return F.struct(window.alias("window"), low.alias("at"), F.slice("_t", (low - F.col("_start") + 1).cast("int"), (high - low).cast("int")).alias("tokens"))
 
-    reached = F.sequence(F.greatest(F.floor((F.col("_start") - 1) / seq_len), F.lit(0)), F.floor((F.col("_end") - 1) / seq_len))
-    slices = placed.where(F.col("_len") > 0).select(F.explode(F.transform(reached, part)).alias("_p")).select("_p.*").where(F.col("window") < n_windows)
-    joined = slices.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("_p")) \
+    # Windows first .. last touch the document; from..to lie in it as a whole, with their last target.
+    first, last = F.greatest(F.floor((F.col("_start") - 1) / seq_len), F.lit(0)), F.floor((F.col("_end") - 1) / seq_len)
+    start, end = F.ceil(F.col("_start") / seq_len), F.floor((F.col("_end") - 1) / seq_len) - 1
+    inner = F.when(start <= end, F.sequence(start, end))
+    outer = F.when(start <= end, F.filter(F.array_distinct(F.array(first, start - 1, end + 1, last)), lambda w: ((w < start) | (w > end)) & (w >= first))) \
+        .otherwise(F.sequence(first, last))
+    cut = lambda windows: placed.select(F.explode(F.transform(windows, part)).alias("_p")).select("_p.*").where(F.col("window") < n_windows)
+    joined = cut(outer).groupBy("window").agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("_p")) \
         .select("window", F.flatten(F.transform("_p", lambda p: p["tokens"])).alias("_w"))
-    return joined.select("window", F.slice("_w", 1, seq_len).alias("inputs"), F.slice("_w", 2, seq_len).alias("targets"))
+    whole = cut(inner).select("window", F.col("tokens").alias("_w")).unionByName(joined).withColumn("_w", F.col("_w").cast("array<bigint>"))
+    return whole.select("window", F.slice("_w", 1, seq_len).alias("inputs"), F.slice("_w", 2, seq_len).alias("targets"))
 
 
 def chunk_sequences(docs: DataFrame, key: str, ids: str, max_len: int) -> DataFrame:
