@@ -9,7 +9,7 @@ user-by-catalogue pairs are never formed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from furrow.functions.hashing import keyed_text, md5_unit
+from furrow.functions.joins import spread
 from furrow.functions.ordinal import with_global_row_number
 from furrow.functions.topk import top_k_per_group
 from furrow.session import cut_lineage, saved
@@ -137,18 +138,21 @@ def unrated_position(rank: Column, gaps: Column, n_items: int) -> Column:
     return F.aggregate(steps, start, lambda at, step: F.struct(at["rank"].alias("rank"), taken(at, step).alias("passed")), lambda at: at["rank"] + at["passed"])
 
 
-def draw_unrated(draws: DataFrame, rated: DataFrame, n_items: int, user: str, seed: int, draw_key: list[Column]) -> DataFrame:
-    """Uniform unrated items with replacement, one per row of ``draws`` (keyed by ``draw_key``).
+def draw_unrated(users: DataFrame, rated: DataFrame, n_items: int, user: str, seed: int, wanted: Column, draw_key: Callable[[Column], list[Column]]) -> DataFrame:
+    """Uniform unrated items with replacement, one for each element of the array ``wanted`` (keyed by ``draw_key``).
 
     For a user with ``c`` rated items, ``r`` is drawn below ``M - c`` and
-    mapped to the r-th unrated catalogue position.  Adds ``_pos``.
+    mapped to the r-th unrated catalogue position.  Adds ``_draws``, an array
+    of structs ``draw, _pos``: a user's rated items stay in one row, however
+    many draws there are.
     """
     gaps = rated.select(user, "_c", F.transform("_rated", lambda p, i: p - i).alias("_gaps"))
-    joined = draws.join(gaps, user, "left").withColumn("_gaps", F.coalesce("_gaps", F.array().cast("array<bigint>"))) \
+    joined = spread(users, user).join(gaps, user, "left").withColumn("_gaps", F.coalesce("_gaps", F.array().cast("array<bigint>"))) \
         .withColumn("_c", F.coalesce("_c", F.lit(0)))
     free = F.lit(n_items) - F.col("_c")
-    r = F.floor(md5_unit(keyed_text(seed, F.col(user), *draw_key)) * free).cast("bigint")
-    return joined.where(free > 0).withColumn("_pos", unrated_position(r, F.col("_gaps"), n_items)).drop("_gaps", "_c")
+    rank = lambda draw: F.floor(md5_unit(keyed_text(seed, F.col(user), *draw_key(draw))) * free).cast("bigint")
+    draws = F.transform(wanted, lambda d: F.struct(d.alias("draw"), unrated_position(rank(d), F.col("_gaps"), n_items).alias("_pos")))
+    return joined.where(free > 0).withColumn("_draws", draws).drop("_gaps", "_c")
 
 
 def negatives_training(ratings: DataFrame, catalogue: DataFrame, num_neg: int, epochs: int, seed: int,
@@ -159,31 +163,33 @@ def negatives_training(ratings: DataFrame, catalogue: DataFrame, num_neg: int, e
     """
     n_items = catalogue.count()
     rated = rated_positions(ratings, catalogue, user, item)
-    pos = ratings.select(user, F.col(item).cast("string").alias("positive_item")).distinct()
-    draws = pos.select(user, "positive_item",
-                       F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")) \
-        .withColumn("neg_no", F.explode(F.sequence(F.lit(0), F.lit(num_neg - 1))))
-    drawn = draw_unrated(draws, rated, n_items, user, seed, [F.col("positive_item"), F.col("epoch"), F.col("neg_no")])
-    return drawn.join(catalogue, "_pos").select(user, F.col(item), "epoch", "neg_no", "positive_item")
+    positives = ratings.groupBy(user).agg(F.collect_set(F.col(item).cast("string")).alias("_items"))
+    times = F.array(*[F.struct(F.lit(e).alias("epoch"), F.lit(n).alias("neg_no")) for e in range(epochs) for n in range(num_neg)])
+    wanted = F.flatten(F.transform("_items", lambda i: F.transform(times, lambda t: F.struct(t["epoch"].alias("epoch"), t["neg_no"].alias("neg_no"), i.alias("positive_item")))))
+    drawn = draw_unrated(positives, rated, n_items, user, seed, wanted, lambda d: [d["positive_item"], d["epoch"], d["neg_no"]])
+    return drawn.select(user, F.explode("_draws").alias("_d")).select(user, "_d.draw.*", "_d._pos").join(catalogue, "_pos") \
+        .select(user, F.col(item), "epoch", "neg_no", "positive_item")
 
 
 def eval_candidates(held_out: DataFrame, ratings: DataFrame, catalogue: DataFrame, num_neg: int, seed: int,
                     user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """Per user, ``num_neg`` random unrated items plus the held-out item.
+    """Per user, ``num_neg`` random unrated items plus the held-out item, which ``ratings`` holds.
 
     Repeated draws of the same item are kept but flagged ``is_duplicate``
     (after the first), so they can be masked; the positive is never drawn.
     """
     n_items = catalogue.count()
     rated = rated_positions(ratings, catalogue, user, item)
-    draws = held_out.select(user).distinct().withColumn("candidate_no", F.explode(F.sequence(F.lit(0), F.lit(num_neg - 1))))
-    drawn = draw_unrated(draws, rated, n_items, user, seed, [F.col("candidate_no")]).join(catalogue, "_pos") \
-        .select(user, F.col(item), "candidate_no", F.lit(False).alias("is_positive"))
+    drawn = draw_unrated(held_out.select(user).distinct(), rated, n_items, user, seed, F.sequence(F.lit(0), F.lit(num_neg - 1)), lambda d: [d])
+    # In the order of places and draws, a repeated draw follows an equal one.
+    ordered = drawn.select(user, F.sort_array(F.transform("_draws", lambda d: F.struct(d["_pos"].alias("_pos"), d["draw"].alias("candidate_no")))).alias("_o"))
+    flagged = F.transform("_o", lambda d, i: F.struct(d["_pos"].alias("_pos"), d["candidate_no"].alias("candidate_no"),
+                                                      F.coalesce(F.get(F.col("_o"), i - 1)["_pos"] == d["_pos"], F.lit(False)).alias("is_duplicate")))
+    negatives = ordered.select(user, F.explode(flagged).alias("_d")).select(user, "_d.*").join(catalogue, "_pos") \
+        .select(user, F.col(item), "candidate_no", F.lit(False).alias("is_positive"), "is_duplicate")
     positives = held_out.select(user, F.col(item).cast("string").alias(item), F.lit(num_neg).alias("candidate_no"),
-                                F.lit(True).alias("is_positive"))
-    both = drawn.unionByName(positives)
-    w = Window.partitionBy(user, item).orderBy("candidate_no")
-    return both.withColumn("is_duplicate", F.row_number().over(w) > 1)
+                                F.lit(True).alias("is_positive"), F.lit(False).alias("is_duplicate"))
+    return negatives.unionByName(positives)
 
 
 def negatives_distinct(ratings: DataFrame, catalogue: DataFrame, ratio: float, seed: int,
@@ -205,8 +211,8 @@ def negatives_distinct(ratings: DataFrame, catalogue: DataFrame, ratio: float, s
     for attempt in range(rounds):
         if pending.isEmpty():
             break
-        draws = pending.select(user, "_m", F.explode(F.sequence(F.lit(0), F.col("_m") * factor + 8)).alias("_d"))
-        drawn = draw_unrated(draws, rated, n_items, user, seed, [F.lit(attempt), F.col("_d")])
+        drawn = draw_unrated(pending, rated, n_items, user, seed, F.sequence(F.lit(0), F.col("_m") * factor + 8), lambda d: [F.lit(attempt), d]) \
+            .select(user, "_m", F.explode("_draws").alias("_d")).select(user, "_m", "_d._pos", F.col("_d.draw").alias("_d"))
         firsts = drawn.groupBy(user, "_m", "_pos").agg(F.min("_d").alias("_d"))
         w = Window.partitionBy(user).orderBy("_d")
         ranked = cut_lineage(firsts.withColumn("_k", F.row_number().over(w)))
