@@ -14,9 +14,10 @@ def write_shards(df: DataFrame, path: str, num_shards: int, key: Column, seed: i
 
     Each row's shard and its place inside the shard come from a hash of the
     seed and its key, so a retried task rewrites exactly the same shard.
-    Shard ``s`` lands in the folder ``shard=s``, one file per shard.
+    Shard ``s`` lands in the folder ``shard=s``.  A large shard is written by
+    several tasks, as files whose names follow its order.
     """
     h = md5_hex_prefix(keyed_text(seed, key), 13)
     keyed = df.withColumn("_h", h).withColumn("shard", F.pmod(F.col("_h"), F.lit(num_shards)).cast("int"))
-    ordered = keyed.repartitionByRange(num_shards, "shard").sortWithinPartitions("shard", "_h").drop("_h")
+    ordered = keyed.repartitionByRange("shard", "_h").sortWithinPartitions("shard", "_h").drop("_h")
     ordered.write.mode("overwrite").partitionBy("shard").format(file_format).save(path)
