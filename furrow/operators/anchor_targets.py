@@ -2,16 +2,22 @@
 
 Anchors lie on a regular grid, so they are never listed: the overlap of a box
 with all anchors of one shape is a height for each grid row times a width for
-each grid column.  Every box finds its anchors from these two short arrays.
+each grid column.  Every box finds its anchors from these two short arrays,
+many boxes at a time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.joins import spread
 from furrow.operators.boxes import CORNERS
 
 IMAGE_SIDE = 640
@@ -22,6 +28,8 @@ RATIOS = (1.0, 2.0, 0.5)
 ANCHOR_STRIDES = 4.0
 PLACE = ["level", "row_no", "column_no", "shape"]
 DIGITS = 6
+#: How many boxes are compared with the anchors together.
+BOXES_AT_ONCE = 256
 
 
 def anchor_shapes() -> list[tuple[int, int, float, float]]:
@@ -48,24 +56,54 @@ def boxes_in_pixels(truths: DataFrame, side: int = IMAGE_SIDE) -> DataFrame:
     return placed.where("ymax > ymin and xmax > xmin")
 
 
-def _overlaps(low: str, high: str, anchor_side: str) -> Column:
-    """For every grid line of the row's level, how much of ``low .. high`` an anchor centred there covers."""
-    stride = F.pow(F.lit(2.0), F.col("level"))
-    lines = F.sequence(F.lit(0), (F.lit(IMAGE_SIDE) / stride).cast("int") - 1)
-    centre = lambda i: (i + F.lit(0.5)) * stride
-    half = F.col(anchor_side) / 2
-    return F.transform(lines, lambda i: F.greatest(F.least(F.col(high), centre(i) + half) - F.greatest(F.col(low), centre(i) - half), F.lit(0.0)))
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """``values`` to ``DIGITS`` places, halves up by their decimal form."""
+    scaled = values * 10 ** DIGITS
+    out = np.floor(scaled + 0.5) / 10 ** DIGITS
+    for at in zip(*np.nonzero(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6)):
+        out[at] = float(Decimal(repr(float(values[at]))).quantize(Decimal(1).scaleb(-DIGITS), ROUND_HALF_UP))
+    return out
+
 
+def _covered(low: np.ndarray, high: np.ndarray, level: int, side: float) -> np.ndarray:
+    """For every box and grid line of the level, how much of ``low .. high`` an anchor centred there covers."""
+    centre = (np.arange(IMAGE_SIDE // 2 ** level) + 0.5) * 2.0 ** level
+    return np.maximum(np.minimum(high[:, None], centre + side / 2) - np.maximum(low[:, None], centre - side / 2), 0.0)
 
-def _iou(covered_height: Column, covered_width: Column) -> Column:
-    shared = covered_height * covered_width
-    own = (F.col("ymax") - F.col("ymin")) * (F.col("xmax") - F.col("xmin"))
-    return F.round(shared / (own + F.col("_height") * F.col("_width") - shared), DIGITS)
 
+def anchors_of_boxes(corners: np.ndarray, min_iou: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors that overlap each box by at least ``min_iou``, and every box's claim, its first best anchor.
 
-def _first(values: Column, holds) -> Column:
-    """The first position whose value satisfies ``holds``."""
-    return F.array_position(F.transform(values, holds), True).cast("int") - 1
+    ``corners`` has a row ``ymin, xmin, ymax, xmax`` for each box.  Returns the
+    boxes' rows, the overlaps, the places (columns as ``PLACE``) and which are claims.
+    """
+    ymin, xmin, ymax, xmax = corners.T
+    own = (ymax - ymin) * (xmax - xmin)
+    everyone = np.arange(len(corners))
+    top, claim = np.full(len(corners), -1.0), np.zeros((len(corners), len(PLACE)), int)
+    found = []
+    for level, shape, height, width in anchor_shapes():
+        def iou(box: np.ndarray, covered_height: np.ndarray, covered_width: np.ndarray) -> np.ndarray:
+            shared = covered_height * covered_width
+            return _rounded(shared / (own[box][:, None] + height * width - shared))
+
+        rows, columns = _covered(ymin, ymax, level, height), _covered(xmin, xmax, level, width)
+        # Overlap grows with height and width, so the first best anchor lies in the first row that can reach the best overlap.
+        by_row = iou(everyone, rows, columns.max(axis=1, keepdims=True))
+        best, row = by_row.max(axis=1), by_row.argmax(axis=1)
+        column = iou(everyone, rows[everyone, row][:, None], columns).argmax(axis=1)
+        place = np.stack([np.full(len(row), level), row, column, np.full(len(row), shape)], axis=1)
+        # Shapes come level by level; within a level the first row, column and shape win.
+        earlier = (place[:, 0] == claim[:, 0]) & ((row < claim[:, 1]) | (row == claim[:, 1]) & (column < claim[:, 2]))
+        better = (best > top) | (best == top) & earlier
+        top[better], claim[better] = best[better], place[better]
+
+        box, row = np.nonzero(by_row >= min_iou)
+        overlap = iou(box, rows[box, row][:, None], columns[box])
+        near, column = np.nonzero(overlap >= min_iou)
+        found.append((box[near], overlap[near, column], np.stack([np.full(len(near), level), row[near], column, np.full(len(near), shape)], axis=1), np.zeros(len(near), bool)))
+    found.append((everyone, top, claim, np.ones(len(top), bool)))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def training_targets(boxes: DataFrame, min_iou: float = 0.5) -> DataFrame:
@@ -77,29 +115,22 @@ def training_targets(boxes: DataFrame, min_iou: float = 0.5) -> DataFrame:
     level, row, column and shape.  ``ty, tx`` are the distances of the centres
     in anchor sides; ``th, tw`` the logarithms of the sides' ratios.
     """
-    kinds = F.array(*[F.struct(F.lit(lv).alias("level"), F.lit(s).alias("shape"), F.lit(h).alias("_height"), F.lit(w).alias("_width"))
-                      for lv, s, h, w in anchor_shapes()])
-    box = F.struct("ann_id", "label", *CORNERS)
-    shaped = boxes.withColumn("_k", F.explode(kinds)).select("source_id", box.alias("box"), "ann_id", *CORNERS, "_k.*") \
-        .withColumn("_rows", _overlaps("ymin", "ymax", "_height")).withColumn("_columns", _overlaps("xmin", "xmax", "_width")) \
-        .withColumn("_tallest", F.array_max("_rows")).withColumn("_widest", F.array_max("_columns")) \
-        .withColumn("_best", _iou(F.col("_tallest"), F.col("_widest")))
-
-    # Overlap grows with height and width, so the first best anchor lies in the first row that can reach the best overlap.
-    row = _first(F.col("_rows"), lambda y: _iou(y, F.col("_widest")) == F.col("_best"))
-    best = shaped.withColumn("row_no", row)
-    best = best.withColumn("column_no", _first(F.col("_columns"), lambda x: _iou(F.get("_rows", F.col("row_no")), x) == F.col("_best")))
-    claims = best.groupBy("source_id", "box").agg(F.min(F.struct((-F.col("_best")).alias("_rank"), *PLACE)).alias("a")) \
-        .select("source_id", "a.*", "box", F.lit(True).alias("claimed")).withColumn("_rank", F.lit(0.0))
-
-    near = shaped.where(F.col("_best") >= min_iou).select("*", F.posexplode("_rows").alias("row_no", "_y")) \
-        .where(_iou(F.col("_y"), F.col("_widest")) >= min_iou).select("*", F.posexplode("_columns").alias("column_no", "_x"))
-    iou = _iou(F.col("_y"), F.col("_x"))
-    matches = near.where(iou >= min_iou).select("source_id", (-iou).alias("_rank"), *PLACE, "box", F.lit(False).alias("claimed"))
+    given = ["source_id", "ann_id", "label", *CORNERS]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BOXES_AT_ONCE):
+                some = batch.slice(start, BOXES_AT_ONCE)
+                box, overlap, places, claimed = anchors_of_boxes(np.stack([some.column(c).to_numpy(zero_copy_only=False) for c in CORNERS], axis=1), min_iou)
+                columns = [*some.take(pa.array(box)).columns, *[pa.array(p, pa.int32()) for p in places.T], pa.array(np.where(claimed, 0.0, -overlap)), pa.array(claimed)]
+                yield pa.RecordBatch.from_arrays(columns, [*given, *PLACE, "_rank", "claimed"])
+
+    kinds = ", ".join([f"{c} {boxes.schema[c].dataType.simpleString()}" for c in given] + [f"{c} int" for c in PLACE])
+    candidates = spread(boxes.select(*given), "source_id", "ann_id").mapInArrow(find, f"{kinds}, _rank double, claimed boolean")
 
     # Claims come before matches, then the higher overlap, then the lower ann_id.
-    order = F.struct((~F.col("claimed")).alias("free"), "_rank", "box")
-    taken = claims.unionByName(matches).groupBy("source_id", *PLACE).agg(F.min(order).alias("_t")).select("source_id", *PLACE, "_t.box.*")
+    order = F.struct((~F.col("claimed")).alias("free"), "_rank", F.struct("ann_id", "label", *CORNERS).alias("box"))
+    taken = candidates.groupBy("source_id", *PLACE).agg(F.min(order).alias("_t")).select("source_id", *PLACE, "_t.box.*")
     sizes = F.create_map(*[x for lv, s, h, w in anchor_shapes() for x in (F.lit(lv * 100 + s), F.array(F.lit(h), F.lit(w)))])
     sized = taken.withColumn("_size", sizes[F.col("level") * 100 + F.col("shape")])
     stride = F.pow(F.lit(2.0), F.col("level"))
