@@ -147,7 +147,7 @@ def draw_unrated(users: DataFrame, rated: DataFrame, n_items: int, user: str, se
     many draws there are.
     """
     gaps = rated.select(user, "_c", F.transform("_rated", lambda p, i: p - i).alias("_gaps"))
-    joined = spread(users, user).join(gaps, user, "left").withColumn("_gaps", F.coalesce("_gaps", F.array().cast("array<bigint>"))) \
+    joined = spread(users.join(gaps, user, "left"), user).withColumn("_gaps", F.coalesce("_gaps", F.array().cast("array<bigint>"))) \
         .withColumn("_c", F.coalesce("_c", F.lit(0)))
     free = F.lit(n_items) - F.col("_c")
     rank = lambda draw: F.floor(md5_unit(keyed_text(seed, F.col(user), *draw_key(draw))) * free).cast("bigint")
