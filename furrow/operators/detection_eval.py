@@ -2,28 +2,35 @@
 and detection budgets (the twelve-number summary used for object detection).
 
 Matching is greedy by falling score within each (model, image, class) group,
-a bounded set of boxes handled by one vectorized pandas function.  The
-precision-recall accumulation per (model, class, setting) is a running sum
-in score order, and interpolated precision at 101 recall points comes from
-an aggregation by recall point followed by a running maximum over at most
-101 rows, so no step collects a class's detections into a list.
+a bounded set of boxes.  Every detection stays one row: what it gets under the
+forty settings of threshold and object size is one bit each.  Recall is a sum of
+these bits.  For precision the detections of a class are cut into ranges of
+score; each range counts on from the sums of those before it, so no step holds
+a class's detections as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.ordinal import with_group_running_sum
-from furrow.session import cut_lineage
+from furrow.functions.joins import spread
+from furrow.session import saved
 
 IOU_THRESHOLDS = [round(0.5 + 0.05 * i, 2) for i in range(10)]
 AREA_RANGES = [("all", 0.0, 1e10), ("small", 0.0, 32.0 ** 2), ("medium", 32.0 ** 2, 96.0 ** 2), ("large", 96.0 ** 2, 1e10)]
 MAX_DETECTIONS = [1, 10, 100]
 
-MATCH_SCHEMA = "model_version string, label bigint, det_id bigint, score double, thr int, area int, max_det int, tp int"
+#: A setting is a size range and a threshold; its number is also its bit in ``hits`` and ``shown``.
+SETTINGS = range(len(AREA_RANGES) * len(IOU_THRESHOLDS))
+CORNERS = ["ymin", "xmin", "ymax", "xmax"]
+MATCH_SCHEMA = "model_version string, label bigint, det_id bigint, score double, place int, hits bigint, shown bigint"
+POINT_SCHEMA = "model_version string, label bigint, setting int, k int, p double"
 
 
 def _ious(d: np.ndarray, g: np.ndarray, crowd: np.ndarray) -> np.ndarray:
@@ -61,37 +68,73 @@ def claims(overlaps: np.ndarray, counts: np.ndarray, crowd: np.ndarray) -> np.nd
     return found
 
 
-def match_group(dets: pd.DataFrame, truths: pd.DataFrame) -> pd.DataFrame:
-    """Outcomes of one image's detections of one class and model, for every threshold, size range and budget.
+def _numbers(boxes: pa.ListArray, names: list[str]) -> np.ndarray:
+    """Fields of all structs in a column of lists, one column each; null is NaN."""
+    fields = dict(zip([f.name for f in boxes.type.value_type], boxes.flatten().flatten()))
+    return np.column_stack([fields[n].cast(pa.float64()).to_numpy(zero_copy_only=False) for n in names])
+
+
+def match_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outcomes of detections under all settings; a row of the input is one image, class and model.
 
-    One row for each detection and setting in which it matters: ``tp`` is 1 if
-    it found a truth that counts and 0 for a false alarm.  A truth outside the
-    size range, or a crowd, excuses its detection; so does a detection's own
-    size if it found nothing.  What the first k detections get does not depend
-    on later ones, so smaller budgets are prefixes of the largest.
+    ``dets`` are in falling order of score.  A bit of ``shown`` is set where the
+    detection matters, and the same bit of ``hits`` if it found a truth that
+    counts; else it is a false alarm.  A truth outside the size range, or a
+    crowd, excuses its detection; so does a detection's own size if it found
+    nothing.  What the first k detections get does not depend on later ones, so
+    ``place``, from 0, tells the budgets to which a detection belongs.
     """
-    columns = ["model_version", "label", "det_id", "score", "thr", "area", "max_det", "tp"]
-    if dets.empty:
-        return pd.DataFrame(columns=columns)
-    dets = dets.sort_values(["score", "det_id"], ascending=[False, True]).head(max(MAX_DETECTIONS))
-    corners = dets[["ymin", "xmin", "ymax", "xmax"]].to_numpy(float)
-    size = (corners[:, 2] - corners[:, 0]) * (corners[:, 3] - corners[:, 1])
-    crowd, truth_size = truths["is_crowd"].to_numpy(bool), truths["area"].to_numpy(float)
-    overlaps = _ious(corners, truths[["ymin", "xmin", "ymax", "xmax"]].to_numpy(float), crowd)
-    matters, right = [], []
-    for area, (_, low, high) in enumerate(AREA_RANGES):
-        counts = ~crowd & (truth_size >= low) & (truth_size <= high)
-        found = claims(overlaps, counts, crowd)
-        right.append(np.append(counts, False)[found])
+    for batch in batches:
+        group, dets, truths = batch.select(["model_version", "label"]), batch.column("dets"), batch.column("truths")
+        n_dets, n_truths = (np.asarray(x.value_lengths()) for x in (dets, truths))
+        ends, truth_ends = np.cumsum(n_dets), np.cumsum(n_truths)
+        corners, true = _numbers(dets, CORNERS), _numbers(truths, [*CORNERS, "area", "is_crowd"])
+        crowd, truth_size = true[:, 5].astype(bool), true[:, 4]
+        counts = np.array([~crowd & (truth_size >= low) & (truth_size <= high) for _, low, high in AREA_RANGES])
+        hits, missed = np.zeros((len(AREA_RANGES), len(IOU_THRESHOLDS), len(corners)), bool), np.ones((len(AREA_RANGES), len(IOU_THRESHOLDS), len(corners)), bool)
+        for end, n, truth_end, m in zip(ends, n_dets, truth_ends, n_truths):
+            of, to = slice(end - n, end), slice(truth_end - m, truth_end)
+            overlaps = _ious(corners[of], true[to, :4], crowd[to])
+            if not (overlaps >= IOU_THRESHOLDS[0]).any():
+                continue
+            done = {}  # size ranges in which the same truths count have the same outcome
+            for area, counting in enumerate(counts[:, to]):
+                if (key := counting.tobytes()) not in done:
+                    done[key] = claims(overlaps, counting, crowd[to])
+                hits[area, :, of] = np.append(counting, False)[done[key]]
+                missed[area, :, of] = done[key] < 0
+        size = (corners[:, 2] - corners[:, 0]) * (corners[:, 3] - corners[:, 1])
         # Without truths an image's size is unknown: its detections are false alarms of the whole range only.
-        matters.append(right[-1] | (found < 0) & ((size >= low) & (size <= high) | np.isnan(size) & (area == 0)))
-    area, threshold, place = np.nonzero(matters)
-    hit = np.array(right)[area, threshold, place]
-    budget, row = np.nonzero(place < np.array(MAX_DETECTIONS)[:, None])
-    of = place[row]
-    return pd.DataFrame({
-        "model_version": dets["model_version"].iloc[0], "label": dets["label"].iloc[0], "det_id": dets["det_id"].to_numpy()[of], "score": dets["score"].to_numpy(float)[of],
-        "thr": threshold[row], "area": area[row], "max_det": np.array(MAX_DETECTIONS)[budget], "tp": hit[row].astype(int)}, columns=columns)
+        fits = np.array([(size >= low) & (size <= high) | np.isnan(size) & (area == 0) for area, (_, low, high) in enumerate(AREA_RANGES)])
+        bits = lambda flags: np.bitwise_or.reduce(flags.reshape(len(SETTINGS), -1).astype(np.int64) << np.array(SETTINGS)[:, None], axis=0)
+        fields = dict(zip([f.name for f in dets.type.value_type], dets.flatten().flatten()))
+        rows = group.take(pa.array(np.repeat(np.arange(batch.num_rows), n_dets)))
+        yield pa.RecordBatch.from_arrays([
+            *rows.columns, fields["det_id"], pa.array(-_numbers(dets, ["falling"])[:, 0]), pa.array(np.arange(len(corners)) - np.repeat(ends - n_dets, n_dets), pa.int32()),
+            pa.array(bits(hits)), pa.array(bits(hits | missed & fits[:, None]))], ["model_version", "label", "det_id", "score", "place", "hits", "shown"])
+
+
+def precision_points(rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+    """The best precision at or beyond each of 101 recall points that one range of a class's detections reaches.
+
+    ``before`` is one row: for each setting the hits and the detections of all
+    ranges with higher scores, and for each size range the number of truths.
+    """
+    found = [pd.DataFrame(columns=["model_version", "label", "setting", "k", "p"])]
+    if len(rows) and len(before):
+        rows, start = rows.sort_values(["_unit", "det_id"]), before.iloc[0]
+        hits, shown = rows["hits"].to_numpy(), rows["shown"].to_numpy()
+        for setting in SETTINGS:
+            hit, truths = np.flatnonzero(hits >> setting & 1), start["truths"][setting // len(IOU_THRESHOLDS)]
+            if len(hit) and truths:
+                right = start["hits_before"][setting] + np.arange(1, len(hit) + 1)
+                precision = right / (start["shown_before"][setting] + np.cumsum(shown >> setting & 1)[hit])
+                point = np.minimum(np.floor(right / truths * 100 + 1e-9), 100).astype(int)
+                best = np.zeros(point[-1] + 1)
+                np.maximum.at(best, point, precision)
+                found.append(pd.DataFrame({"model_version": start["model_version"], "label": start["label"], "setting": setting, "k": np.arange(len(best)),
+                                           "p": np.maximum.accumulate(best[::-1])[::-1]}))
+    return pd.concat(found[1:] or found)
 
 
 def truth_pixels(truths: DataFrame) -> DataFrame:
@@ -109,49 +152,46 @@ def evaluate_detections(detections: DataFrame, truths: DataFrame) -> DataFrame:
         "model_version", "source_id", "label", "det_id", F.col("score").cast("double"),
         *[(F.col(c) * F.col("height" if c.startswith("y") else "width")).cast("double").alias(c)
           for c in ["ymin", "xmin", "ymax", "xmax"]])
-    # the model versions are a handful of names; each model is scored against its own copy of the truths
-    models = sorted(r[0] for r in dt.select("model_version").distinct().collect())
-    per_model = F.explode(F.array(*[F.lit(m) for m in models])) if models else F.lit(None).cast("string")
-    gt_m = gt.withColumn("model_version", per_model)
-    matched = dt.groupBy("model_version", "source_id", "label").cogroup(
-        gt_m.groupBy("model_version", "source_id", "label")).applyInPandas(
-        lambda d, g: match_group(d, g), MATCH_SCHEMA)
-
-    # non-ignored truths per (class, size range)
-    npig = gt.select("label", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("area"), ((F.col("is_crowd") == 0) & (F.col("area") >= lo) & (F.col("area") <= hi)).alias("_k"))
-        for i, (_, lo, hi) in enumerate(AREA_RANGES)])).alias("_a")).where("_a._k") \
-        .groupBy("label", F.col("_a.area").alias("area")).agg(F.count(F.lit(1)).alias("npig"))
-
-    setting = ["model_version", "label", "thr", "area", "max_det"]
-    # running true positives and detections per setting in falling score order; scores lie in (0, 1)
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("falling"), "det_id", *CORNERS))), 1, max(MAX_DETECTIONS))
+    boxes = F.sort_array(F.collect_list(F.struct("ann_id", *CORNERS, "area", "is_crowd")))
+    true = gt.groupBy("source_id", "label").agg(boxes.alias("truths"))
+    groups = dt.groupBy("model_version", "source_id", "label").agg(best.alias("dets")).join(true, ["source_id", "label"], "left") \
+        .withColumn("truths", F.coalesce("truths", F.array().cast(true.schema["truths"].dataType)))
+    # both the bounds of the score ranges and the ranges themselves read the matches
+    matched = saved(spread(groups, "source_id", "label", "model_version").mapInArrow(match_groups, MATCH_SCHEMA), "matched-detections")
+
+    # ranges of each class in falling order of score; scores lie in (0, 1)
+    group = ["model_version", "label"]
     unit = F.least(F.greatest(F.lit(1.0) - F.col("score"), F.lit(0.0)), F.lit(1.0 - 1e-12))
-    # the matching is the expensive step and the running sums read it several times: materialize it once
-    matched = cut_lineage(matched.withColumn("_one", F.lit(1)))
-    counted = with_group_running_sum(matched, setting, unit, [F.col("det_id")], F.col("tp"), "_tp")
-    curve = with_group_running_sum(counted, setting, unit, [F.col("det_id")], F.col("_one"), "_n") \
-        .join(npig, ["label", "area"]).withColumn("precision", F.col("_tp") / F.col("_n")) \
-        .withColumn("recall", F.col("_tp") / F.col("npig"))
-    top_point = F.least(F.floor(F.col("recall") * 100 + 1e-9), F.lit(100)).cast("int")
-    best_at = curve.groupBy(*setting, top_point.alias("k")).agg(F.max("precision").alias("p"))
-    points = best_at.select(*setting, F.explode(F.sequence(F.lit(0), F.col("k"))).alias("k"), "p") \
-        .groupBy(*setting, "k").agg(F.max("p").alias("p"))
-    ap = points.groupBy(*setting).agg((F.sum("p") / 101.0).alias("ap"))
-    ar = curve.groupBy(*setting).agg(F.max("recall").alias("ar"))
-    # every (class, setting) with truths counts, with AP and AR 0 when nothing matched
-    grid = npig.withColumn("model_version", per_model).select("model_version", "label", "area", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("thr"), F.lit(m).alias("max_det")) for t in range(len(IOU_THRESHOLDS)) for m in MAX_DETECTIONS
-    ])).alias("_s")).select("model_version", "label", "area", "_s.thr", "_s.max_det")
-    per = grid.join(ap, setting, "left").join(ar, setting, "left").fillna(0.0, ["ap", "ar"])
-
-    def metric(name, stat, area, max_det, thr=None):
-        cond = (F.col("area") == area) & (F.col("max_det") == max_det)
-        if thr is not None:
-            cond = cond & (F.col("thr") == thr)
-        return F.avg(F.when(cond, F.col(stat))).alias(name)
+    ranges = saved(matched.withColumn("_unit", unit).repartitionByRange(*group, "_unit", "det_id").withColumn("_part", F.spark_partition_id()), "score-ranges")
+    total = lambda bits, n: F.array(*[F.sum(F.when(F.col("place") < n, F.getbit(bits, F.lit(i))).otherwise(0)) for i in SETTINGS])
+    sums = saved(ranges.groupBy(*group, "_part").agg(total("shown", 100).alias("shown"), *[total("hits", n).alias(f"hits{n}") for n in MAX_DETECTIONS]), "range-sums")
+    above = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda name: F.array(*[F.coalesce(F.sum(F.col(name)[i]).over(above), F.lit(0)) for i in SETTINGS])
+
+    # truths that count, for each size range
+    truths = gt.groupBy("label").agg(F.array(*[
+        F.count(F.when((F.col("is_crowd") == 0) & (F.col("area") >= low) & (F.col("area") <= high), 1)) for _, low, high in AREA_RANGES]).alias("truths"))
+    before = sums.select(*group, "_part", earlier("hits100").alias("hits_before"), earlier("shown").alias("shown_before")).join(truths, "label")
+    points = ranges.groupBy(*group, "_part").cogroup(before.groupBy(*group, "_part")).applyInPandas(precision_points, POINT_SCHEMA)
+    ap = points.groupBy(*group, "setting", "k").agg(F.max("p").alias("p")).groupBy(*group, "setting").agg((F.sum("p") / 101.0).alias("ap"))
+
+    # every class and setting with truths counts, with AP and AR 0 when nothing matched; the model versions are a handful of names
+    models = sorted(r[0] for r in sums.select("model_version").distinct().collect())
+    per_model = F.explode(F.array(*[F.lit(m) for m in models])) if models else F.lit(None).cast("string")
+    found = sums.select(*group, F.posexplode(F.arrays_zip(*[f"hits{n}" for n in MAX_DETECTIONS])).alias("setting", "_h")) \
+        .groupBy(*group, "setting").agg(*[F.sum(f"_h.hits{n}").alias(f"hits{n}") for n in MAX_DETECTIONS])
+    grid = truths.withColumn("model_version", per_model).withColumn("setting", F.explode(F.array(*map(F.lit, SETTINGS)))) \
+        .withColumn("area", F.floor(F.col("setting") / len(IOU_THRESHOLDS)).cast("int")).withColumn("_n", F.get("truths", F.col("area"))).where(F.col("_n") > 0)
+    per = grid.join(found, [*group, "setting"], "left").join(ap, [*group, "setting"], "left").fillna(0.0, ["ap"]) \
+        .withColumns({f"ar{n}": F.coalesce(F.col(f"hits{n}") / F.col("_n"), F.lit(0.0)) for n in MAX_DETECTIONS})
+
+    def metric(name: str, stat: str, area: int, threshold: int | None = None):
+        wanted = F.col("area") == area if threshold is None else F.col("setting") == area * len(IOU_THRESHOLDS) + threshold
+        return F.avg(F.when(wanted, F.col(stat))).alias(name)
 
     return per.groupBy("model_version").agg(
-        metric("ap", "ap", 0, 100), metric("ap50", "ap", 0, 100, 0), metric("ap75", "ap", 0, 100, 5),
-        metric("ap_small", "ap", 1, 100), metric("ap_medium", "ap", 2, 100), metric("ap_large", "ap", 3, 100),
-        metric("ar1", "ar", 0, 1), metric("ar10", "ar", 0, 10), metric("ar100", "ar", 0, 100),
-        metric("ar_small", "ar", 1, 100), metric("ar_medium", "ar", 2, 100), metric("ar_large", "ar", 3, 100))
+        metric("ap", "ap", 0), metric("ap50", "ap", 0, 0), metric("ap75", "ap", 0, 5),
+        metric("ap_small", "ap", 1), metric("ap_medium", "ap", 2), metric("ap_large", "ap", 3),
+        metric("ar1", "ar1", 0), metric("ar10", "ar10", 0), metric("ar100", "ar100", 0),
+        metric("ar_small", "ar100", 1), metric("ar_medium", "ar100", 2), metric("ar_large", "ar100", 3))
