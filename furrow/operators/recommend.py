@@ -281,8 +281,21 @@ def best_of_block(users: pa.Table, items: pa.Table, k: int, exclude_same_id: boo
         yield from pa.table({"u": users["u"].take(pa.array(row + start)), "i": items["i"].take(pa.array(column)), "score": -cost[row, column]}).to_batches()
 
 
+def block_counts(n_users: int, n_items: int, cores: int, block_size: int = 262_144) -> tuple[int, int]:
+    """How many blocks users and items are cut into.
+
+    Every block is sent once for each block of the other side, so blocks are as
+    large as a task's memory allows.  If that gives fewer pairs of blocks than
+    twice the cores, they are cut further in the way that sends the least.
+    """
+    users, items = max(1, math.ceil(n_users / block_size)), max(1, math.ceil(n_items / block_size))
+    most = max(items, min(2 * cores, math.ceil(n_items / 16_384)))
+    cuts = [(max(users, min(math.ceil(2 * cores / i), math.ceil(n_users / 256))), i) for i in range(items, most + 1)]
+    return min(cuts, key=lambda cut: (cut[0] * cut[1] < 2 * cores, n_users * cut[1] + n_items * cut[0]))
+
+
 def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item: str, vec: str,
-                    exclude_same_id: bool = True, block_size: int = 16_384, known: str | None = None) -> DataFrame:
+                    exclude_same_id: bool = True, block_size: int = 262_144, known: str | None = None) -> DataFrame:
     """Top ``k`` items per user by dot product of embedding vectors, highest first (ties: smaller item id).
 
     A blocked matrix product: users and items are cut into hash blocks of at
@@ -295,10 +308,7 @@ def recommend_top_k(users: DataFrame, items: DataFrame, k: int, user: str, item:
     of items that are not recommended to the user.
     """
     n_users, n_items = users.count(), items.count()
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    # Every block is sent once for each block of the other side; small inputs are cut further to keep all cores busy.
-    nib = max(1, math.ceil(n_items / block_size))
-    nub = max(1, math.ceil(n_users / block_size), min(math.ceil(2 * cores / nib), math.ceil(n_users / 256)))
+    nub, nib = block_counts(n_users, n_items, users.sparkSession.sparkContext.defaultParallelism, block_size)
     user_type, item_type = users.schema[user].dataType.simpleString(), items.schema[item].dataType.simpleString()
     seen = F.col(known) if known else F.array().cast(f"array<{item_type}>")
     us = users.select(F.col(user).alias("u"), F.col(vec).alias("v"), seen.alias("seen"),
