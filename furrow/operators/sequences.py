@@ -44,6 +44,12 @@ def mask_sequence(df: DataFrame, key: Column, ids: str, special_ids: list[int],
     return keyed.withColumn("masked_ids", masked).withColumn("masked_labels", labels)
 
 
+def narrow_ids(ids: str, n_ids: int) -> Column:
+    """The array ``ids`` of numbers below ``n_ids`` in the smallest type that holds them, so less is moved and sorted."""
+    kind = "tinyint" if n_ids <= 1 << 7 else "smallint" if n_ids <= 1 << 15 else "int"
+    return F.col(ids).cast(f"array<{kind}>")
+
+
 def pack_stream(docs: DataFrame, key: str, ids: str, eod_id: int, seq_len: int) -> DataFrame:
     """Concatenate every document's ids (in ``key`` order) with an end-of-document id after each,
     and cut the stream into windows of ``seq_len`` inputs with targets shifted by one.

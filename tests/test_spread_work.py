@@ -2,10 +2,13 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
+from furrow.operators import sequences
 from furrow.operators.boxes import anchor_grid
 from furrow.operators.shards import write_shards
+from furrow.plans import documents
 
 
 def test_anchors_of_few_images_are_made_by_many_tasks(spark):
@@ -24,3 +27,21 @@ def test_a_large_shard_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert all(len(glob.glob(str(tmp_path / f"out/shard={s}/part-*"))) > 1 for s in (0, 1))
     assert spark.read.parquet(str(tmp_path / "out")).select("id").distinct().count() == 4000
+
+
+@pytest.mark.parametrize("job", [documents.pack_token_stream])
+def test_streams_move_ids_in_a_small_type_and_return_whole_numbers(spark, tmp_path, monkeypatch, job):
+    # Made-up texts, long enough for some windows.
+    texts = [(i, "some words about nothing " * 40) for i in range(3)] + [(3, None), (4, "")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    moved, packed = [], sequences.pack_stream
+    monkeypatch.setattr(sequences, "pack_stream", lambda docs, key, ids, *rest: moved.append(docs.schema[ids].dataType.elementType.simpleString()) or packed(docs, key, ids, *rest))
+    windows = job(spark, str(tmp_path))
+    assert moved[0] in ("tinyint", "smallint")
+    assert windows.schema["inputs"].dataType.elementType.simpleString() == "bigint" and windows.count() > 2
+
+
+def test_narrow_ids_hold_the_highest_id(spark):
+    for n_ids, kind in ((128, "tinyint"), (129, "smallint"), (32768, "smallint"), (32769, "int")):
+        narrow = spark.createDataFrame([([0, n_ids - 1],)], "ids array<bigint>").select(sequences.narrow_ids("ids", n_ids).alias("ids"))
+        assert narrow.schema["ids"].dataType.elementType.simpleString() == kind and narrow.first()["ids"] == [0, n_ids - 1]
