@@ -29,7 +29,7 @@ def test_a_large_shard_is_written_by_several_tasks(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).select("id").distinct().count() == 4000
 
 
-@pytest.mark.parametrize("job", [documents.pack_token_stream])
+@pytest.mark.parametrize("job", [documents.pack_token_stream, documents.char_sequences])
 def test_streams_move_ids_in_a_small_type_and_return_whole_numbers(spark, tmp_path, monkeypatch, job):
     # Made-up texts, long enough for some windows.
     texts = [(i, "some words about nothing " * 40) for i in range(3)] + [(3, None), (4, "")]
