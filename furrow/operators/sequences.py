@@ -7,41 +7,85 @@ so a re-run or a retried task produces the same instances.
 
 from __future__ import annotations
 
+import hashlib
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from furrow.functions.hashing import keyed_text, md5_hex_prefix, md5_unit
+from furrow.functions.hashing import TWO_POW_32
 from furrow.functions.ordinal import with_prefix_sum
 
 
+#: How many sequences a Python worker masks before it passes them on.
+SEQUENCES_AT_ONCE = 1000
+
+
+def _md5(text: str) -> str:
+    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+
+
+def hashed_unit(text: str) -> float:
+    """The draw in [0, 1) that ``md5_unit`` makes from the same text."""
+    return int(_md5(text)[:8], 16) / TWO_POW_32
+
+
+def _hashed_order(start: str, places: Iterable[int], end: str = "") -> list[int]:
+    """``places`` in the order of the hashes of their texts, as ``md5_hex_prefix`` with 13 digits sorts them."""
+    return [p for _, p in sorted((_md5(f"{start}{p}{end}")[:13], p) for p in places)]
+
+
+def _with_masked(df: DataFrame, key: Column, ids: str, places: str, masked: str,
+                 mask: Callable[[str, list[int]], tuple[list[int], list[int]]]) -> DataFrame:
+    """Add the sorted masked ``places`` of every sequence, and its ids after masking as ``masked``.
+
+    ``mask`` takes the key as text and the ids, and returns the places and the new ids there.
+    """
+    columns, at = df.columns, df.columns.index(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SEQUENCES_AT_ONCE):
+                part = batch.slice(start, SEQUENCES_AT_ONCE)
+                rows = part.column(at)
+                bounds = np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())])
+                old = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                new, found = old.copy(), []
+                for name, low, high in zip(part.column(len(columns)).to_pylist(), bounds, bounds[1:]):
+                    chosen, changed = mask(name, old[low:high].tolist())
+                    new[[low + p for p in chosen]] = changed
+                    found.append(chosen)
+                after = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(new), mask=rows.is_null())
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, pa.list_(pa.int32())), after], [*columns, places, masked])
+
+    added = [StructField(places, ArrayType(IntegerType())), StructField(masked, ArrayType(LongType()))]
+    return df.withColumn("_key", key.cast("string")).mapInArrow(run, StructType([*df.schema.fields, *added]))
+
+
 def mask_sequence(df: DataFrame, key: Column, ids: str, special_ids: list[int], mask_id: int, vocab_size: int,
                   seed: int, rate: float = 0.15, max_predictions: int = 20) -> DataFrame:
     """Choose ``min(max_predictions, max(1, round(rate * n)))`` non-special positions per sequence.
 
     Chosen positions are the candidates with the smallest keyed hash; each
     becomes the mask id with probability 0.8, stays with 0.1, or becomes a
-    random id with 0.1.  Adds ``masked_ids``, ``masked_positions`` (sorted)
+    random id with 0.1.  Adds ``masked_positions`` (sorted), ``masked_ids``
     and ``masked_labels`` (the original ids).
     """
-    specials = F.array(*[F.lit(s).cast("bigint") for s in special_ids])
-    positions = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)))
-    candidates = F.filter(positions, lambda p: ~F.array_contains(specials, F.element_at(F.col(ids), p + 1).cast("bigint"))
-                          & (F.size(ids) > 0))
-    n_pick = F.least(F.lit(max_predictions), F.greatest(F.lit(1), F.bround(F.size(ids) * rate).cast("int")))
-    ranked = F.transform(candidates, lambda p: F.struct(md5_hex_prefix(keyed_text(seed, key, p), 13).alias("h"), p.alias("p")))
-    chosen = F.array_sort(F.transform(F.slice(F.array_sort(ranked), 1, n_pick), lambda s: s["p"]))
-    keyed = df.withColumn("masked_positions", F.when(F.size(candidates) > 0, chosen).otherwise(F.array().cast("array<int>")))
-
-    def replace(i, p):
-        u = md5_unit(keyed_text(seed, key, p, "how"))
-        rand_id = F.floor(md5_unit(keyed_text(seed, key, p, "id")) * vocab_size).cast("bigint")
-        original = F.element_at(F.col(ids), i + 1).cast("bigint")
-        hit = F.array_contains(F.col("masked_positions"), i)
-        return F.when(~hit, original).when(u < 0.8, F.lit(mask_id).cast("bigint")).when(u < 0.9, original).otherwise(rand_id)
-
-    masked = F.transform(F.col(ids), lambda x, i: replace(i, i))
+    specials = frozenset(special_ids)
+
+    def mask(name: str, tokens: list[int]) -> tuple[list[int], list[int]]:
+        start = f"{seed}:{name}:"
+        n_pick = min(max_predictions, max(1, round(len(tokens) * rate)))
+        chosen = sorted(_hashed_order(start, (p for p, t in enumerate(tokens) if t not in specials))[:n_pick])
+        draws = [hashed_unit(f"{start}{p}:how") for p in chosen]
+        return chosen, [mask_id if u < 0.8 else tokens[p] if u < 0.9 else int(hashed_unit(f"{start}{p}:id") * vocab_size) for p, u in zip(chosen, draws)]
+
     labels = F.transform("masked_positions", lambda p: F.element_at(F.col(ids), p + 1).cast("bigint"))
-    return keyed.withColumn("masked_ids", masked).withColumn("masked_labels", labels)
+    return _with_masked(df, key, ids, "masked_positions", "masked_ids", mask).withColumn("masked_labels", labels)
 
 
 def narrow_ids(ids: str, n_ids: int) -> Column:
@@ -99,22 +143,20 @@ def mask_spans(df: DataFrame, key: Column, ids: str, mask_id: int, seed: int, ra
     """
     weights = [1.0 / n for n in range(1, max_gram + 1)]
     steps = [sum(weights[:n]) / sum(weights) for n in range(1, max_gram)]
-    n_tok = F.size(ids)
-    goal = F.bround(n_tok * rate).cast("int")
-    shuffled = F.array_sort(F.transform(F.sequence(F.lit(0), n_tok - 1), lambda p: F.struct(
-        md5_hex_prefix(keyed_text(seed, key, p, "at"), 13).alias("h"), p.alias("p"))))
-    # Of twice as many starts as the goal, fewer than the goal can be masked when their turn comes.
-    starts = F.transform(F.slice(shuffled, 1, 2 * goal), lambda s: s["p"])
-
-    def step(masked, first):
-        u = md5_unit(keyed_text(seed, key, first, "len"))
-        length = F.lit(1) + sum((u >= c).cast("int") for c in steps)
-        following = F.coalesce(F.array_min(F.filter(masked, lambda p: p > first)), n_tok)
-        take = F.least(length, goal - F.size(masked), following - first)
-        return F.when(F.array_contains(masked, first) | (take <= 0), masked).otherwise(F.concat(masked, F.sequence(first, first + take - 1)))
-
-    none = F.array().cast("array<int>")
-    chosen = F.when(goal > 0, F.array_sort(F.aggregate(starts, none, step))).otherwise(none)
-    masked = F.transform(F.col(ids), lambda x, i: F.when(F.array_contains("span_positions", i), F.lit(mask_id).cast("bigint"))
-                         .otherwise(x.cast("bigint")))
-    return df.withColumn("span_positions", chosen).withColumn("span_masked_ids", masked)
+
+    def mask(name: str, tokens: list[int]) -> tuple[list[int], list[int]]:
+        start, goal = f"{seed}:{name}:", round(len(tokens) * rate)
+        masked: set[int] = set()
+        for first in _hashed_order(start, range(len(tokens)), ":at") if goal else ():
+            if len(masked) == goal:
+                break
+            if first in masked:
+                continue
+            length = 1 + bisect_right(steps, hashed_unit(f"{start}{first}:len"))
+            for p in range(first, min(first + length, first + goal - len(masked), len(tokens))):
+                if p in masked:
+                    break
+                masked.add(p)
+        return sorted(masked), [mask_id] * len(masked)
+
+    return _with_masked(df, key, ids, "span_positions", "span_masked_ids", mask)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from furrow.functions.text import basic_words
 from furrow.operators.wordpiece import segment_words
 
@@ -53,3 +55,31 @@ def test_mask_spans_reach_goal_without_overlap(spark):
         pos = list(r.span_positions)
         assert pos == sorted(set(pos)) and len(pos) == goal and all(0 <= p < len(r.ids) for p in pos)
         assert [i for i, (a, b) in enumerate(zip(r.ids, r.span_masked_ids)) if a != b] == pos
+
+
+def test_word_counts_hand_on_each_word_once_for_a_few_texts(spark):
+    from furrow.operators.text import word_counts
+
+    # Made-up texts: accents, punctuation, a control character between letters, and none at all.
+    texts = [("Café, café!  it\x1cs 中文 " * 50,), ("cafe cafe",), (None,), ("",)]
+    rows = word_counts(spark.createDataFrame(texts, "text string").coalesce(1), "text").collect()
+    assert {r.word: r.n for r in rows} == {"cafe": 102, ",": 50, "!": 50, "its": 50, "中": 50, "文": 50}
+    assert len(rows) == 6
+
+
+def test_hashed_unit_is_the_draw_of_the_column_function(spark):
+    from furrow.functions.hashing import md5_unit
+    from furrow.operators.sequences import hashed_unit
+
+    rows = spark.createDataFrame([(f"0:é{i}:how",) for i in range(50)], "t string").select("t", md5_unit(F.col("t")).alias("u")).collect()
+    assert all(hashed_unit(r.t) == r.u for r in rows)
+
+
+def test_masking_keeps_missing_and_empty_sequences(spark):
+    from furrow.operators.sequences import mask_sequence, mask_spans
+
+    seqs = spark.createDataFrame([("a", None), ("b", []), ("c", [7] * 20)], "k string, ids array<int>").coalesce(1)
+    for masked, places, ids in ((mask_sequence(seqs, F.col("k"), "ids", [1], 4, 1000, seed=0), "masked_positions", "masked_ids"),
+                                (mask_spans(seqs, F.col("k"), "ids", 4, seed=0), "span_positions", "span_masked_ids")):
+        found = {r.k: (r[places], r[ids]) for r in masked.collect()}
+        assert found["a"] == ([], None) and found["b"] == ([], []) and len(found["c"][0]) == 3 and len(found["c"][1]) == 20
