@@ -2,37 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.hashing import keyed_text, md5_unit
-from furrow.functions.ordinal import with_global_row_number
+from furrow.functions.ordinal import with_prefix_sum
+from furrow.operators.sequences import hashed_unit
+from furrow.operators.text import TEXTS_AT_ONCE
 from furrow.session import saved
 
 
-def _cuts(doc_id: Column, ends: Column, target: int, seed: int, others: bool) -> Column:
-    """Where a document's sentences are cut: structs ``start, middle, end, random`` of sentence places.
+def _cuts(name: str, ends: list[int], target: int, seed: int, others: bool) -> Iterator[tuple[int, int, int, bool]]:
+    """Where a document's sentences are cut: ``start, middle, end`` as sentence places, and ``random``.
 
     ``ends`` holds the running sums of the sentences' pieces.  Each step reads
     on until ``target`` pieces are reached.  If the second segment will come
     from elsewhere, the next step starts at the first sentence not used.
     """
-    count = F.size(ends)
-    draw = lambda at, name: md5_unit(keyed_text(seed, F.concat_ws(":", doc_id, at), name))
-    none = F.array().cast("array<struct<start:int,middle:int,end:int,random:boolean>>")
+    at = 0
+    while at < len(ends):
+        end = max(at + 1, bisect_right(ends, (ends[at - 1] if at else 0) + target, at))
+        draw = lambda what: hashed_unit(f"{seed}:{name}{at}:{what}")
+        middle = at + 1 + int(draw("split") * (end - at - 1))
+        random = others and (end - at == 1 or draw("next") < 0.5)
+        yield at, middle, end, random
+        at = middle if random else end
+
+
+def _cut_runs(docs: DataFrame, target: int, seed: int, others: bool) -> DataFrame:
+    """``doc_id, chunk_no, is_random_next, a, rest`` and the document's number of runs, ``_own``."""
+    def joined(flat: np.ndarray, parts: list[tuple[int, int]]) -> pa.ListArray:
+        ends = np.cumsum([0, *(high - low for low, high in parts)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([flat[:0], *(flat[low:high] for low, high in parts)])))
 
-    def step(state: Column, _: Column) -> Column:
-        at = state["at"]
-        read = F.coalesce(F.get(ends, at - 1), F.lit(0))
-        # every sentence has a piece, so the target is reached within as many sentences
-        within = F.filter(F.slice(ends, at + 1, target), lambda e: e - read <= target)
-        end = at + F.greatest(F.size(within), F.lit(1))
-        middle = F.when(end - at > 1, at + 1 + F.floor(draw(at, "split") * (end - at - 1)).cast("int")).otherwise(end)
-        random = F.lit(others) & ((end - at == 1) | (draw(at, "next") < 0.5))
-        cut = F.struct(at.alias("start"), middle.alias("middle"), end.alias("end"), random.alias("random"))
-        return F.when(at >= count, state).otherwise(F.struct(F.when(random, middle).otherwise(end).alias("at"), F.array_append(state["cuts"], cut).alias("cuts")))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                sentences = some.column(2).flatten()
+                flat, ends = sentences.flatten().to_numpy(), np.cumsum([0, *sentences.value_lengths().to_pylist()])
+                rows, a, rest, low = [], [], [], 0
+                for doc, (name, count) in enumerate(zip(some.column(1).to_pylist(), some.column(2).value_lengths().to_pylist())):
+                    at = ends[low:low + count + 1]
+                    cuts = list(_cuts(name, (at[1:] - at[0]).tolist(), target, seed, others))
+                    rows += [(doc, chunk_no, cut[3], len(cuts)) for chunk_no, cut in enumerate(cuts)]
+                    a += [(at[first], at[middle]) for first, middle, _, _ in cuts]
+                    rest += [(at[middle], at[end]) for _, middle, end, _ in cuts]
+                    low += count
+                doc, chunk_no, random, own = zip(*rows)
+                yield pa.RecordBatch.from_arrays([
+                    some.column(0).take(pa.array(doc)), pa.array(chunk_no, pa.int32()), pa.array(random), joined(flat, a), joined(flat, rest), pa.array(own, pa.int32()),
+                ], ["doc_id", "chunk_no", "is_random_next", "a", "rest", "_own"])
 
-    return F.aggregate(F.sequence(F.lit(1), count), F.struct(F.lit(0).alias("at"), none.alias("cuts")), step)["cuts"]
+    name = F.coalesce(F.concat(F.col("doc_id").cast("string"), F.lit(":")), F.lit(""))
+    ids = docs.schema["sentences"].dataType.elementType.simpleString()
+    return docs.select("doc_id", name.alias("_name"), "sentences").mapInArrow(
+        cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, chunk_no int, is_random_next boolean, a {ids}, rest {ids}, _own int")
 
 
 def sentence_pairs(docs: DataFrame, target: int, seed: int = 0) -> DataFrame:
@@ -48,16 +78,14 @@ def sentence_pairs(docs: DataFrame, target: int, seed: int = 0) -> DataFrame:
     full = docs.select("doc_id", F.filter("sentences", lambda s: F.size(s) > 0).alias("sentences")).where(F.size("sentences") > 0)
     full = saved(full, "sentences")
     others = full.select("doc_id").limit(2).count() > 1
-    sums = F.aggregate("sentences", F.array().cast("array<int>"), lambda done, s: F.array_append(done, F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + F.size(s)))
-    cut = full.withColumn("_ends", sums).select("doc_id", "sentences", F.posexplode(_cuts(F.col("doc_id"), F.col("_ends"), target, seed, others)).alias("chunk_no", "_c"))
-    part = lambda start, end: F.flatten(F.slice("sentences", F.col(f"_c.{start}") + 1, F.col(f"_c.{end}") - F.col(f"_c.{start}")))
-    runs = cut.select("doc_id", "chunk_no", F.col("_c.random").alias("is_random_next"), part("start", "middle").alias("a"), part("middle", "end").alias("rest"))
-    runs = with_global_row_number(runs, [F.col("doc_id"), F.col("chunk_no")], "_no")
+    runs = saved(_cut_runs(full, target, seed, others), "sentence-runs")
 
     # A document's runs are numbered in a row: a step past them, round the end of all runs, leads to another document.
+    last = with_prefix_sum(runs.where(F.col("chunk_no") == 0).select("doc_id", "_own"), [F.col("doc_id")], F.col("_own"), "_last")
     total = runs.count()
-    own = runs.groupBy("doc_id").agg(F.min("_no").alias("_first"), F.count("*").alias("_own"))
+    placed = runs.join(last.select("doc_id", (F.col("_last") - F.col("_own")).alias("_first")), "doc_id")
     step = F.floor(md5_unit(keyed_text(seed, F.concat_ws(":", "doc_id", "chunk_no"), "run")) * (F.lit(total) - F.col("_own")))
-    wanted = runs.join(own, "doc_id").withColumn("_want", F.when(F.col("is_random_next"), (F.col("_first") + F.col("_own") + step) % F.lit(max(total, 1))))
-    drawn = runs.select(F.col("_no").alias("_want"), F.concat("a", "rest").alias("_other"))
-    return wanted.join(drawn, "_want", "left").select("doc_id", "chunk_no", "is_random_next", "a", F.when(F.col("is_random_next"), F.col("_other")).otherwise(F.col("rest")).alias("b"))
+    wanted = placed.where("is_random_next").select("doc_id", "chunk_no", "is_random_next", "a", ((F.col("_first") + F.col("_own") + step) % F.lit(max(total, 1))).alias("_want"))
+    drawn = placed.select((F.col("_first") + F.col("chunk_no")).alias("_want"), F.concat("a", "rest").alias("b"))
+    return wanted.join(drawn, "_want", "left").drop("_want").unionByName(
+        runs.where(~F.col("is_random_next")).select("doc_id", "chunk_no", "is_random_next", "a", F.col("rest").alias("b")))
