@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.ordinal import with_prefix_sum
+from furrow.functions.text import basic_words
+from furrow.operators.text import TEXTS_AT_ONCE
+from furrow.operators.wordpiece import PieceCutter
 
 ASCII_PUNCTUATION = r"[!-/:-@\[-`{-~]"
 
@@ -114,13 +121,52 @@ def best_no_answer_threshold(articles: DataFrame, predictions: DataFrame) -> Dat
 
 # ---------------------------------------------------------------- training windows
 
-def word_offsets(text: Column) -> Column:
-    """Space-separated words of ``text`` with their 0-based start offsets: ``array<struct<word, start>>``."""
-    parts = F.split(text, " ")
-    lengths = F.transform(parts, lambda p: F.length(p) + 1)
-    starts = F.slice(F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n))),
-                     1, F.size(parts))
-    return F.filter(F.arrays_zip(parts.alias("word"), starts.alias("start")), lambda x: x["word"] != "")
+def _word_starts(text: str) -> list[tuple[int, str]]:
+    """The space-separated words of ``text`` with their 0-based start offsets."""
+    found, start = [], 0
+    for word in text.split(" "):
+        if word:
+            found.append((start, word))
+        start += len(word) + 1
+    return found
+
+
+def examples_in_pieces(examples: DataFrame, pieces: list[str]) -> DataFrame:
+    """``(qa_id, doc_ids, query_ids, tok_start, tok_end)``: context and question as piece numbers, and the answer's first and last piece.
+
+    The answer's pieces are those of the context's words that hold its first
+    and last character.  Both places are -1 if the question has no answer.
+    Examples whose context or question has no words are left out.
+    """
+    cutter = PieceCutter(pieces)
+
+    def cut(context: str | None, question: str | None, answer: str | None, start: int, impossible: bool) -> tuple[list[int], list[int], int, int]:
+        words = _word_starts(context or "")
+        # ends[i]: how many pieces the words up to the i-th have
+        ids, ends = [], [0]
+        for _, word in words:
+            for part in basic_words(word):
+                ids += cutter[part]
+            ends.append(len(ids))
+        first = last = -1
+        if not impossible and words:
+            at = lambda character: bisect_right(words, character, key=lambda w: w[0])
+            a, b = at(start), at(start + len(answer) - 1)
+            first = ends[a - 1] if a and ends[a] > ends[a - 1] else -1
+            last = ends[b] - 1 if b and ends[b] > ends[b - 1] else len(ids)
+        return ids, [i for word in basic_words(question) or [] for i in cutter[word]], first, last
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                found = zip(*(cut(*row) for row in zip(*(c.to_pylist() for c in some.columns[1:]))))
+                kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.int64())
+                yield pa.RecordBatch.from_arrays([some.column(0), *(pa.array(x, kind) for x, kind in zip(found, kinds))], ["qa_id", "doc_ids", "query_ids", "tok_start", "tok_end"])
+
+    rows = examples.where(F.col("qa_id").isNotNull()).select("qa_id", "context", "question", "answer_text", "answer_start", "is_impossible")
+    return rows.mapInArrow(cut_all, "qa_id string, doc_ids array<bigint>, query_ids array<bigint>, tok_start int, tok_end bigint") \
+        .where((F.size("doc_ids") > 0) & (F.size("query_ids") > 0))
 
 
 def window_spans(n_tokens: Column, max_len: Column, stride: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import qa, text, wordpiece
+from furrow.operators import qa
 from furrow.plans.documents import given_pieces
 from furrow.session import scratch_path
 from furrow.sources.tables import read_table
@@ -31,32 +31,8 @@ def qa_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """QA examples tokenized with the given piece vocabulary, cut into 384-piece
     windows with stride 128, answer piece spans marked."""
     examples = qa.qa_examples(read_table(spark, data_dir, "qa_articles"))
-    words = examples.select("qa_id", F.posexplode(qa.word_offsets(F.col("context"))).alias("w_no", "_w")) \
-        .select("qa_id", "w_no", F.col("_w.word").alias("raw"), F.col("_w.start").alias("w_start"))
-    pieces = text.word_lists(words, "raw", "_basic").select("qa_id", "w_no", "w_start", "raw", F.posexplode("_basic").alias("b_no", "word"))
-    questions = text.word_lists(examples.select("qa_id", "question"), "question", "_q") \
-        .select("qa_id", F.posexplode("_q").alias("pos", "word"))
-    vocab_words = pieces.select("word").unionByName(questions.select("word")).persist()
     given = given_pieces(spark, data_dir)
-    vocab = spark.createDataFrame(list(enumerate(given)), "id bigint, token string")
-    seg = wordpiece.segment_words(vocab_words, "word", vocab, max_piece=max(map(len, given)))
-    doc = pieces.join(seg, "word").groupBy("qa_id").agg(F.array_sort(F.collect_list(F.struct("w_no", "b_no", "w_start", "raw", "ids"))).alias("_d"))
-    piece_words = F.flatten(F.transform("_d", lambda d: F.transform(d["ids"], lambda _: d["w_no"])))
-    doc_ids = F.flatten(F.transform("_d", lambda d: d["ids"]))
-    q_ids = questions.join(seg, "word").groupBy("qa_id").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("_q")) \
-        .select("qa_id", F.flatten(F.transform("_q", lambda q: q["ids"])).alias("query_ids"))
-    starts = examples.select("qa_id", "answer_start", (F.col("answer_start") + F.length("answer_text") - 1).alias("answer_last"),
-                             "is_impossible")
-    word_starts = words.groupBy("qa_id").agg(F.array_sort(F.collect_list(F.struct("w_start", "w_no"))).alias("_ws"))
-    located = starts.join(word_starts, "qa_id").select(
-        "qa_id", "is_impossible",
-        F.aggregate("_ws", F.lit(-1), lambda acc, w: F.when(w["w_start"] <= F.col("answer_start"), w["w_no"]).otherwise(acc)).alias("_aw"),
-        F.aggregate("_ws", F.lit(-1), lambda acc, w: F.when(w["w_start"] <= F.col("answer_last"), w["w_no"]).otherwise(acc)).alias("_bw"))
-    tokens = doc.select("qa_id", doc_ids.alias("doc_ids"), piece_words.alias("_pw")).join(located, "qa_id").join(q_ids, "qa_id")
-    first_of = F.array_position("_pw", F.col("_aw")) - 1
-    last_of = F.size("_pw") - F.array_position(F.reverse("_pw"), F.col("_bw"))
-    ready = tokens.withColumn("tok_start", F.when(F.col("is_impossible"), -1).otherwise(first_of.cast("int"))) \
-        .withColumn("tok_end", F.when(F.col("is_impossible"), -1).otherwise(last_of.cast("int")))
+    ready = qa.examples_in_pieces(examples, given)
     return qa.training_windows(ready, 384, 128, 64, given.index("[CLS]"), given.index("[SEP]"))
 
 

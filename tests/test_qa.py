@@ -114,3 +114,16 @@ def test_training_windows_mark_answers(spark, sf_small):
             assert r.start_position <= r.end_position < len(r.input_ids) - 1
     answered = out[(out.start_position > 0)]
     assert answered.qa_id.nunique() >= 0.9 * (~ex.is_impossible).sum()
+
+
+def test_examples_in_pieces_are_cut_without_joins(spark):
+    from furrow.operators.qa import examples_in_pieces
+
+    pieces = ["[UNK]", "the", "bo", "##at", "is", "red", "!", "what"]
+    # Made-up examples: an answer of two words, none, and a context without words.
+    rows = [("a", "The  boat is red!", "What?", "boat is", 5, False), ("b", "the boat", "what", "", -1, True), ("c", " ", "what", "", -1, True)]
+    examples = spark.createDataFrame(rows, "qa_id string, context string, question string, answer_text string, answer_start int, is_impossible boolean")
+    cut = examples_in_pieces(examples, pieces)
+    assert "Join" not in cut._jdf.queryExecution().executedPlan().toString()
+    assert {(r.qa_id, tuple(r.doc_ids), tuple(r.query_ids), r.tok_start, r.tok_end) for r in cut.collect()} == {
+        ("a", (1, 2, 3, 4, 5, 6), (7, 0), 1, 3), ("b", (1, 2, 3), (7,), -1, -1)}
