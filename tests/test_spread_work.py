@@ -5,7 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.operators import sequences
+from furrow.operators import models, sequences
 from furrow.operators.boxes import anchor_grid
 from furrow.operators.shards import write_shards
 from furrow.plans import documents
@@ -45,3 +45,9 @@ def test_narrow_ids_hold_the_highest_id(spark):
     for n_ids, kind in ((128, "tinyint"), (129, "smallint"), (32768, "smallint"), (32769, "int")):
         narrow = spark.createDataFrame([([0, n_ids - 1],)], "ids array<bigint>").select(sequences.narrow_ids("ids", n_ids).alias("ids"))
         assert narrow.schema["ids"].dataType.elementType.simpleString() == kind and narrow.first()["ids"] == [0, n_ids - 1]
+
+
+def test_many_training_rows_of_one_file_are_dealt_to_all_cores(spark):
+    rows = spark.range(1000).coalesce(1)
+    assert models.spread_rows(rows, 1000, few=999).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert models.spread_rows(rows, 1000, few=1000).rdd.getNumPartitions() == 1
